@@ -32,7 +32,7 @@ def run_history(params: DataFrame, epochs: DataFrame) -> DataFrame:
     """
     runs = params.select("run_id", "task", "encoder",
                          F.col("params")["lr"].try_cast("double").alias("lr"))
-    resolved = resolve_epochs(epochs)
+    resolved = resolve_epochs(epochs).drop("lr")
     return (resolved.join(runs, "run_id", "inner")
             .select("run_id", "task", "encoder", "lr", F.col("epoch").cast("int"),
                     (F.col("train_acc") / 100.0).alias("train_acc"),

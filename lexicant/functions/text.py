@@ -111,18 +111,34 @@ def normalized_chars(text) -> Column:
     return F.regexp_replace(lowered(text), WHITESPACE + "{2,}", " ")
 
 
+def code_points(text) -> Column:
+    """The characters (Unicode code points) of a string, as an array."""
+    return F.regexp_extract_all(_col(text), F.lit("(?s)."), 0)
+
+
+def char_slices(chars, n):
+    """Lambda: the n characters from start p of a character array."""
+    return lambda p: F.struct(F.lit(n).alias("n"), p.alias("pos"),
+                              F.array_join(F.slice(chars, p + 1, n), "").alias("term"))
+
+
 def char_ngrams(text, min_n: int = 3, max_n: int = 6) -> Column:
-    """Sliding character n-grams of the normalised text, by n then position."""
-    def build(t):
-        length = F.char_length(t)
+    """Sliding character n-grams of the normalised text, by n then position.
+
+    The text is split into code points once; each gram is a short slice of
+    that array, so the cost is linear in the text length (a substring by
+    character offset would rescan the string from its start every time).
+    """
+    def build(chars):
+        length = F.size(chars)
         parts = []
         for n in range(min_n, max_n + 1):
             grams = F.when(length >= n, F.transform(F.sequence(F.lit(0), length - n),
-                                                    substrings(t, n)))
+                                                    char_slices(chars, n)))
             parts.append(F.coalesce(grams, F.array().cast(GRAM_TYPE)))
         return F.concat(*parts)
 
-    return let(normalized_chars(text), build)
+    return let(code_points(normalized_chars(text)), build)
 
 
 def split_words(text) -> Column:

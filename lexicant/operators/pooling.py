@@ -46,6 +46,6 @@ def mean_vectors(df: DataFrame, keys: list[str], sequences: dict[str, str],
         F.collect_list(F.struct("side", mean.alias("m"))).alias("_m"))
     base = df.select(*keys)
     out = base.join(grouped, keys, "left")
-    cols = [F.coalesce(F.element_at(F.filter("_m", _side_of(s)), 1)["m"], zero).alias(name)
+    cols = [F.coalesce(F.try_element_at(F.filter("_m", _side_of(s)), F.lit(1))["m"], zero).alias(name)
             for s, (name, _) in enumerate(sides)]
     return out.select(*keys, *cols)

@@ -255,15 +255,9 @@ def write_encoded_splits(spark: SparkSession, root: str) -> DataFrame:
     return read_dataset(spark, path)
 
 
-def prepare_document_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Whole document preparation.
-
-    Reads the review files, splits the training folder into train and val
-    (exact size, seeded), fits the word vocabulary on train only, encodes
-    every row and stores: the encoded splits, the vocabulary with its
-    analyzer settings, and a length profile per split.
-    """
-    work = new_workdir(spark, "document_dataset")
+def build_document_dataset(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataFrame]:
+    """Split, fit and encode the review corpus under ``work``; returns the
+    stored encoded rows (``id, split, label, ids``) and the vocabulary."""
     docs = corpus(spark, root)
     folder_train = docs.filter(F.col("split") == "train").select("id")
     split = save(split_exact(folder_train, n_train_of(folder_train.count()), seed=SEED),
@@ -281,7 +275,19 @@ def prepare_document_dataset(spark: SparkSession, root: str) -> DataFrame:
         .write.mode("overwrite").text(f"{work}/analyzer")
     enc = encode_sequences(docs, ["id", "label", "split"], {"ids": "terms"}, vocab)
     write_dataset(enc.select("id", "split", "label", "ids"), f"{work}/encoded")
-    stored = read_dataset(spark, f"{work}/encoded")
+    return read_dataset(spark, f"{work}/encoded"), vocab
+
+
+def prepare_document_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Whole document preparation.
+
+    Reads the review files, splits the training folder into train and val
+    (exact size, seeded), fits the word vocabulary on train only, encodes
+    every row and stores: the encoded splits, the vocabulary with its
+    analyzer settings, and a length profile per split.
+    """
+    work = new_workdir(spark, "document_dataset")
+    stored, _ = build_document_dataset(spark, root, work)
     profile = save(profiles.length_profile(stored.withColumn("length", F.size("ids")),
                                            "length", "split"), f"{work}/length_profile")
     for row in profile.collect():

@@ -86,3 +86,29 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Operators that run Python code on executors (grouped-map training,
+    batch scoring) call this; it zips the installed package and adds it
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _shipped:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="lexicant-"), "lexicant")
+    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg),
+                                  base_dir=os.path.basename(pkg))
+    sc.addPyFile(archive)
+    _shipped.add(key)

@@ -29,7 +29,11 @@ def read_vector_file(spark: SparkSession, path: str) -> DataFrame:
     first = keyed.agg(F.min("line_no").alias("k")).first()
     if first is None or first["k"] is None:
         raise ValueError(f"word-vector file {path} is empty")
-    return keyed.withColumn("is_header", F.col("line_no") == F.lit(first["k"]))
+    k = first["k"]
+    is_header = ((F.col("line_no.file") == F.lit(k["file"]))
+                 & (F.col("line_no.block") == F.lit(k["block"]))
+                 & (F.col("line_no.row") == F.lit(k["row"])))
+    return keyed.withColumn("is_header", is_header)
 
 
 def vector_dimension(lines: DataFrame) -> int:

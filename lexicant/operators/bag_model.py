@@ -46,9 +46,12 @@ class MeanEmbeddingClassifier:
         hits = int(((prob > 0.5).astype(np.float64) == y).sum())
         dz = (prob - y) / len(y)
         w = p["linear.weight"][0]
-        d_emb = np.zeros_like(p["embedding"])
-        np.add.at(d_emb, ids, (dz / lengths)[:, None, None] * w[None, None, :])
-        d_emb[0] = 0.0
+        # Each occurrence of id u in document b adds dz_b / length_b * w to
+        # row u: sum the scalar weights per id, then one outer product.
+        weights = np.bincount(ids.ravel(), weights=np.repeat(dz / lengths, ids.shape[1]),
+                              minlength=p["embedding"].shape[0])
+        weights[0] = 0.0
+        d_emb = weights[:, None] * w[None, :]
         return {"embedding": d_emb,
                 "linear.weight": (dz @ mean)[None, :],
                 "linear.bias": np.array([[dz.sum()]])}, hits

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,6 +53,15 @@ def vector_sum(vectors, dim) -> Column:
                        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
 
 
+def sum_arrays(values) -> Column:
+    """Aggregate: element-wise sum of equal-length, non-null double arrays.
+
+    Runs as a JVM aggregate with a partial sum per partition before the
+    shuffle, so a group never holds its arrays as a list.
+    """
+    return vector_to_array(Summarizer.sum(array_to_vector(_col(values))))
+
+
 def dot(u, v) -> Column:
     return F.aggregate(F.zip_with(_col(u), _col(v), lambda a, b: a * b), F.lit(0.0),
                        lambda acc, x: acc + x)

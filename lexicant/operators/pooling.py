@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexicant.functions.arrays import vector_sum
+from lexicant.functions.arrays import sum_arrays
 from lexicant.session import lookup_join
 
 
@@ -39,7 +39,7 @@ def mean_vectors(df: DataFrame, keys: list[str], sequences: dict[str, str],
     joined = lookup_join(exploded, vecs, "term_id", "left")
     zero = F.array_repeat(F.lit(0.0), dim)
     per_side = joined.groupBy(*keys, "side").agg(
-        vector_sum(F.collect_list(F.coalesce("vector", zero)), dim).alias("s"),
+        sum_arrays(F.coalesce("vector", zero)).alias("s"),
         F.count(F.lit(1)).alias("n"))
     mean = F.transform("s", lambda x: x / F.col("n"))
     grouped = per_side.groupBy(*keys).agg(

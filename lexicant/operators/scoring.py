@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexicant.functions.arrays import dot
+from lexicant.functions.arrays import dot, sum_arrays
 from lexicant.functions.text import word_tokens
 from lexicant.session import lookup_join
 
@@ -33,12 +33,6 @@ def model_settings(vocab: DataFrame, tensors: DataFrame, params: DataFrame) -> D
         .join(lin, "run_id", "left")
 
 
-def _vector_sum(vectors) -> F.Column:
-    first = F.element_at(vectors, 1)
-    return F.aggregate(F.slice(vectors, 2, F.size(vectors)), first,
-                       lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-
-
 def mean_embeddings(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
                     settings: DataFrame) -> DataFrame:
     """``run_id, id, label, length, vector`` for every (run, document).
@@ -64,7 +58,7 @@ def mean_embeddings(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
     summed = (lookup_join(kept, rows, ["run_id", "term_id"])
               .groupBy("run_id", "id")
               .agg(F.count(F.lit(1)).cast("int").alias("_n"),
-                   _vector_sum(F.collect_list("values")).alias("_s")))
+                   sum_arrays("values").alias("_s")))
     frame = docs.select("id", "label", F.explode(F.array(*[F.lit(r) for r in run_ids]))
                         .alias("run_id")) if run_ids else \
         spark.createDataFrame([], "id string, label int, run_id string")

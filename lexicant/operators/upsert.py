@@ -10,7 +10,8 @@ rewrites the same version from the same inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexicant.sources.pairs import DELIVERY_COLUMNS, latest_deliveries
 
@@ -38,3 +39,25 @@ def merge_deliveries(spark: SparkSession, target: str, delivery: DataFrame,
     out = version_path(target, version)
     merge_into(previous, delivery).write.mode("overwrite").parquet(out)
     return out
+
+
+def arrival_windows(deliveries: DataFrame, n: int, order: str = "ingested_at") -> list[Column]:
+    """Filters cutting ``deliveries`` into ``n`` successive arrival-time
+    windows of equal length, from the first to the last arrival; together
+    they cover every row exactly once."""
+    row = deliveries.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    if row["lo"] is None:
+        return [F.lit(True)]
+    lo, hi = row["lo"], row["hi"]
+    cuts = [lo + (hi - lo) * k / n for k in range(1, n)]
+    t = F.col(order)
+    bounds = [None, *cuts, None]
+    out = []
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if a is not None:
+            cond = cond & (t >= F.lit(a))
+        if b is not None:
+            cond = cond & (t < F.lit(b))
+        out.append(cond)
+    return out

@@ -124,16 +124,17 @@ def upsert_pair_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Merge pair deliveries into a stored current table keyed by
     ``pair_row``; a later arrival replaces the stored row.
 
-    The deliveries are merged as three successive batches, and the first
-    batch is then delivered again, which leaves the table unchanged.
+    The delivery table is cut by arrival time into three successive
+    deliveries, which are merged in order; the first delivery is then
+    replayed, which leaves the table unchanged.
     """
-    from lexicant.operators.upsert import merge_deliveries
+    from lexicant.operators.upsert import arrival_windows, merge_deliveries
     deliveries = read_table(spark, root, "sentence_pairs")
-    batch = F.pmod(F.xxhash64("pair_row", "ingested_at"), F.lit(3))
-    target = f"{new_workdir(spark, 'pair_current')}"
+    target = new_workdir(spark, "pair_current")
+    windows = arrival_windows(deliveries, 3)
     version = None
-    for b in (0, 1, 2, 0):
-        version = merge_deliveries(spark, target, deliveries.filter(batch == b), version)
+    for w in windows + windows[:1]:
+        version = merge_deliveries(spark, target, deliveries.filter(w), version)
     return spark.read.parquet(version).select(*pair_source.DELIVERY_COLUMNS)
 
 

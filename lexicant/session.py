@@ -10,15 +10,17 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger("lexicant")
 
-# Largest row count of a lookup table (vocabulary, model rows) that a join
-# may broadcast.  Above it the join falls back to a shuffle join, where
+# Largest lookup table (vocabulary, model rows, bounded error lists) that a
+# join may broadcast: a row-count bound and a byte bound measured on the
+# table itself.  Above either the join falls back to a shuffle join, where
 # adaptive execution splits skewed keys.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -69,18 +71,49 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return spark.read.format(fmt).schema(df.schema).load(path)
 
 
+def _payload_bytes(df: DataFrame) -> Column:
+    """Aggregate giving an upper estimate of the bytes a table's rows hold:
+    8 bytes per fixed-size value, the UTF-8 length of strings and 8 bytes
+    per array element, plus 16 bytes of row overhead."""
+    total = F.lit(16)
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        t = f.dataType.typeName()
+        if t == "string":
+            size = F.coalesce(F.octet_length(c), F.lit(0)) + 8
+        elif t == "array":
+            size = F.coalesce(F.size(c), F.lit(0)) * 8 + 16
+        elif t == "map":
+            size = F.coalesce(F.size(c), F.lit(0)) * 64 + 16
+        else:
+            size = F.lit(8)
+        total = total + size.cast("long")
+    return F.sum(total)
+
+
+def broadcast_size(small: DataFrame) -> tuple[int, int]:
+    """Row count and estimated bytes of a (materialised) lookup table."""
+    row = small.agg(F.count(F.lit(1)).alias("n"), _payload_bytes(small).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
 def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                max_rows: int = BROADCAST_MAX_ROWS,
+                max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Join a large table to a lookup table, broadcasting the lookup side
-    only when its row count is within ``max_rows``.
+    only when its measured size is within ``max_rows`` and ``max_bytes``.
 
-    ``small`` should be a materialised table (a written vocabulary or model)
-    so that counting it is cheap.
+    ``small`` is the right side and must be a materialised table (a written
+    vocabulary or model) so that measuring it is cheap.  Only inner, left
+    outer, left semi and left anti joins can build on the right side.
     """
-    n = small.count()
-    if n <= max_rows:
+    if how not in ("inner", "left", "left_outer", "left_semi", "leftsemi", "left_anti",
+                   "leftanti"):
+        raise ValueError(f"a lookup join cannot broadcast the right side of a {how!r} join")
+    n, nbytes = broadcast_size(small)
+    if n <= max_rows and nbytes <= max_bytes:
         return big.join(F.broadcast(small), on, how)
-    log.info("lookup side has %d rows; using a shuffle join", n)
+    log.info("lookup side has %d rows (~%d bytes); using a shuffle join", n, nbytes)
     return big.join(small, on, how)
 
 

@@ -48,4 +48,25 @@ def same_rows(spark_df, sql: str, root: str, places: int = 6):
     want = [tuple(norm(x, places) for x in r) for r in want]
     from collections import Counter
     g, w = Counter(got), Counter(want)
-    return list((w - g).elements()), list((g - w).elements())
+    missing, extra = list((w - g).elements()), list((g - w).elements())
+    # Sums of doubles depend on the order of addition, which neither engine
+    # fixes; a value near a rounding boundary may round either way.  Rows
+    # left over are paired when every number differs by at most one unit in
+    # the last kept place.
+    unit = 1.5 * 10.0 ** -places
+    still_extra = []
+    for row in extra:
+        match = next((i for i, m in enumerate(missing) if close(row, m, unit)), None)
+        if match is None:
+            still_extra.append(row)
+        else:
+            missing.pop(match)
+    return missing, still_extra
+
+
+def close(a, b, tol: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y, tol) for x, y in zip(a, b))
+    return a == b

@@ -17,7 +17,7 @@ from lexicant.functions import text as tx
 from lexicant.operators import profiles, vocabulary
 from lexicant.operators.encoding import encode_sequences, pad_documents as pad
 from lexicant.operators.splitting import split_exact
-from lexicant.session import log, new_workdir, read_table, save
+from lexicant.session import log, new_workdir, read_table, save, spread
 from lexicant.sources import reviews
 from lexicant.sources.datasets import read_dataset, write_dataset
 
@@ -29,8 +29,9 @@ DOC_LEN = 300
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled review corpus ``id, text, label, split``."""
-    return reviews.review_corpus(read_table(spark, root, "review_files"))
+    """The labelled review corpus ``id, text, label, split``, spread over
+    the cluster's cores when the table is stored in fewer parts."""
+    return spread(reviews.review_corpus(read_table(spark, root, "review_files")), "id")
 
 
 def with_terms(docs: DataFrame, stop_words=tx.STOP_WORDS) -> DataFrame:

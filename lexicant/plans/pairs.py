@@ -126,16 +126,17 @@ def upsert_pair_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
     The delivery table is cut by arrival time into three successive
     deliveries, which are merged in order; the first delivery is then
-    replayed, which leaves the table unchanged.
+    replayed, which leaves the table unchanged.  The table is compacted
+    after the last merge and read back.
     """
-    from lexicant.operators.upsert import arrival_windows, merge_deliveries
+    from lexicant.operators.upsert import arrival_windows, compact, current_table, merge_delivery
     deliveries = read_table(spark, root, "sentence_pairs")
     target = new_workdir(spark, "pair_current")
     windows = arrival_windows(deliveries, 3)
-    version = None
-    for w in windows + windows[:1]:
-        version = merge_deliveries(spark, target, deliveries.filter(w), version)
-    return spark.read.parquet(version).select(*pair_source.DELIVERY_COLUMNS)
+    for n, w in enumerate(windows + windows[:1]):
+        merge_delivery(spark, target, deliveries.filter(w), n)
+    compact(spark, target, len(windows))
+    return current_table(spark, target)
 
 
 def read_word_vectors(spark: SparkSession, root: str) -> DataFrame:

@@ -117,6 +117,23 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
     return big.join(small, on, how)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` over the cluster's cores when it
+    spans fewer partitions than that.
+
+    A small table stored as one Parquet row group is read by one task, so
+    CPU-heavy per-row work after the scan (tokenizing, n-grams, their
+    partial counts) would run on one core.  Any large input already spans
+    more partitions than there are cores and is returned unchanged, so no
+    shuffle is added at scale.  The explicit partition count keeps adaptive
+    execution from merging the small partitions back into one.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(k) for k in keys])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,13 +1,14 @@
 """Continuous ingestion of pair deliveries into the current pair table.
 
 Deliveries arrive as Parquet files in a landing folder.  Each micro-batch
-is merged into the current table (latest arrival per ``pair_row`` wins);
-the merged table is written as version ``v=<batch id>`` of the target.
-The stream's checkpoint records which files each batch holds, and a batch
-that is replayed after a failure rewrites its own version from the same
-previous version, so a restart neither loses nor repeats a delivery.
-Late deliveries are merged like any other: nothing is dropped by a
-watermark, because "latest arrival wins" needs no event-time window.
+is merged into the current table (latest arrival per ``pair_row`` wins) as
+its own delta folder, and every few batches the deltas are compacted into
+a new base snapshot, so a batch writes only its own rows rather than the
+whole table.  The stream's checkpoint records which files each batch
+holds; a batch replayed after a failure rewrites its own delta from the
+same files, so a restart neither loses nor repeats a delivery.  Late
+deliveries are merged like any other: nothing is dropped by a watermark,
+because "latest arrival wins" needs no event-time window.
 """
 
 from __future__ import annotations
@@ -15,40 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexicant.operators.upsert import merge_into, version_path
+from lexicant.operators.upsert import (COMPACT_EVERY, DELIVERY_SCHEMA, current_table,
+                                       merge_delivery)
 
-DELIVERY_SCHEMA = ("pair_row bigint, source string, genre string, premise_id bigint, "
-                   "sentence1 string, sentence2 string, gold_label string, "
-                   "annotated_at timestamp, ingested_at timestamp")
-
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    """Committed versions of ``target`` (folders ``v=<n>`` holding _SUCCESS)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def current_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest committed version of the pair table, or None."""
-    versions = _versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(version_path(target, versions[-1]))
+__all__ = ["DELIVERY_SCHEMA", "current_table", "start_pair_ingest"]
 
 
 def start_pair_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
                       max_files_per_trigger: int = 4, available_now: bool = True,
-                      processing_time: str | None = None) -> StreamingQuery:
+                      processing_time: str | None = None,
+                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Start the ingestion stream from ``landing`` into ``target``.
 
     With ``available_now`` the stream processes what has landed, in
@@ -60,10 +37,7 @@ def start_pair_ingest(spark: SparkSession, landing: str, target: str, checkpoint
               .parquet(landing))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in _versions(spark, target) if v < batch_id]
-        previous = (spark.read.schema(DELIVERY_SCHEMA).parquet(version_path(target, earlier[-1]))
-                    if earlier else None)
-        merge_into(previous, batch).write.mode("overwrite").parquet(version_path(target, batch_id))
+        merge_delivery(spark, target, batch, batch_id, compact_every)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if processing_time:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import sum_arrays
-from lexicant.operators.upsert import arrival_windows
-from lexicant.session import broadcast_size, lookup_join
+from lexicant.operators.upsert import (DELIVERY_SCHEMA, arrival_windows, committed,
+                                       current_table, merge_delivery)
+from lexicant.session import broadcast_size, lookup_join, new_workdir
 
 
 def test_sum_arrays_matches_a_plain_sum(spark):
@@ -49,3 +50,34 @@ def test_arrival_windows_cover_every_row_once(spark):
     assert {0, 1, 2} <= firsts and 4 not in firsts
     same = spark.createDataFrame([(0, base), (1, base)], "k int, ingested_at timestamp")
     assert sum(same.filter(w).count() for w in arrival_windows(same, 3)) == 2
+
+
+def test_merge_on_read_store_keeps_latest_arrival(spark):
+    t0 = dt.datetime(2026, 2, 1)
+
+    def row(key, label, hours, text="a b"):
+        return (key, "pairs_train", None, 7, "p", text, label, t0, t0 + dt.timedelta(hours=hours))
+
+    # Made-up deliveries with a correction, a late row that arrives after a
+    # later one, an exact repeat, a null label and a null hypothesis.
+    deliveries = [
+        [row(1, "neutral", 1), row(2, "entailment", 1), row(2, "entailment", 1)],
+        [row(1, "contradiction", 5), row(3, None, 2, text=None)],
+        [row(1, "neutral", 3), row(4, "-", 4)],
+        [row(2, "Neutral ", 9)],
+        [row(3, "entailment", 1)],
+    ]
+    frames = [spark.createDataFrame(d, DELIVERY_SCHEMA) for d in deliveries]
+    target = new_workdir(spark, "store_test")
+    for n, f in enumerate(frames):
+        merge_delivery(spark, target, f, n, compact_every=2)
+    merge_delivery(spark, target, frames[1], len(frames), compact_every=2)
+    assert committed(spark, target, "base") == [1, 3, 5]
+    got = {r["pair_row"]: (r["gold_label"], r["ingested_at"]) for r in current_table(spark, target).collect()}
+    everything = [r for d in deliveries for r in d]
+    want = {}
+    for r in everything:
+        if r[0] not in want or r[8] > want[r[0]][1]:
+            want[r[0]] = (r[6], r[8])
+    assert got == want
+    assert current_table(spark, target).count() == 4

@@ -42,12 +42,13 @@ def prediction_examples(spark: SparkSession, root: str, k: int = 10) -> DataFram
                   new_workdir(spark, "prediction_errors"))
     # Semi-join reduction: the bounded error paths are broadcast into the
     # review scan, so only matching texts leave it; every error row is then
-    # kept by a left join to those few texts.
+    # kept by a left join to those few texts (at most one per error path).
     paths = errors.select("file_path").distinct()
     texts = lookup_join(read_table(spark, root, "review_files").select("file_path", "content"),
                         paths, "file_path", "left_semi") \
         .select("file_path", first_line("content").alias("text"))
-    joined = errors.join(texts, "file_path", "left")
+    joined = lookup_join(errors, save(texts, new_workdir(spark, "prediction_texts")),
+                         "file_path", "left")
     return joined.select("run_id", F.col("rank").cast("int"), F.col("file_path").alias("id"),
                          "probability", "label", "text")
 

@@ -53,12 +53,14 @@ def test_pair_model_gradients_match_finite_differences():
             b = m.batch(pdf)
 
             def loss(q):
-                lg = m.logits(q, b)
+                lg = m.logits(q, b, train=True)
                 z = lg - lg.max(1, keepdims=True)
                 return float(np.mean(np.log(np.exp(z).sum(1)) - z[np.arange(3), b["y"]]))
 
             g, _ = m.gradients(p, b, np.random.default_rng(5))
-            for k in p:
+            # Running averages of batch normalisation are not trained.
+            assert set(g) == {k for k in p if "running" not in k and k != "embedding"}
+            for k in g:
                 idx = tuple(int(rng.integers(0, s)) for s in p[k].shape)
                 q = {kk: vv.copy() for kk, vv in p.items()}
                 q[k][idx] += 1e-6
@@ -68,6 +70,28 @@ def test_pair_model_gradients_match_finite_differences():
                 assert abs(num - g[k][idx]) <= 1e-5 * max(1.0, abs(num)), (enc, comb, k)
 
 
+def test_batch_norm_running_averages_drive_scoring():
+    rng = np.random.default_rng(4)
+    emb = rng.standard_normal((12, 4))
+    pdf = pd.DataFrame({"ids1": [[2, 3, 4, 5], [6, 7]], "ids2": [[8, 9, 10], [11]],
+                        "len1": [4, 2], "len2": [3, 1], "label": [0, 2]})
+    m = PairClassifier(emb, "cnn", doc_len=6, filters=(3, 2), kernels=(2, 2), hidden=4,
+                       dropout=0.0)
+    p = m.init(0)
+    b = m.batch(pdf)
+    before = m.logits(p, b)
+    assert np.allclose(before, m.logits(p, b))
+    m.gradients(p, b, np.random.default_rng(1))
+    assert not np.allclose(p["bn1.running_mean"], 0.0)
+    assert np.all(p["bn1.running_var"] > 0)
+    after = m.logits(p, b)
+    assert not np.allclose(before, after)
+    assert np.allclose(after, m.logits(p, b))
+    plain = PairClassifier(emb, "cnn", doc_len=6, filters=(3, 2), kernels=(2, 2), hidden=4,
+                           batch_norm=False)
+    assert not any(k.startswith("bn") for k in plain.init(0))
+
+
 def test_gru_ignores_padding_and_batch_size():
     rng = np.random.default_rng(3)
     emb = rng.standard_normal((10, 4))

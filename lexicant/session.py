@@ -145,20 +145,34 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per context).
 
     Operators that run Python code on executors (grouped-map training,
-    batch scoring) call this; it zips the installed package and adds it
-    with ``addPyFile``, which distributes it to every executor.
+    batch scoring) call this.  The package's Python files are zipped in
+    memory, written to a fresh folder under the shared checkpoint location,
+    and added with ``addPyFile``, which distributes the archive to every
+    executor.
     """
+    import io
     import os
-    import shutil
-    import tempfile
+    import zipfile
 
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _shipped:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    base = os.path.join(tempfile.mkdtemp(prefix="lexicant-"), "lexicant")
-    archive = shutil.make_archive(base, "zip", root_dir=os.path.dirname(pkg),
-                                  base_dir=os.path.basename(pkg))
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = f"{new_workdir(spark, 'package')}/lexicant.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _shipped.add(key)

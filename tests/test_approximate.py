@@ -83,3 +83,40 @@ def test_ngram_logistic_beats_majority_on_held_out_rows(spark, mid):
     accuracy = sum(r["prediction"] == r["label"] for r in preds) / len(preds)
     assert accuracy >= majority + 0.1
     assert all(r["prediction"] == int(r["probability"] > 0.5) for r in preds)
+
+
+def test_resumed_training_repeats_the_uninterrupted_run(spark, small):
+    whole = sorted(tuple(r) for r in training.train_document_classifier(spark, small).collect())
+    resumed = training.resume_training(spark, small).orderBy("epoch").collect()
+    assert [r["resumed"] for r in resumed] == [r["epoch"] > 4 for r in resumed]
+    assert [r["epoch"] for r in resumed] == list(range(10))
+    for a, b in zip(whole, resumed):
+        assert a[0] == b["epoch"]
+        assert a[1] == pytest.approx(b["train_acc"], abs=1e-12)
+        assert a[2] == pytest.approx(b["val_acc"], abs=1e-12)
+
+
+def test_stored_pair_model_scores_identically(spark):
+    import numpy as np
+    import pandas as pd
+
+    from lexicant.operators import trainer
+    from lexicant.operators.pair_model import PairClassifier
+    from lexicant.session import new_workdir
+
+    rng = np.random.default_rng(9)
+    emb = rng.standard_normal((15, 4))
+    emb[:2] = 0
+    pdf = pd.DataFrame({"ids1": [[2, 3, 4, 5, 6], [7, 8], []], "ids2": [[9, 10, 11], [12], [13, 14]],
+                        "len1": [5, 2, 1], "len2": [3, 1, 2], "label": [0, 1, 2]})
+    for encoder in ("cnn", "gru"):
+        m = PairClassifier(emb, encoder, doc_len=7, filters=(3, 2), kernels=(3, 2), hidden_gru=3,
+                           hidden=5)
+        p = m.init(3)
+        m.gradients(p, m.batch(pdf), rng)
+        path = new_workdir(spark, "pair_model_round_trip")
+        trainer.model_table(spark, p).write.parquet(path)
+        shapes = {k: v.shape for k, v in m.init(0).items()}
+        back = trainer.from_rows(trainer.read_tensors(spark, path), shapes)
+        assert set(back) == set(p)
+        assert np.array_equal(m.logits(p, m.batch(pdf)), m.logits(back, m.batch(pdf)))

@@ -115,7 +115,10 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
         pair_source.label_id("gold_label").alias("label_id")), f"{work}/labels")
     errors = save(out.filter(F.col("label_id").isNull()).groupBy("gold_label").count(),
                   f"{work}/errors")
-    for row in errors.collect():
+    # The stored error table holds every unknown label; only the most
+    # frequent ones are logged, so a flood of distinct bad labels stays
+    # off the driver.
+    for row in errors.orderBy(F.desc("count"), "gold_label").limit(20).collect():
         log.error("unknown pair label %r on %d pairs", row["gold_label"], row["count"])
     return out
 

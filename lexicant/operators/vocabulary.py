@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexicant.operators.ranking import top_rows
 from lexicant.session import lookup_join, save
 
 
@@ -57,8 +58,8 @@ def select_terms(stats: DataFrame, n_docs, max_df=0.7, max_features: int | None
     """Drop terms with ``df > max_df * n_docs``, then keep the
     ``max_features`` terms with the largest ``tf`` (ties by term)."""
     kept = stats.filter(F.col("df").cast("double") <= df_limit(n_docs, max_df))
-    ordered = kept.orderBy(F.desc("tf"), F.asc("term"))
-    return ordered.limit(max_features) if max_features else ordered
+    order = [F.desc("tf"), F.asc("term")]
+    return top_rows(kept, max_features, order) if max_features else kept.orderBy(*order)
 
 
 def number_terms(selected: DataFrame, start: int = 1) -> DataFrame:

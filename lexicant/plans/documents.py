@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lexicant.functions import text as tx
 from lexicant.operators import profiles, vocabulary
 from lexicant.operators.encoding import encode_sequences, pad_documents as pad
+from lexicant.operators.ranking import top_rows
 from lexicant.operators.splitting import split_exact
 from lexicant.session import log, new_workdir, read_table, save, spread
 from lexicant.sources import reviews
@@ -173,8 +174,8 @@ def vocabulary_cap_comparison(spark: SparkSession, root: str) -> DataFrame:
     for hi in (1, 2, 3):
         in_range = stats.filter(F.col("n") <= hi)
         total = in_range.select(F.sum("tf")).scalar()
-        top = (in_range.filter(F.col("df").cast("double") <= limit)
-               .orderBy(F.desc("tf"), F.asc("term")).limit(max(caps)))
+        top = top_rows(in_range.filter(F.col("df").cast("double") <= limit), max(caps),
+                       [F.desc("tf"), F.asc("term")])
         # At most max(caps) rows reach this single ordered window.
         ranked = top.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("tf"), "term")))
         per_cap = ranked.select(F.explode(F.array(*[F.lit(c) for c in caps])).alias("cap"),

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import sum_arrays
+from lexicant.operators.ranking import top_rows
 from lexicant.operators.upsert import (DELIVERY_SCHEMA, arrival_windows, committed,
                                        current_table, merge_delivery)
 from lexicant.session import broadcast_size, lookup_join, new_workdir
@@ -81,3 +82,19 @@ def test_merge_on_read_store_keeps_latest_arrival(spark):
             want[r[0]] = (r[6], r[8])
     assert got == want
     assert current_table(spark, target).count() == 4
+
+
+def test_top_rows_by_ranges_matches_a_full_sort(spark):
+    # Term counts with heavy ties, so the cut falls inside a tie group.
+    rows = [(f"t{i:04d}", (i * 7919) % 13) for i in range(900)]
+    df = spark.createDataFrame(rows, "term string, tf long").repartition(6)
+    order = [F.desc("tf"), F.asc("term")]
+    ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
+    for k in (0, 1, 37, 500, 899, 905):
+        by_ranges = top_rows(df, k, order, max_merge_rows=0)
+        plain = top_rows(df, k, order)
+        if k:
+            assert "TakeOrderedAndProject" in plain._jdf.queryExecution().executedPlan().toString()
+        want = sorted(ranked[:k])
+        assert sorted(tuple(r) for r in by_ranges.collect()) == want
+        assert sorted(tuple(r) for r in plain.collect()) == want

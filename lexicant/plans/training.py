@@ -62,8 +62,7 @@ def fit_bag_model(spark: SparkSession, data: DataFrame, vocab_size: int, work: s
         shapes = {k: v.shape for k, v in kernel.init(cfg.seed).items()}
         params = trainer.from_rows(rows, shapes)
         state = {"t": meta["t"]}
-        state.update({"m:" + k: v for k, v in trainer.from_rows(rows, shapes, "m:").items()})
-        state.update({"v:" + k: v for k, v in trainer.from_rows(rows, shapes, "v:").items()})
+        state.update(trainer.moments_from_rows(rows, shapes))
         shards = spark.read.parquet(f"{work}/train_shards")
         val = spark.read.parquet(f"{work}/val")
     else:

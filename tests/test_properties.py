@@ -129,3 +129,31 @@ def test_averaged_training_learns_a_planted_signal(spark):
     preds = trainer.predict_rows(spark, data, kernel, params, PREDICTION_SCHEMA)
     acc = preds.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.9
+
+
+def test_averaged_training_of_the_pair_cnn_with_batch_norm(spark):
+    # Made-up encoded pairs: the class is the first id of the hypothesis.
+    rng = np.random.default_rng(2)
+    emb = rng.standard_normal((12, 4))
+    emb[:2] = 0
+    rows = []
+    for i in range(96):
+        label = i % 3
+        rows.append((i, [int(x) for x in rng.integers(2, 12, 6)], [2 + label, 5, 6, 7, 8, 9],
+                     6, 6, label, "base"))
+    data = spark.createDataFrame(rows, "id bigint, ids1 array<int>, ids2 array<int>, len1 int, "
+                                       "len2 int, label int, genre string")
+    cfg = trainer.TrainConfig(epochs=2, batch_size=16, rows_per_shard=40)
+    kernel = PairClassifier(emb, "cnn", doc_len=6, filters=(4, 3), kernels=(3, 2), hidden=5)
+    shards, n = trainer.shard_rows(data, cfg)
+    assert n == 3
+    params, state = kernel.init(0), {}
+    work = spark.sparkContext.getCheckpointDir()
+    for epoch in range(cfg.epochs):
+        params, state, acc = trainer.run_epoch(spark, shards, kernel, params, state, cfg, epoch,
+                                               f"{work}/pair_cnn_bn/epoch={epoch}")
+        assert 0.0 <= acc <= 1.0
+    assert set(params) == set(kernel.init(0))
+    assert not np.allclose(params["bn1.running_mean"], 0.0)
+    assert set(state) == {"t"} | {f"{m}:{k}" for m in "mv" for k in params
+                                  if "running" not in k and k != "embedding"}

@@ -34,3 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def small(spark):
     return data_dir("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def mid(spark):
+    return data_dir("sf0.01")

@@ -8,16 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
 from lexicant.functions import text as tx
 from lexicant.plans import documents, training
 
 
-@pytest.fixture(scope="module")
-def mid():
-    return data_dir("sf0.01")
-
-
 def test_approx_length_profile_ranks(spark, mid):
     got = {r["split"]: r for r in documents.approx_length_profile(spark, mid).collect()}
     enc = documents.encoded_corpus(spark, mid).select("split", F.size("ids").alias("n"))

@@ -10,7 +10,7 @@ from lexicant.functions.arrays import sum_arrays
 from lexicant.operators.ranking import top_rows
 from lexicant.operators.upsert import (DELIVERY_SCHEMA, arrival_windows, committed,
                                        current_table, merge_delivery)
-from lexicant.session import broadcast_size, lookup_join, new_workdir
+from lexicant.session import broadcast_size, lookup_join, new_workdir, spread
 
 
 def test_sum_arrays_matches_a_plain_sum(spark):
@@ -98,3 +98,15 @@ def test_top_rows_by_ranges_matches_a_full_sort(spark):
         want = sorted(ranked[:k])
         assert sorted(tuple(r) for r in by_ranges.collect()) == want
         assert sorted(tuple(r) for r in plain.collect()) == want
+
+
+def test_spread_only_reshuffles_narrow_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, 1, 1).select(F.col("id").cast("string").alias("id"))
+    spread_out = spread(narrow, "id")
+    assert spread_out.rdd.getNumPartitions() == cores
+    assert sorted(r["id"] for r in spread_out.collect()) == sorted(r["id"] for r in narrow.collect())
+    sizes = spread_out.rdd.glom().map(len).collect()
+    assert sum(1 for n in sizes if n) > 1
+    wide = spark.range(0, 1000, 1, cores + 3)
+    assert spread(wide, "id") is wide

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicant.llm.components import components
@@ -29,8 +29,6 @@ from lexicant.session import new_workdir, read_table, save, ship_package
 BANDS, ROWS = 56, 7
 # Visiting orders are steps modulo this prime, so no shingle meets a slot twice.
 SLOTS = 397
-# Comparisons with a band's first members before all that is left is compared.
-HUB_ROUNDS = 2
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -90,69 +88,90 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
         read, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int, work: str) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets share ``percent`` % of their union."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-
+def stored_sets(docs: DataFrame, ids: DataFrame, size: int, path: str) -> DataFrame:
+    """``id, grams``: the full shingle sets of the documents in ``ids``."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, sets in _sets(list(batch["text"]), size):
                 yield pd.DataFrame({"id": batch["doc_id"].iloc[part].to_numpy(),
                                     "grams": [s.tobytes() for s in sets]})
 
-    sets = save(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-                .mapInPandas(read, "id long, grams binary"), f"{work}/sets")
+    return save(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
+                .mapInPandas(read, "id long, grams binary"), path)
+
 
-    @F.pandas_udf("boolean")
-    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        out = []
-        for x, y in zip(left, right):
+def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``linked``, whether the sets of ``a`` and ``b`` share ``percent`` % of their
+    union, and, where ``crowded``, the shingles ``diff`` that only one of them has."""
+    @F.pandas_udf("linked boolean, diff array<long>")
+    def compared(left: pd.Series, right: pd.Series, crowded: pd.Series) -> pd.DataFrame:
+        linked, diffs = [], []
+        for x, y, wanted in zip(left, right, crowded):
             a, b = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(100 * both >= percent * (len(a) + len(b) - both))
-        return pd.Series(out, dtype=bool)
+            diff = np.setxor1d(a, b, assume_unique=True)
+            both = (len(a) + len(b) - len(diff)) // 2
+            linked.append(100 * both >= percent * (both + len(diff)))
+            diffs.append(diff.view(np.int64) if wanted else diff[:0].view(np.int64))
+        return pd.DataFrame({"linked": linked, "diff": diffs})
 
     x, y = sets.alias("x"), sets.alias("y")
-    return save(pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
-                .filter(similar("x.grams", "y.grams")).select("a", "b").distinct(), f"{work}/links")
+    return (pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+            .withColumn("c", compared("x.grams", "y.grams", "crowded")).select(*pairs.columns, "c.*"))
 
 
-def link_classes(bands: DataFrame, links: DataFrame, docs: DataFrame, size: int, percent: int,
-                 work: str) -> DataFrame:
-    """``node, component`` over ``links`` (``a``, ``b``) and those found in ``bands``
-    (``id``, ``n``, ``key``), which has a row per document and shared band.
+def pairs_beside_hubs(compared: DataFrame, percent: int) -> DataFrame:
+    """Candidates ``a, b`` among documents compared with one hub, of which one at least is not linked to it.
 
-    First every document is compared with one member of each of its bands, and
-    groups are formed; a large group of copies is joined after few
-    comparisons per document.  Then, within each band, documents that are still in
-    different groups are compared with each other, all of them.
+    Two sets differ by what one, but not the other, differs from the hub.  If
+    y is too far from the hub and x is near enough to y, they share more than
+    about half of x's differences: in exact terms, more than
+    (d + q * (hub size - x size)) / 2 of d, where q is the greatest difference of
+    linked sets over their total size.  So one of x's rarest differences must
+    be among y's, and a join on those finds every such pair.  Independent
+    edits of one text share next to none, however many there are.
     """
-    groups = components(links, f"{work}/groups")
-    for turn in range(HUB_ROUNDS + 1):
-        at = f"{work}/{turn}"
-        placed = save(bands.join(groups, F.col("id") == F.col("node"), "left")
-                      .select("id", "n", "key", F.coalesce("component", "id").alias("component")), f"{at}/bands")
-        mixed = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by(F.struct("id", "n", "component"), F.xxhash64("component", F.lit(turn))).alias("hub")
-        ).filter("low < high")
-        if turn < HUB_ROUNDS:
-            pairs = placed.join(mixed.select("key", "hub"), "key").select(
-                "id", "n", "component", F.col("hub.id").alias("id2"), F.col("hub.n").alias("n2"),
-                F.col("hub.component").alias("component2"))
-        else:
-            open_bands = placed.join(mixed.select("key"), "key", "left_semi")
-            pairs = open_bands.join(open_bands.select(
-                "key", F.col("id").alias("id2"), F.col("n").alias("n2"),
-                F.col("component").alias("component2")), "key").filter("component < component2")
-        # Sets of too different a size cannot be similar enough.
-        near = pairs.filter("component != component2").filter(
-            (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")))
-        tried = save(near.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
-                     .distinct(), f"{at}/pairs")
-        links = links.unionByName(similar_pairs(tried, docs, size, percent, at))
-        groups = components(links, f"{at}/groups")
-    return groups
+    q = (100 - percent) / (100 + percent)
+    open_hubs = compared.filter("crowded and not linked").select("b").distinct()
+    differs = compared.filter("crowded").join(open_hubs, "b", "left_semi").select(
+        "a", "b", "linked", F.size("diff").alias("d"),
+        F.floor((F.size("diff") + q * (F.col("n_b") - F.col("n_a"))) / 2 - 1e-9).alias("unshared"),
+        F.explode("diff").alias("gram"))
+    counts = differs.groupBy("b", "gram").agg(F.count("*").alias("f"), F.min("linked").alias("all_linked"))
+    rare = differs.join(counts.filter("f > 1 and not all_linked"), ["b", "gram"])
+    # Shingles that occur once cannot be shared, yet take up places among the rarest.
+    single = F.col("d") - F.count("*").over(Window.partitionBy("a", "b"))
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("f", "gram"))
+    ranked = (rare.withColumn("place", place).withColumn("single", single)
+              .withColumn("early", F.col("single") + F.col("place") <= F.col("d") - F.col("unshared")))
+    first = ranked.filter("early").select("b", "gram", F.col("a").alias("x"), F.col("linked").alias("x_linked"))
+    others = ranked.filter("not linked").select("b", "gram", F.col("a").alias("y"), "early")
+    # If neither is linked to the hub, the same holds for y's differences.
+    return first.join(others, ["b", "gram"]).filter("x != y and (x_linked or early)").select(
+        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
+def link_classes(bands: DataFrame, docs: DataFrame, size: int, percent: int, work: str) -> DataFrame:
+    """Links ``a, b`` that connect all similar documents in ``bands`` (``id``, ``n``, ``key``, ``members``),
+    a row per document and shared band.
+
+    In each band all documents are compared with its hub, the one that shares
+    its bands with most others.  In a group of copies that is the least altered text,
+    so few comparisons per document join the group.  Pairs that this leaves open
+    are found by their differences from the hub.
+    """
+    central = bands.groupBy("id").agg(F.sum("members").alias("weight"))
+    ranked = bands.join(central, "id")
+    hubs = ranked.groupBy("key").agg(F.min(F.struct((-F.col("weight")).alias("w"), "id", "n")).alias("hub"))
+    pairs = save(bands.join(hubs, "key").filter("id != hub.id")
+                 .groupBy(F.col("id").alias("a"), F.col("hub.id").alias("b"))
+                 .agg(F.first("n").alias("n_a"), F.first("hub.n").alias("n_b"),
+                      F.max(F.col("members") > 2).alias("crowded")), f"{work}/pairs")
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    sets = stored_sets(docs, ids, size, f"{work}/sets")
+    compared = save(compare(pairs, sets, percent), f"{work}/compared")
+    rest = save(pairs_beside_hubs(compared, percent).withColumn("crowded", F.lit(False)), f"{work}/rest")
+    return compared.unionByName(compare(rest, sets, percent), allowMissingColumns=True).filter(
+        "linked").select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -173,13 +192,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     keyed = (sets.join(classes.select(F.col("first").alias("doc_id"), "set_a", "set_b"),
                        ["doc_id", "set_a", "set_b"], "left_semi")
              .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("key")))
-    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    bands = save(keyed.join(shared.select("key"), "key", "left_semi"), f"{work}/bands")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
+    bands = save(keyed.join(shared, "key"), f"{work}/bands")
     own = save(sets.join(classes, ["set_a", "set_b"]).select("doc_id", "first").distinct(), f"{work}/own")
     # An id whose rows have different sets links the classes of these sets.
     several = own.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("z")).filter("a < z")
-    links = own.join(several, "doc_id").select("a", F.col("first").alias("b"))
-    groups = link_classes(bands, links, docs, size, percent, work)
+    links = own.join(several, "doc_id").select("a", F.col("first").alias("b")).unionByName(
+        link_classes(bands, docs, size, percent, work))
+    groups = components(links, f"{work}/groups")
     member = own.join(groups, F.col("first") == F.col("node"), "left").select(
         "doc_id", F.coalesce("component", "first").alias("component")).groupBy("doc_id").agg(
         F.min("component").alias("component"))

@@ -29,6 +29,8 @@ from lexicant.session import new_workdir, read_table, save, ship_package
 BANDS, ROWS = 56, 7
 # Visiting orders are steps modulo this prime, so no shingle meets a slot twice.
 SLOTS = 397
+# Bits of the table that tells which documents take part in comparisons: 8 MB.
+ID_BITS = 1 << 26
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -89,15 +91,28 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
 
 
 def stored_sets(docs: DataFrame, ids: DataFrame, size: int, path: str) -> DataFrame:
-    """``id, grams``: the full shingle sets of the documents in ``ids``."""
+    """``id, grams``: the full shingle sets of the documents in ``ids``, and of few others.
+
+    Tasks tell the wanted documents by a bit table of fixed size, so that no
+    text has to be moved to be joined with its id.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    pages = (ids.select(slot.alias("slot")).groupBy(F.shiftright("slot", 15).alias("page"))
+             .agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).collect())
+    sent = docs.sparkSession.sparkContext.broadcast({row["page"]: bytes(row["bits"]) for row in pages})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros(ID_BITS // 8, dtype=np.uint8)
+        for page, bits in sent.value.items():
+            table[page * 4096:(page + 1) * 4096] = np.frombuffer(bits, np.uint8)
         for batch in batches:
+            at = batch["slot"].to_numpy()
+            batch = batch[(table[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
             for part, sets in _sets(list(batch["text"]), size):
-                yield pd.DataFrame({"id": batch["doc_id"].iloc[part].to_numpy(),
-                                    "grams": [s.tobytes() for s in sets]})
+                yield pd.DataFrame({"id": batch["id"].iloc[part].to_numpy(), "grams": [s.tobytes() for s in sets]})
 
-    return save(docs.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-                .mapInPandas(read, "id long, grams binary"), path)
+    named = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
+    return save(named.select("id", "text", slot.alias("slot")).mapInPandas(read, "id long, grams binary"), path)
 
 
 def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,27 +142,29 @@ def pairs_beside_hubs(compared: DataFrame, percent: int) -> DataFrame:
     about half of x's differences: in exact terms, more than
     (d + q * (hub size - x size)) / 2 of d, where q is the greatest difference of
     linked sets over their total size.  So one of x's rarest differences must
-    be among y's, and a join on those finds every such pair.  Independent
+    be among y's.  A join on those finds every such pair, and drops a match that
+    leaves too few differences after it in either order of rarity.  Independent
     edits of one text share next to none, however many there are.
     """
     q = (100 - percent) / (100 + percent)
     open_hubs = compared.filter("crowded and not linked").select("b").distinct()
     differs = compared.filter("crowded").join(open_hubs, "b", "left_semi").select(
-        "a", "b", "linked", F.size("diff").alias("d"),
-        F.floor((F.size("diff") + q * (F.col("n_b") - F.col("n_a"))) / 2 - 1e-9).alias("unshared"),
-        F.explode("diff").alias("gram"))
-    counts = differs.groupBy("b", "gram").agg(F.count("*").alias("f"), F.min("linked").alias("all_linked"))
-    rare = differs.join(counts.filter("f > 1 and not all_linked"), ["b", "gram"])
-    # Shingles that occur once cannot be shared, yet take up places among the rarest.
-    single = F.col("d") - F.count("*").over(Window.partitionBy("a", "b"))
-    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("f", "gram"))
-    ranked = (rare.withColumn("place", place).withColumn("single", single)
-              .withColumn("early", F.col("single") + F.col("place") <= F.col("d") - F.col("unshared")))
-    first = ranked.filter("early").select("b", "gram", F.col("a").alias("x"), F.col("linked").alias("x_linked"))
-    others = ranked.filter("not linked").select("b", "gram", F.col("a").alias("y"), "early")
-    # If neither is linked to the hub, the same holds for y's differences.
-    return first.join(others, ["b", "gram"]).filter("x != y and (x_linked or early)").select(
-        F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+        "b", F.struct("a", "linked", F.col("n_a").alias("n"), F.size("diff").alias("d"),
+                      ((F.size("diff") + q * (F.col("n_b") - F.col("n_a"))) / 2).alias("unshared")).alias("x"),
+        "diff").select("b", "x", F.explode("diff").alias("gram"))
+    counts = differs.groupBy("b", "gram").agg(F.count("*").alias("f"), F.min("x.linked").alias("all_linked"))
+    shared = differs.join(counts.filter("f > 1"), ["b", "gram"])
+    own = Window.partitionBy("b", "x.a")
+    # Differences that occur once come first, though no join needs them.
+    place = F.col("x.d") - F.count("*").over(own) + F.row_number().over(own.orderBy("f", "gram"))
+    ranked = shared.withColumn("place", place).filter("not all_linked")
+    first = ranked.filter(F.col("place") <= F.col("x.d") - F.floor(F.col("x.unshared") - 1e-9))
+    others = ranked.filter("not x.linked").select("b", "gram", F.col("x").alias("y"), F.col("place").alias("y_place"))
+    needed = (F.col("x.d") + F.col("y.d") - q * (F.col("x.n") + F.col("y.n"))) / 2 - 1e-9
+    left = 1 + F.least(F.col("x.d") - F.col("place"), F.col("y.d") - F.col("y_place"))
+    return (first.join(others, (first["b"] == others["b"]) & (first["gram"] == others["gram"])
+                       & (F.col("x.a") != F.col("y.a")) & (left >= needed))
+            .select(F.least("x.a", "y.a").alias("a"), F.greatest("x.a", "y.a").alias("b")).distinct())
 
 
 def link_classes(bands: DataFrame, docs: DataFrame, size: int, percent: int, work: str) -> DataFrame:

@@ -128,8 +128,8 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     equal id, source and size share one decision.
     """
     taken = (mix(docs, seed).groupBy("doc_id", "source", "size").agg(F.max("taken").alias("taken"))
-             .select(F.col("doc_id").alias("id"), F.col("source").alias("of"), F.col("size").alias("words"),
-                     F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
+             .filter("taken > 0").select(F.col("doc_id").alias("id"), F.col("source").alias("of"), F.col("size").alias("words"),
+                     F.round(F.try_divide("taken", "size")).cast("int").alias("copies"))
              .filter("copies > 0"))
     held = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),

@@ -61,7 +61,7 @@ def hash_texts(texts: Sequence[str | None],
 
 def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
     """Scramble 64-bit values; different salts give unrelated results."""
-    x = values + np.uint64((salt * 0xD1B54A32D192ED03 + 0x632BE59BD9B4E019) % 2**64)
+    x = values + np.uint64((int(salt) * 0xD1B54A32D192ED03 + 0x632BE59BD9B4E019) % 2**64)
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))

@@ -82,7 +82,8 @@ def fit_vocabulary(docs: DataFrame, path: str, terms_col: str = "terms", id_col:
     Raises :class:`EmptyVocabularyError` when no term survives.
     """
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    stats = term_statistics(docs, terms_col, id_col)
+    # Stored, so that choosing terms does not analyse the corpus again.
+    stats = save(term_statistics(docs, terms_col, id_col), f"{path}-terms")
     selected = select_terms(stats, n_docs, max_df, max_features)
     vocab = save(number_terms(selected, start), path)
     if vocab.limit(1).count() == 0:

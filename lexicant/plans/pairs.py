@@ -118,6 +118,9 @@ def encode_labels(spark: SparkSession, root: str) -> DataFrame:
     # The stored error table holds every unknown label; only the most
     # frequent ones are logged, so a flood of distinct bad labels stays
     # off the driver.
+    labels, pairs = errors.agg(F.count("*"), F.sum("count")).first()
+    if labels:
+        log.error("%d unknown pair labels on %d pairs", labels, pairs)
     for row in errors.orderBy(F.desc("count"), "gold_label").limit(20).collect():
         log.error("unknown pair label %r on %d pairs", row["gold_label"], row["count"])
     return out

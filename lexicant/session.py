@@ -65,10 +65,9 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     spark = df.sparkSession
-    if fmt == "parquet":
-        return spark.read.schema(df.schema).parquet(path) if not partition_by \
-            else spark.read.parquet(path).select(*df.columns)
-    return spark.read.format(fmt).schema(df.schema).load(path)
+    # The declared schema also holds for partition columns, whose values would
+    # otherwise be read as numbers or dates where they look like these.
+    return spark.read.format(fmt).schema(df.schema).load(path).select(*[f"`{c}`" for c in df.columns])
 
 
 def _payload_bytes(df: DataFrame) -> Column:

@@ -8,7 +8,7 @@ the current row.  Valid rows carry one of the three class labels exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Class ids of the three pair labels.
@@ -63,8 +63,9 @@ def read_pair_tsv(spark: SparkSession, path: str, default_genre: str = "base") -
     """Read a headed, tab-separated pair file as a delivery table.
 
     Columns are taken by name (``sentence1``, ``sentence2``, ``gold_label``
-    and, when present, ``genre``); the row id is the line's position in the
-    file, derived from the file and the offset within it.
+    and, when present, ``genre``); the row id is the row's position in the
+    file, from 0, however the file is split for reading.  A folder's files are
+    numbered on in order of their names.
     """
     raw = (spark.read.option("sep", "\t").option("header", True).option("quote", "\u0000")
            .csv(path))
@@ -72,8 +73,13 @@ def read_pair_tsv(spark: SparkSession, path: str, default_genre: str = "base") -
     with_pos = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                           F.col("_metadata.file_block_start").alias("_block"),
                           F.monotonically_increasing_id().alias("_mono"))
-    return with_pos.select(
-        F.xxhash64("_file", "_block", "_mono").alias("pair_row"),
+    # One row per split of the input: where it starts, counted in rows.
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (with_pos.groupBy("_file", "_block")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
+              .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))))
+    return with_pos.join(splits, ["_file", "_block"]).select(
+        (F.col("_before") + F.col("_mono") - F.col("_first")).alias("pair_row"),
         F.lit(path).alias("source"),
         F.coalesce(genre, F.lit(default_genre)).alias("genre"),
         F.lit(None).cast("long").alias("premise_id"),

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from lexicant.plans import models
+from lexicant.session import save
 from lexicant.sources import pairs, reviews, vectors
 from lexicant.sources.datasets import read_dataset, read_record_json, write_dataset
 
@@ -75,3 +76,26 @@ def test_exported_models_score_identically(spark, small):
     key = ["run_id", "id"]
     assert sorted(tuple(r) for r in again.select(*key, "probability", "prediction", "label").collect()) == \
         sorted(tuple(r) for r in first.select(*key, "probability", "prediction", "label").collect())
+
+
+def test_pair_row_ids_do_not_depend_on_splits(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    rows = "".join(f"neutral\tfirst {i}\tsecond {i}\n" for i in range(3000))
+    (folder / "pairs.tsv").write_text("gold_label\tsentence1\tsentence2\n" + rows)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for limit in (size, "20000"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+            got = pairs.read_pair_tsv(spark, str(folder / "pairs.tsv")).select("pair_row", "sentence1").collect()
+            assert {r.pair_row: r.sentence1 for r in got} == {i: f"first {i}" for i in range(3000)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_stored_partition_values_keep_their_type(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    runs = spark.createDataFrame([("007", 1), ("2020-01-01", 2)], "run_id string, n int")
+    stored = save(runs, f"{folder}/runs", partition_by=["run_id"])
+    assert {tuple(r) for r in stored.collect()} == {("007", 1), ("2020-01-01", 2)}
+    empty = save(runs.filter("n > 5"), f"{folder}/empty", partition_by=["run_id"])
+    assert empty.count() == 0 and empty.schema == runs.schema

@@ -3,15 +3,14 @@
 A model is ``p = sigmoid(w . mean(E[ids]) + b)`` where ``ids`` are the
 document's known term ids, cut to ``docLen``.  Every stored run scores
 every document, so the job is one pass over the token rows: tokens join the
-(broadcast, size-checked) vocabularies of all runs, the first ``docLen``
-known ids per run and document are kept, embedding rows are joined and
-summed.  Documents are hash-partitioned by id once, so the windows,
-aggregations and the final join all reuse that partitioning.
+(broadcast, size-checked) vocabularies of all runs and the first ``docLen``
+known terms per run and document are kept.  Scores then need one number per
+term; only the mean embeddings themselves join embedding rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import dot, sum_arrays
@@ -33,47 +32,110 @@ def model_settings(vocab: DataFrame, tensors: DataFrame, params: DataFrame) -> D
         .join(lin, "run_id", "left")
 
 
+def known_terms(docs: DataFrame, vocab: DataFrame, settings: DataFrame) -> DataFrame:
+    """The first ``doc_len`` known terms of each document under each run:
+    ``run_id, id, term`` and the other columns of ``vocab``.
+
+    Tokens are word tokens without stop-word removal; unknown terms are
+    dropped before the cut.
+    """
+    tokens = docs.select("id", "text").repartition(F.col("id")) \
+        .select("id", F.posexplode(word_tokens("text")).alias("_pos", "term"))
+    known = lookup_join(tokens, vocab, "term")
+    first = Window.partitionBy("run_id", "id").orderBy("_pos")
+    return (lookup_join(known, settings.select("run_id", "doc_len"), "run_id")
+            .withColumn("_k", F.row_number().over(first))
+            .filter(F.col("_k") <= F.col("doc_len")).drop("_k", "_pos", "doc_len"))
+
+
+def every_run(docs: DataFrame, settings: DataFrame) -> DataFrame:
+    """``run_id, id, label`` for each document and each run of ``settings``."""
+    runs = [r["run_id"] for r in settings.select("run_id").collect()]
+    label = F.col("label") if "label" in docs.columns else F.lit(None)
+    names = F.array(*[F.lit(r) for r in runs]).cast("array<string>")
+    return docs.select(F.explode(names).alias("run_id"), "id", label.cast("int").alias("label"))
+
+
 def mean_embeddings(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
                     settings: DataFrame) -> DataFrame:
     """``run_id, id, label, length, vector`` for every (run, document).
 
-    ``docs`` has ``id, text`` and optionally ``label``; tokens are word
-    tokens without stop-word removal; unknown terms are dropped before the
-    cut to ``doc_len``.  A document with no known term gets zeros.
+    ``docs`` has ``id, text`` and optionally ``label``.  A document with no
+    known term gets zeros.
     """
-    spark = docs.sparkSession
-    settings = settings.cache()
-    run_ids = [r["run_id"] for r in settings.select("run_id").collect()]
-    if "label" not in docs.columns:
-        docs = docs.withColumn("label", F.lit(None).cast("int"))
-    docs = docs.select("id", "text", "label").repartition(F.col("id"))
-    tokens = docs.select("id", F.posexplode(word_tokens("text")).alias("pos", "term"))
-    known = lookup_join(tokens, vocab.select("term", "run_id", "term_id"), "term")
-    first = Window.partitionBy("run_id", "id").orderBy("pos")
-    kept = (lookup_join(known, settings.select("run_id", "doc_len"), "run_id")
-            .withColumn("_k", F.row_number().over(first))
-            .filter(F.col("_k") <= F.col("doc_len")))
+    kept = known_terms(docs, vocab.select("term", "run_id", "term_id"), settings)
     rows = tensors.filter(F.col("tensor") == "embedding") \
         .select("run_id", F.col("row").alias("term_id"), "values")
     summed = (lookup_join(kept, rows, ["run_id", "term_id"])
               .groupBy("run_id", "id")
               .agg(F.count(F.lit(1)).cast("int").alias("_n"),
                    sum_arrays("values").alias("_s")))
-    frame = docs.select("id", "label", F.explode(F.array(*[F.lit(r) for r in run_ids]))
-                        .alias("run_id")) if run_ids else \
-        spark.createDataFrame([], "id string, label int, run_id string")
-    out = frame.join(summed, ["run_id", "id"], "left")
-    out = lookup_join(out, settings.select("run_id", "dim", "w", "b"), "run_id")
+    out = every_run(docs, settings).join(summed, ["run_id", "id"], "left")
+    out = lookup_join(out, settings.select("run_id", "dim"), "run_id")
     length = F.coalesce("_n", F.lit(0))
     vector = F.when(length > 0, F.transform("_s", lambda x: x / length)) \
         .otherwise(F.array_repeat(F.lit(0.0), F.col("dim")))
-    return out.select("run_id", "id", "label", length.alias("length"), vector.alias("vector"),
-                      "w", "b")
+    return out.select("run_id", "id", "label", length.alias("length"), vector.alias("vector"))
+
 
+def term_weights(vocab: DataFrame, tensors: DataFrame, settings: DataFrame) -> DataFrame:
+    """``run_id, term, weight``: the product ``w . E[term]`` of every term.
 
-def score_documents(embedded: DataFrame) -> DataFrame:
-    """Probability ``sigmoid(w . m + b)`` and prediction (``p > 0.5``)."""
-    z = dot("w", "vector") + F.col("b")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
-    return embedded.select("run_id", "id", p.alias("probability"),
-                           (p > 0.5).cast("int").alias("prediction"), "label")
+    A linear model of a mean needs nothing else of a term, so documents join
+    one number per term instead of its vector.
+    """
+    rows = tensors.filter(F.col("tensor") == "embedding") \
+        .select("run_id", F.col("row").alias("term_id"), "values")
+    return (vocab.select("run_id", "term_id", "term").join(rows, ["run_id", "term_id"])
+            .join(settings.select("run_id", "w"), "run_id")
+            .select("run_id", "term", dot("w", "values").alias("weight")))
+
+
+def _probability(weight_sum, length) -> Column:
+    z = F.coalesce(weight_sum / length, F.lit(0.0)) + F.col("b")
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+
+def score_documents(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
+                    settings: DataFrame) -> DataFrame:
+    """Probability ``sigmoid(w . m + b)`` and prediction (``p > 0.5``) of every
+    document under every run, ``m`` being its mean embedding."""
+    kept = known_terms(docs, term_weights(vocab, tensors, settings), settings)
+    sums = kept.groupBy("run_id", "id").agg(F.sum("weight").alias("_s"),
+                                            F.count(F.lit(1)).alias("_n"))
+    out = lookup_join(every_run(docs, settings).join(sums, ["run_id", "id"], "left"),
+                      settings.select("run_id", "b"), "run_id")
+    scored = out.withColumn("probability", _probability(F.col("_s"), F.col("_n")))
+    return scored.select("run_id", "id", "probability",
+                         (F.col("probability") > 0.5).cast("int").alias("prediction"), "label")
+
+
+def explain_errors(docs: DataFrame, vocab: DataFrame, tensors: DataFrame, settings: DataFrame,
+                   k: int = 5) -> DataFrame:
+    """The ``k`` terms that pushed each wrong prediction most towards the wrong
+    class.
+
+    A term's contribution is its summed weight over the document's length;
+    all contributions plus ``b`` give the value inside the sigmoid.  Ties are
+    ordered by term.  A wrongly scored document with no such term has no rows.
+    """
+    kept = known_terms(docs, term_weights(vocab, tensors, settings), settings)
+    terms = kept.groupBy("run_id", "id", "term").agg(
+        F.count(F.lit(1)).cast("int").alias("occurrences"), F.first("weight").alias("_w"))
+    # A document has at most doc_len terms here, so both windows are bounded.
+    doc = Window.partitionBy("run_id", "id")
+    share = F.col("occurrences") * F.col("_w")
+    scored = lookup_join(terms.withColumns({"_s": F.sum(share).over(doc),
+                                            "_n": F.sum("occurrences").over(doc)}),
+                         settings.select("run_id", "b"), "run_id")
+    labelled = scored.join(docs.select("id", "label"), "id") \
+        .withColumns({"probability": _probability(F.col("_s"), F.col("_n")),
+                      "contribution": share / F.col("_n")})
+    positive = F.col("probability") > 0.5
+    towards_wrong = F.when(positive, (F.col("label") == 0) & (F.col("contribution") > 0)) \
+        .otherwise((F.col("label") == 1) & (F.col("contribution") < 0))
+    strongest = doc.orderBy(F.desc(F.abs("contribution")), "term")
+    return (labelled.filter(towards_wrong)
+            .withColumn("rank", F.row_number().over(strongest)).filter(F.col("rank") <= k)
+            .select("run_id", "id", "rank", "term", "occurrences", "contribution", "probability",
+                    "label"))

@@ -1,7 +1,8 @@
 """Sentence-pair preparation jobs over a folder of tables.
 
-Inputs are the delivery table ``sentence_pairs`` and the word-vector text
-file catalogued as ``vector_lines``.  One vocabulary is fitted on the
+Inputs are the delivery table ``sentence_pairs`` and a word-vector text file:
+``vector_lines``, or ``token_vector_lines``, whose terms keep the attached
+punctuation that pair tokens have.  One vocabulary is fitted on the
 training source only, limited to words that have a pretrained vector, and
 reused for every source.
 """
@@ -30,6 +31,7 @@ MAX_DF = 0.7
 MAX_FEATURES = 20000
 PAD_ID, UNKNOWN_ID = 0, 1
 DOC_LEN = 20
+WORD_VECTORS, TOKEN_VECTORS = "vector_lines", "token_vector_lines"
 
 
 def current_pairs(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +44,10 @@ def valid_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pair_source.validate_pairs(current_pairs(spark, root))[0]
 
 
-def word_vectors(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+def word_vectors(spark: SparkSession, root: str,
+                 table: str = WORD_VECTORS) -> tuple[DataFrame, int]:
     """Parsed word vectors and their dimension."""
-    lines = vector_source.table_lines(read_table(spark, root, "vector_lines"))
+    lines = vector_source.table_lines(read_table(spark, root, table))
     dim = vector_source.vector_dimension(lines)
     return vector_source.parse_vectors(lines, dim)[0], dim
 
@@ -78,15 +81,18 @@ def pair_vocabulary(spark: SparkSession, pairs: DataFrame, vectors: DataFrame,
     return vocab
 
 
-def encoded_pairs(spark: SparkSession, root: str, work: str | None = None):
+def encoded_pairs(spark: SparkSession, root: str, work: str | None = None,
+                  vectors_table: str = WORD_VECTORS):
     """Valid pairs of every source encoded with the training vocabulary.
+    The current pairs are stored first, so that later steps do not look for
+    the latest deliveries again.
 
     Returns ``(encoded, vocab, vectors, dim)``; encoded rows are ``id,
     source, genre, label, ids1, ids2`` with unknown terms as 1.
     """
     work = work or new_workdir(spark, "pair_encoding")
-    pairs = valid_pairs(spark, root)
-    vectors, dim = word_vectors(spark, root)
+    pairs = save(valid_pairs(spark, root), f"{work}/pairs")
+    vectors, dim = word_vectors(spark, root, vectors_table)
     vocab = pair_vocabulary(spark, pairs, vectors, f"{work}/vocabulary")
     enc = encode_sequences(with_pair_terms(pairs), ["id", "source", "genre", "label"],
                            {"ids1": "terms1", "ids2": "terms2"}, vocab, unknown_id=UNKNOWN_ID)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexicant.functions.arrays import log_sum_exp
 from lexicant.functions.text import first_line
 from lexicant.operators import evaluation, runs
+from lexicant.plans.pairs import TOKEN_VECTORS, UNKNOWN_ID, current_pairs, encoded_pairs
 from lexicant.session import lookup_join, new_workdir, read_table, save
 from lexicant.sources import runs as run_source
+from lexicant.sources.pairs import label_id
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
@@ -53,6 +56,49 @@ def prediction_examples(spark: SparkSession, root: str, k: int = 10) -> DataFram
                          "probability", "label", "text")
 
 
+def list_pair_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored pair prediction with its sentences, confidence and current
+    label, for picking examples.
+
+    Labels may be corrected after scoring, so ``outcome`` (right, wrong or
+    unlabelled) compares the prediction with the latest delivery of the pair.
+    A prediction of an undelivered pair stays, with null sentences and label.
+    """
+    pairs = current_pairs(spark, root).select(
+        F.col("pair_row"), "sentence1", F.coalesce("sentence2", F.lit("")).alias("sentence2"),
+        label_id("gold_label").alias("_label"))
+    scored = read_table(spark, root, "pair_predictions").select(
+        "run_id", "pair_row", "genre", "prediction", "logits")
+    chosen = F.element_at("logits", F.col("prediction") + 1)
+    outcome = (F.when(F.col("_label").isNull(), "unlabelled")
+               .when(F.col("prediction") == F.col("_label"), "right").otherwise("wrong"))
+    return scored.join(pairs, "pair_row", "left").select(
+        "run_id", F.col("pair_row").alias("id"), "genre", "sentence1", "sentence2", "prediction",
+        F.exp(chosen - log_sum_exp("logits")).alias("confidence"),
+        F.col("_label").alias("label"), outcome.alias("outcome"))
+
+
+def genre_transfer_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far each pair run's accuracy drops from its ``base`` genre in every
+    other genre, beside the share of that genre's tokens that the training
+    vocabulary does not know."""
+    encoded = encoded_pairs(spark, root, vectors_table=TOKEN_VECTORS)[0]
+    ids = F.concat("ids1", "ids2")
+    tokens = encoded.select(
+        F.col("id").alias("pair_row"), F.size(ids).alias("_ids"),
+        F.size(F.filter(ids, lambda i: i == UNKNOWN_ID)).alias("_unknown"))
+    right = (F.col("prediction") == F.col("label")).cast("double")
+    groups = (read_table(spark, root, "pair_predictions").join(tokens, "pair_row", "left")
+              .groupBy("run_id", "genre")
+              .agg(F.count(F.lit(1)).alias("n"), F.avg(right).alias("accuracy"),
+                   F.try_divide(F.sum("_unknown"), F.sum("_ids")).alias("unknown_share")))
+    # One row per run and genre is left, so the window holds a run's genres.
+    base = F.max(F.when(F.col("genre") == "base", F.col("accuracy"))) \
+        .over(Window.partitionBy("run_id"))
+    return groups.select("run_id", "genre", "n", "accuracy", (base - F.col("accuracy")).alias("drop"),
+                         "unknown_share")
+
+
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     """All runs' parameters and resolved history as one collection, stored
     one folder per run and read back."""

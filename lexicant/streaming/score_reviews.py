@@ -34,7 +34,7 @@ def start_review_scoring(spark: SparkSession, landing: str, output: str, checkpo
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         docs = review_corpus(batch).filter(F.col("split") == "test").select("id", "text", "label")
-        scored = scoring.score_documents(scoring.mean_embeddings(docs, vocab, tensors, settings))
+        scored = scoring.score_documents(docs, vocab, tensors, settings)
         scored.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)

@@ -70,8 +70,8 @@ def test_document_worked_example(spark):
         "run_id string, tensor string, row int, values array<double>")
     params = spark.createDataFrame([("r", {"docLen": "2"})], "run_id string, params map<string,string>")
     settings = scoring.model_settings(model_vocab, tensors, params)
-    scored = scoring.score_documents(scoring.mean_embeddings(
-        docs.select("id", "text", "label"), model_vocab, tensors, settings))
+    scored = scoring.score_documents(docs.select("id", "text", "label"), model_vocab, tensors,
+                                     settings)
     got = {r["id"]: (round(r["probability"], 6), r["prediction"]) for r in scored.collect()}
     assert got == {"1": (0.880797, 1), "2": (0.047426, 0), "3": (0.817574, 1), "4": (0.5, 0)}
     metrics = evaluation.binary_metrics(scored).first()

@@ -56,6 +56,12 @@ class MeanEmbeddingClassifier:
                 "linear.weight": (dz @ mean)[None, :],
                 "linear.bias": np.array([[dz.sum()]])}, hits
 
+    def scoring_params(self, p) -> dict[str, np.ndarray]:
+        """A model of dimension 1 that scores as ``p`` does: only the product of
+        each embedding row with the linear weights matters."""
+        return {"embedding": p["embedding"] @ p["linear.weight"].T, "linear.weight": np.ones((1, 1)),
+                "linear.bias": p["linear.bias"]}
+
     def predict_frame(self, p, pdf: pd.DataFrame) -> pd.DataFrame:
         prob, _, _ = self._forward(p, self.batch(pdf)["ids"])
         return pd.DataFrame({"id": pdf["id"], "probability": prob,

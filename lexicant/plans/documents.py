@@ -9,6 +9,7 @@ checkpoint location and return the stored table.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,41 @@ def corpus(spark: SparkSession, root: str) -> DataFrame:
     return spread(reviews.review_corpus(read_table(spark, root, "review_files")), "id")
 
 
+@dataclass(frozen=True)
+class Analyzer:
+    """What counts as a term: word n-grams without stop words (``word``), or
+    sliding character n-grams (``char``), of lengths ``lo`` to ``hi``."""
+
+    kind: str = "word"
+    lo: int = 1
+    hi: int = 1
+    max_features: int = MAX_FEATURES
+
+    def terms(self, docs: DataFrame) -> DataFrame:
+        """Add ``terms``, by length and then position."""
+        if self.kind == "char":
+            return docs.withColumn("terms", tx.grams_terms(tx.char_ngrams("text", self.lo, self.hi)))
+        if self.kind == "word":
+            return with_ngrams(docs, self.lo, self.hi)
+        raise ValueError(f"unknown analyzer {self.kind!r}")
+
+    def fit(self, docs: DataFrame, path: str) -> DataFrame:
+        """Fit and store the vocabulary of ``docs``, which have ``terms``."""
+        return vocabulary.fit_vocabulary(docs, path, max_df=MAX_DF, max_features=self.max_features)
+
+    def settings(self) -> dict:
+        words = self.kind == "word"
+        return {"analyzer": self.kind, "ngram_range": [self.lo, self.hi], "max_df": MAX_DF,
+                "max_features": self.max_features, "lowercase": True,
+                "stop_words": list(tx.STOP_WORDS) if words else [],
+                "token_pattern": tx.WORD_TOKEN if words else None, "padding_id": 0, "first_id": 1}
+
+
+WORDS = Analyzer()
+WORD_NGRAMS = Analyzer("word", 1, 3, max_features=50000)
+CHAR_NGRAMS = Analyzer("char", 3, 6)
+
+
 def with_terms(docs: DataFrame, stop_words=tx.STOP_WORDS) -> DataFrame:
     """Add ``terms``: word tokens with stop words removed."""
     return docs.withColumn("terms", tx.without_stop_words(tx.word_tokens("text"), stop_words))
@@ -143,16 +179,14 @@ def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_ngram_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Word 1- to 3-gram vocabulary with a 50,000-term cap."""
-    return vocabulary.fit_vocabulary(with_ngrams(train_rows(spark, root), 1, 3),
-                                     new_workdir(spark, "ngram_vocabulary"), max_df=MAX_DF,
-                                     max_features=50000)
+    return WORD_NGRAMS.fit(WORD_NGRAMS.terms(train_rows(spark, root)),
+                           new_workdir(spark, "ngram_vocabulary"))
 
 
 def fit_char_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Character 3- to 6-gram vocabulary of the training-folder reviews."""
-    docs = train_rows(spark, root).withColumn("terms", tx.grams_terms(tx.char_ngrams("text", 3, 6)))
-    return vocabulary.fit_vocabulary(docs, new_workdir(spark, "char_vocabulary"),
-                                     max_df=MAX_DF, max_features=MAX_FEATURES)
+    return CHAR_NGRAMS.fit(CHAR_NGRAMS.terms(train_rows(spark, root)),
+                           new_workdir(spark, "char_vocabulary"))
 
 
 def vocabulary_cap_comparison(spark: SparkSession, root: str) -> DataFrame:
@@ -257,27 +291,58 @@ def write_encoded_splits(spark: SparkSession, root: str) -> DataFrame:
     return read_dataset(spark, path)
 
 
-def build_document_dataset(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataFrame]:
-    """Split, fit and encode the review corpus under ``work``; returns the
-    stored encoded rows (``id, split, label, ids``) and the vocabulary."""
+def encoded_dataset(docs: DataFrame, analyzer: Analyzer, work: str) -> tuple[DataFrame, DataFrame]:
+    """Fit ``analyzer`` on the train split of ``docs`` and encode every row.
+
+    Stores the encoded rows by split and the vocabulary with the analyzer's
+    settings under ``work``; returns the rows (``id, split, label, ids``) and
+    the vocabulary.
+    """
+    docs = analyzer.terms(docs)
+    vocab = analyzer.fit(docs.filter(F.col("split") == "train"), f"{work}/vocabulary")
+    spark = docs.sparkSession
+    spark.createDataFrame([(json.dumps(analyzer.settings()),)], "settings string") \
+        .write.mode("overwrite").text(f"{work}/analyzer")
+    enc = encode_sequences(docs, ["id", "label", "split"], {"ids": "terms"}, vocab)
+    write_dataset(enc.select("id", "split", "label", "ids"), f"{work}/encoded")
+    return read_dataset(spark, f"{work}/encoded"), vocab
+
+
+def with_validation(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The review corpus with a fifth of the training folder as split ``val``."""
     docs = corpus(spark, root)
     folder_train = docs.filter(F.col("split") == "train").select("id")
     split = save(split_exact(folder_train, n_train_of(folder_train.count()), seed=SEED),
                  f"{work}/split")
-    docs = (docs.join(split.withColumnRenamed("split", "_s"), "id", "left")
+    return (docs.join(split.withColumnRenamed("split", "_s"), "id", "left")
             .withColumn("split", F.coalesce("_s", "split")).drop("_s"))
-    docs = with_terms(docs)
-    vocab = vocabulary.fit_vocabulary(docs.filter(F.col("split") == "train"),
-                                      f"{work}/vocabulary", max_df=MAX_DF,
-                                      max_features=MAX_FEATURES)
-    settings = {"analyzer": "word", "ngram_range": [1, 1], "stop_words": list(tx.STOP_WORDS),
-                "max_df": MAX_DF, "max_features": MAX_FEATURES, "lowercase": True,
-                "token_pattern": tx.WORD_TOKEN, "padding_id": 0, "first_id": 1}
-    spark.createDataFrame([(json.dumps(settings),)], "settings string") \
-        .write.mode("overwrite").text(f"{work}/analyzer")
-    enc = encode_sequences(docs, ["id", "label", "split"], {"ids": "terms"}, vocab)
-    write_dataset(enc.select("id", "split", "label", "ids"), f"{work}/encoded")
-    return read_dataset(spark, f"{work}/encoded"), vocab
+
+
+def build_document_dataset(spark: SparkSession, root: str, work: str,
+                           analyzer: Analyzer = WORDS) -> tuple[DataFrame, DataFrame]:
+    """Split, fit and encode the review corpus under ``work``; returns the
+    stored encoded rows (``id, split, label, ids``) and the vocabulary."""
+    return encoded_dataset(with_validation(spark, root, work), analyzer, work)
+
+
+def prepare_ngram_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Both n-gram datasets of the review corpus: word 1- to 3-grams and
+    character 3- to 6-grams, each with a vocabulary of the training folder,
+    its settings, encoded splits and the lengths of the training reviews."""
+    work = new_workdir(spark, "ngram_datasets")
+    docs = corpus(spark, root)
+    parts = []
+    for analyzer in (WORD_NGRAMS, CHAR_NGRAMS):
+        path = f"{work}/{analyzer.kind}"
+        stored, _ = encoded_dataset(docs, analyzer, path)
+        train = stored.filter(F.col("split") == "train").withColumn("length", F.size("ids"))
+        for row in save(profiles.length_profile(train, "length", "split"),
+                        f"{path}/length_profile").collect():
+            log.info("%s n-grams: %d reviews, median %.1f, p95 %.1f, max %d", analyzer.kind,
+                     row["n_docs"], row["median_len"], row["p95_len"], row["max_len"])
+        parts.append(stored.select(F.lit(analyzer.kind).alias("analyzer"), "id", "split", "label",
+                                   "ids"))
+    return parts[0].unionByName(parts[1])
 
 
 def prepare_document_dataset(spark: SparkSession, root: str) -> DataFrame:

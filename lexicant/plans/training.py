@@ -1,7 +1,7 @@
 """Training jobs for the document classifiers.
 
-``train_document_classifier`` learns the mean-of-embeddings model with the
-parameter-averaging trainer; ``train_ngram_logistic`` fits Spark MLlib's
+``train_document_classifier`` learns the mean-of-embeddings model from drawn
+batches; ``train_ngram_logistic`` fits Spark MLlib's
 logistic regression on length-normalised id counts.  Both read the stored
 document dataset (train and val splits of the training folder).
 """
@@ -63,19 +63,18 @@ def fit_bag_model(spark: SparkSession, data: DataFrame, vocab_size: int, work: s
         params = trainer.from_rows(rows, shapes)
         state = {"t": meta["t"]}
         state.update(trainer.moments_from_rows(rows, shapes))
-        shards = spark.read.parquet(f"{work}/train_shards")
+        batches = spark.read.parquet(f"{work}/batches")
         val = spark.read.parquet(f"{work}/val")
     else:
         start, history, best = 0, [], 0.0
         params, state = kernel.init(cfg.seed), {}
         train = data.filter(F.col("split") == "train").select("id", "ids", "label")
-        shards, n_shards = trainer.shard_rows(train, cfg)
-        shards = save(shards, f"{work}/train_shards")
+        batches = save(trainer.draw_batches(train, cfg), f"{work}/batches", partition_by=["epoch"])
         val = save(data.filter(F.col("split") == "val").select("id", "ids", "label"), f"{work}/val")
     last = cfg.epochs - 1 if stop_after is None else min(cfg.epochs - 1, stop_after)
     for epoch in range(start, last + 1):
         state_path = f"{work}/state/epoch={epoch}"
-        params, state, train_acc = trainer.run_epoch(spark, shards, kernel, params, state, cfg,
+        params, state, train_acc = trainer.run_epoch(spark, batches, kernel, params, state, cfg,
                                                      epoch, state_path)
         preds = trainer.predict_rows(spark, val, kernel, params, PREDICTION_SCHEMA)
         val_acc = _accuracy(preds)
@@ -117,19 +116,20 @@ def resume_training(spark: SparkSession, root: str) -> DataFrame:
     return full.withColumn("resumed", F.col("epoch") > 4)
 
 
-def sweep_document_models(spark: SparkSession, root: str) -> DataFrame:
-    """Train the document classifier once per setting of learning rate
-    (0.1, 0.01, 0.001) and embedding dimension (50, 100), sharing one stored
-    dataset, and return comparable per-epoch histories."""
+def sweep_document_models(spark: SparkSession, root: str, lrs=(0.1, 0.01, 0.001), dims=(50, 100),
+                          base: trainer.TrainConfig = DOC_CONFIG) -> DataFrame:
+    """Train the document classifier once per learning rate and embedding
+    dimension, sharing one stored dataset, and return comparable per-epoch
+    histories."""
     work = new_workdir(spark, "document_sweep")
     data, vocab = build_document_dataset(spark, root, f"{work}/data")
     size = vocab.count()
-    grid = [(lr, dim) for lr in (0.1, 0.01, 0.001) for dim in (50, 100)]
+    grid = [(lr, dim) for lr in lrs for dim in dims]
 
     def fit(setting):
         lr, dim = setting
         run = f"{work}/lr={lr}/emb_dim={dim}"
-        cfg = replace(DOC_CONFIG, lr=lr)
+        cfg = replace(base, lr=lr)
         _write_json(spark, {"lr": lr, "embDim": dim, "n_iter": cfg.epochs,
                             "batchSize": cfg.batch_size, "optimizer": cfg.optimizer,
                             "seed": cfg.seed, "docLen": DOC_LEN}, f"{run}/params")

@@ -7,8 +7,12 @@ so a written table survives the loss of the executors that computed it.
 
 from __future__ import annotations
 
+import io
 import logging
+import os
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,11 +137,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *[F.col(k) for k in keys])
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 _shipped: set[str] = set()
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -149,14 +150,14 @@ def ship_package(spark: SparkSession) -> None:
     and added with ``addPyFile``, which distributes the archive to every
     executor.
     """
-    import io
-    import os
-    import zipfile
+    with _shipping:
+        if spark.sparkContext.applicationId not in _shipped:
+            _ship(spark)
+            _shipped.add(spark.sparkContext.applicationId)
+
 
+def _ship(spark: SparkSession) -> None:
     sc = spark.sparkContext
-    key = sc.applicationId
-    if key in _shipped:
-        return
     pkg = os.path.dirname(os.path.abspath(__file__))
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -174,4 +175,3 @@ def ship_package(spark: SparkSession) -> None:
     finally:
         out.close()
     sc.addPyFile(target)
-    _shipped.add(key)

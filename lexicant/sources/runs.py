@@ -49,8 +49,3 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """Load every run stored under ``path`` as one collection."""
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(
         *[c.strip().split(" ")[0] for c in HISTORY_SCHEMA.split(",")])
-
-
-def write_run_params(params: DataFrame, path: str) -> None:
-    """Store run parameters (``run_id, params map<string,string>, ...``)."""
-    params.write.mode("overwrite").partitionBy("run_id").parquet(path)

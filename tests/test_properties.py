@@ -1,6 +1,7 @@
 """Properties of the splits, the batch sampler and the neural kernels."""
 
 import numpy as np
+import pytest
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -117,14 +118,13 @@ def test_averaged_training_learns_a_planted_signal(spark):
             ids[rng.integers(0, 8)] = 5
         rows.append((f"d{i:03d}", [int(x) for x in ids], label))
     data = spark.createDataFrame(rows, "id string, ids array<int>, label int")
-    cfg = trainer.TrainConfig(epochs=6, batch_size=16, lr=0.05, rows_per_shard=120)
+    cfg = trainer.TrainConfig(epochs=6, batch_size=16, lr=0.05, steps_per_epoch=7, shards=4)
     kernel = MeanEmbeddingClassifier(vocab_size=40, dim=8, doc_len=8)
-    shards, n = trainer.shard_rows(data, cfg)
-    assert n == 4
+    batches = trainer.draw_batches(data, cfg).cache()
     params, state = kernel.init(1), {}
     work = spark.sparkContext.getCheckpointDir()
     for epoch in range(cfg.epochs):
-        params, state, _ = trainer.run_epoch(spark, shards, kernel, params, state, cfg, epoch,
+        params, state, _ = trainer.run_epoch(spark, batches, kernel, params, state, cfg, epoch,
                                              f"{work}/planted/epoch={epoch}")
     preds = trainer.predict_rows(spark, data, kernel, params, PREDICTION_SCHEMA)
     acc = preds.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
@@ -143,17 +143,33 @@ def test_averaged_training_of_the_pair_cnn_with_batch_norm(spark):
                      6, 6, label, "base"))
     data = spark.createDataFrame(rows, "id bigint, ids1 array<int>, ids2 array<int>, len1 int, "
                                        "len2 int, label int, genre string")
-    cfg = trainer.TrainConfig(epochs=2, batch_size=16, rows_per_shard=40)
+    cfg = trainer.TrainConfig(epochs=2, batch_size=16, steps_per_epoch=3, shards=2)
     kernel = PairClassifier(emb, "cnn", doc_len=6, filters=(4, 3), kernels=(3, 2), hidden=5)
-    shards, n = trainer.shard_rows(data, cfg)
-    assert n == 3
+    batches = trainer.draw_batches(data, cfg)
     params, state = kernel.init(0), {}
     work = spark.sparkContext.getCheckpointDir()
     for epoch in range(cfg.epochs):
-        params, state, acc = trainer.run_epoch(spark, shards, kernel, params, state, cfg, epoch,
+        params, state, acc = trainer.run_epoch(spark, batches, kernel, params, state, cfg, epoch,
                                                f"{work}/pair_cnn_bn/epoch={epoch}")
         assert 0.0 <= acc <= 1.0
     assert set(params) == set(kernel.init(0))
     assert not np.allclose(params["bn1.running_mean"], 0.0)
     assert set(state) == {"t"} | {f"{m}:{k}" for m in "mv" for k in params
                                   if "running" not in k and k != "embedding"}
+
+
+@pytest.mark.parametrize("n_rows", [5, 40, 3000])
+def test_drawn_batches_are_full_and_distinct(spark, n_rows):
+    cfg = trainer.TrainConfig(epochs=2, batch_size=16, steps_per_epoch=4, shards=2)
+    rows = spark.range(n_rows).select("id", (F.col("id") * 2).alias("label"))
+    drawn = [tuple(r) for r in trainer.draw_batches(rows, cfg).collect()]
+    batches = {}
+    for epoch, shard, step, i, label in drawn:
+        assert label == 2 * i
+        batches.setdefault((epoch, shard, step), []).append(i)
+    assert set(batches) == {(e, s, t) for e in range(2) for s in range(2) for t in range(4)}
+    assert all(len(b) == len(set(b)) == min(16, n_rows) for b in batches.values())
+    if n_rows >= 16 * len(batches):
+        assert len({i for b in batches.values() for i in b}) == 16 * len(batches)
+    again = trainer.draw_batches(rows.repartition(3), cfg).collect()
+    assert sorted(drawn) == sorted(tuple(r) for r in again)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lexicant.plans import models
 from lexicant.session import save
 from lexicant.sources import pairs, reviews, vectors
-from lexicant.sources.datasets import read_dataset, read_record_json, write_dataset
+from lexicant.sources.datasets import (read_dataset, read_record_json, read_record_splits,
+                                       write_dataset)
 
 
 def test_review_folder(spark):
@@ -99,3 +100,15 @@ def test_stored_partition_values_keep_their_type(spark):
     assert {tuple(r) for r in stored.collect()} == {("007", 1), ("2020-01-01", 2)}
     empty = save(runs.filter("n > 5"), f"{folder}/empty", partition_by=["run_id"])
     assert empty.count() == 0 and empty.schema == runs.schema
+
+
+def test_records_of_each_split_folder(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Made-up texts with characters that JSON escapes, and an empty array.
+    odd = 'say "hi"\\\n\t\u0001 café \U0001f600'
+    for split, name, records in (("train", "a", [[odd, 1, "x"], ["", 0, "y"]]), ("train", "b", []),
+                                 ("007", "a", [["", 0, "z"]])):
+        (folder / f"split={split}").mkdir(exist_ok=True)
+        (folder / f"split={split}" / f"{name}.json").write_text(json.dumps(records, indent=2))
+    got = sorted(tuple(r) for r in read_record_splits(spark, str(folder)).collect())
+    assert got == [("x", odd, 1, "train"), ("y", "", 0, "train"), ("z", "", 0, "007")]

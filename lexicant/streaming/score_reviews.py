@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexicant.operators import scoring
+from lexicant.operators.upsert import committed
 from lexicant.sources.reviews import review_corpus
 
 REVIEW_FILE_SCHEMA = "file_path string, content string, size_bytes bigint, modified_at timestamp"
@@ -44,6 +45,9 @@ def start_review_scoring(spark: SparkSession, landing: str, output: str, checkpo
 
 
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
-    """All predictions appended by the stream."""
-    return spark.read.schema(PREDICTION_SCHEMA + ", batch bigint").parquet(output) \
-        .select("run_id", "id", "probability", "prediction", "label")
+    """All predictions of the batches that the stream has written whole."""
+    folder, name = output.rstrip("/").rsplit("/", 1)
+    batches = committed(spark, folder, name)
+    if not batches:
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(*[f"{output}/batch={b}" for b in batches])

@@ -62,6 +62,16 @@ def select_terms(stats: DataFrame, n_docs, max_df=0.7, max_features: int | None
     return top_rows(kept, max_features, order) if max_features else kept.orderBy(*order)
 
 
+def analysed_terms(docs: DataFrame, path: str, terms_col: str = "terms", id_col: str = "id",
+                   max_df=0.7, max_features: int | None = 20000) -> DataFrame:
+    """Select the terms of ``docs`` from statistics stored at ``path``, so that
+    choosing terms does not analyse the corpus again.  Every row counts as a
+    document, empty ones included."""
+    n_docs = docs.select(F.count(F.lit(1))).scalar()
+    stats = save(term_statistics(docs, terms_col, id_col), path)
+    return select_terms(stats, n_docs, max_df, max_features)
+
+
 def number_terms(selected: DataFrame, start: int = 1) -> DataFrame:
     """Number terms ``start, start+1, ...`` by first appearance.
 
@@ -78,13 +88,9 @@ def fit_vocabulary(docs: DataFrame, path: str, terms_col: str = "terms", id_col:
                    max_df=0.7, max_features: int | None = 20000, start: int = 1) -> DataFrame:
     """Fit, number and store a vocabulary; returns the stored table.
 
-    ``n_docs`` counts every row of ``docs``, empty documents included.
     Raises :class:`EmptyVocabularyError` when no term survives.
     """
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
-    # Stored, so that choosing terms does not analyse the corpus again.
-    stats = save(term_statistics(docs, terms_col, id_col), f"{path}-terms")
-    selected = select_terms(stats, n_docs, max_df, max_features)
+    selected = analysed_terms(docs, f"{path}-terms", terms_col, id_col, max_df, max_features)
     vocab = save(number_terms(selected, start), path)
     if vocab.limit(1).count() == 0:
         raise EmptyVocabularyError("no term survives the vocabulary selection")
@@ -94,11 +100,11 @@ def fit_vocabulary(docs: DataFrame, path: str, terms_col: str = "terms", id_col:
 def vector_coverage(selected: DataFrame, vectors: DataFrame) -> DataFrame:
     """Flag each selected term with whether ``vectors`` has exactly that term.
 
-    The selection is bounded by ``max_features``, so it is broadcast into the
-    (possibly very large) vector table rather than the other way round.
+    The selection is looked up from the (possibly very large) vector table
+    rather than the other way round.
     """
-    matched = vectors.select("term").join(F.broadcast(selected.select("term")), "term", "inner") \
-                     .select("term", F.lit(True).alias("has_vector"))
+    matched = lookup_join(vectors.select("term"), selected.select("term"), "term") \
+        .select("term", F.lit(True).alias("has_vector"))
     return (selected.join(matched, "term", "left")
             .withColumn("has_vector", F.coalesce("has_vector", F.lit(False))))
 

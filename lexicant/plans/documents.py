@@ -163,10 +163,9 @@ def term_stats(spark: SparkSession, root: str) -> DataFrame:
 def select_terms(spark: SparkSession, root: str) -> DataFrame:
     """Terms that are not too common across documents, then the most
     frequent up to the cap, ties broken by term."""
-    docs = with_terms(train_rows(spark, root))
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
-    stats = vocabulary.term_statistics(docs)
-    return vocabulary.select_terms(stats, n_docs, MAX_DF, MAX_FEATURES).select("term", "tf", "df")
+    return vocabulary.analysed_terms(
+        with_terms(train_rows(spark, root)), new_workdir(spark, "term_stats"), max_df=MAX_DF,
+        max_features=MAX_FEATURES).select("term", "tf", "df")
 
 
 def fit_vocabulary(spark: SparkSession, root: str) -> DataFrame:

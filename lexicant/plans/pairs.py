@@ -65,9 +65,8 @@ def _selected_terms(pairs: DataFrame) -> DataFrame:
     appearance, each pair being one document."""
     docs = with_pair_terms(pairs.filter(F.col("source") == TRAIN_SOURCE)) \
         .withColumn("terms", F.concat("terms1", "terms2"))
-    n_docs = docs.select(F.count(F.lit(1))).scalar()
-    stats = vocabulary.term_statistics(docs)
-    return vocabulary.select_terms(stats, n_docs, MAX_DF, MAX_FEATURES)
+    return vocabulary.analysed_terms(docs, new_workdir(docs.sparkSession, "pair_term_stats"),
+                                     max_df=MAX_DF, max_features=MAX_FEATURES)
 
 
 def pair_vocabulary(spark: SparkSession, pairs: DataFrame, vectors: DataFrame,

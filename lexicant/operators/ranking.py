@@ -1,14 +1,10 @@
 """Exact top-k rows of a large table.
 
-``orderBy(...).limit(k)`` plans as a per-partition top-k followed by one
-task that merges up to ``k`` rows from every partition.  That is ideal for
-small ``k`` or few partitions, but a vocabulary cap of 100,000 over a term
-table of thousands of partitions would funnel hundreds of millions of rows
-into that task.  Past a bound on ``partitions x k`` the rows are instead
-range-partitioned and sorted in the given order, stored (which cuts the
-lineage), counted per range, and the first ranges are kept whole up to the
-one that holds the k-th row, which is cut by position.  Only one count per
-range reaches the driver.
+``orderBy(...).limit(k)`` merges up to ``k`` rows of every partition in one
+task, which a vocabulary cap of 100,000 over thousands of partitions turns
+into hundreds of millions of rows.  Here the rows are cut into sorted ranges
+and stored; the first ranges are kept whole up to the one that holds the k-th
+row, which is cut by position.  Only one count per range reaches the driver.
 """
 
 from __future__ import annotations
@@ -16,34 +12,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows the single merging task of a plain top-k may
-# receive (k rows from every input partition).
-TAKE_ORDERED_MAX_ROWS = 5_000_000
+from lexicant.session import new_workdir, save
 
 
-def top_rows(df: DataFrame, k: int, order: list[Column],
-             max_merge_rows: int = TAKE_ORDERED_MAX_ROWS) -> DataFrame:
+def top_rows(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first ``k`` rows of ``df`` in ``order``, which must be a total
     order (end it with a unique column).  The result holds exactly
-    ``min(k, rows)`` rows; their order in the result is not defined."""
-    n_parts = max(1, df.rdd.getNumPartitions())
-    if k * n_parts <= max_merge_rows:
-        return df.orderBy(*order).limit(k)
-    ranked = (df.repartitionByRange(n_parts, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_range", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint())
+    ``min(k, rows)`` rows; their order in the result is not defined.
+    ``df`` is read twice, once to find the ranges, and should be stored."""
+    ranked = save(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                  .withColumn("_range", F.spark_partition_id())
+                  .withColumn("_pos", F.monotonically_increasing_id()),
+                  new_workdir(df.sparkSession, "ranked"))
     counts = (ranked.groupBy("_range")
               .agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first"))
               .orderBy("_range").collect())
-    keep, taken = None, 0
+    keep, taken = F.lit(True), 0
     for row in counts:
         if taken + row["n"] >= k:
             cut = row["first"] + (k - taken)
-            keep = (F.col("_range") < row["_range"]) | (
-                (F.col("_range") == row["_range"]) & (F.col("_pos") < cut))
+            # Positions grow from range to range.
+            keep = F.col("_pos") < cut
             break
         taken += row["n"]
-    out = ranked if keep is None else ranked.filter(keep)
-    return out.drop("_range", "_pos")
+    return ranked.filter(keep).drop("_range", "_pos")

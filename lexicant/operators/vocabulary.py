@@ -2,8 +2,9 @@
 
 A vocabulary is a table ``term, term_id, tf, df``, capped at
 ``max_features`` rows, so it is safe to broadcast and cheap to bring to the
-driver.  Fitting takes one shuffle of pre-aggregated term counts, one
-bounded top-k, and a numbering of at most ``max_features`` rows.
+driver.  Fitting takes one shuffle of term counts that were summed by hash
+before it, a top-k of the stored counts, and a search for the first appearance
+of the selected terms alone.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from lexicant.operators.ranking import top_rows
 from lexicant.session import lookup_join, save
 
+# Documents that are searched first for the terms' first appearances.
+EARLY_DOCS = 10_000
+
 
 class EmptyVocabularyError(ValueError):
     """Raised when no term survives selection."""
@@ -45,6 +49,45 @@ def term_statistics(docs: DataFrame, terms_col: str = "terms", id_col: str = "id
                     F.col("_f.p").cast("int").alias("first_pos")))
 
 
+def term_counts(docs: DataFrame, terms_col: str = "terms") -> DataFrame:
+    """``tf`` and ``df`` per distinct term.
+
+    Both are plain sums, so each partition adds them up by hash without sorting
+    its terms.
+    """
+    terms = F.col(terms_col)
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    occurrences = F.transform(terms, lambda t: F.struct(
+        t.alias("term"), one.alias("occ"), none.alias("doc")))
+    documents = F.transform(F.array_distinct(terms), lambda t: F.struct(
+        t.alias("term"), none.alias("occ"), one.alias("doc")))
+    return (docs.select(F.inline(F.concat(occurrences, documents)))
+            .groupBy("term").agg(F.sum("occ").alias("tf"), F.sum("doc").alias("df")))
+
+
+def with_first_appearance(docs: DataFrame, selected: DataFrame, path: str, terms_col: str = "terms",
+                          id_col: str = "id", early_docs: int = EARLY_DOCS) -> DataFrame:
+    """Add to the stored terms ``selected`` the smallest id of a document that has them,
+    ``first_id``, and their place among its distinct terms, ``first_pos``.
+
+    Selected terms are frequent, so the first documents by id have most of
+    them.  Only terms missing there are looked for in all other documents.
+    """
+    def search(part: DataFrame, terms: DataFrame) -> DataFrame:
+        places = part.select(F.col(id_col).alias("first_id"),
+                             F.posexplode(F.array_distinct(terms_col)).alias("first_pos", "term"))
+        return (lookup_join(places, terms.select("term"), "term", "left_semi").groupBy("term")
+                .agg(F.min(F.struct("first_id", "first_pos")).alias("f")).select("term", "f.*"))
+
+    last = docs.select(id_col).orderBy(id_col).limit(early_docs).agg(F.max(id_col)).first()[0]
+    early = save(selected.join(search(docs.filter(F.col(id_col) <= last), selected), "term", "left"), path)
+    missing = early.filter("first_id is null").drop("first_id", "first_pos")
+    if missing.isEmpty():
+        return early
+    late = search(docs.filter(F.col(id_col) > last), missing)
+    return early.filter("first_id is not null").unionByName(missing.join(late, "term", "left"))
+
+
 def df_limit(n_docs, max_df) -> Column:
     """Largest allowed document count: a fraction of ``n_docs`` in double
     arithmetic, or an absolute count when ``max_df`` is an int."""
@@ -62,13 +105,13 @@ def select_terms(stats: DataFrame, n_docs, max_df=0.7, max_features: int | None
     return top_rows(kept, max_features, order) if max_features else kept.orderBy(*order)
 
 
-def analysed_terms(docs: DataFrame, path: str, terms_col: str = "terms", id_col: str = "id",
-                   max_df=0.7, max_features: int | None = 20000) -> DataFrame:
-    """Select the terms of ``docs`` from statistics stored at ``path``, so that
+def analysed_terms(docs: DataFrame, path: str, terms_col: str = "terms", max_df=0.7,
+                   max_features: int | None = 20000) -> DataFrame:
+    """Select the terms of ``docs`` from counts stored at ``path``, so that
     choosing terms does not analyse the corpus again.  Every row counts as a
     document, empty ones included."""
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    stats = save(term_statistics(docs, terms_col, id_col), path)
+    stats = save(term_counts(docs, terms_col), path)
     return select_terms(stats, n_docs, max_df, max_features)
 
 
@@ -90,8 +133,9 @@ def fit_vocabulary(docs: DataFrame, path: str, terms_col: str = "terms", id_col:
 
     Raises :class:`EmptyVocabularyError` when no term survives.
     """
-    selected = analysed_terms(docs, f"{path}-terms", terms_col, id_col, max_df, max_features)
-    vocab = save(number_terms(selected, start), path)
+    selected = save(analysed_terms(docs, f"{path}-terms", terms_col, max_df, max_features), f"{path}-selected")
+    placed = with_first_appearance(docs, selected, f"{path}-early", terms_col, id_col)
+    vocab = save(number_terms(placed, start), path)
     if vocab.limit(1).count() == 0:
         raise EmptyVocabularyError("no term survives the vocabulary selection")
     return vocab

@@ -200,7 +200,7 @@ def vocabulary_cap_comparison(spark: SparkSession, root: str) -> DataFrame:
     docs = with_ngrams(train_rows(spark, root), 1, 3)
     n_docs = docs.count()
     work = new_workdir(spark, "ngram_stats")
-    stats = save(vocabulary.term_statistics(docs).select(
+    stats = save(vocabulary.term_counts(docs).select(
         "term", (F.size(F.split("term", " "))).alias("n"), "tf", "df"), work)
     limit = vocabulary.df_limit(n_docs, MAX_DF)
     rows = []

@@ -60,21 +60,30 @@ def with_pair_terms(pairs: DataFrame) -> DataFrame:
     })
 
 
-def _selected_terms(pairs: DataFrame) -> DataFrame:
-    """Selected training terms (before the vector filter) with first
-    appearance, each pair being one document."""
-    docs = with_pair_terms(pairs.filter(F.col("source") == TRAIN_SOURCE)) \
+def _training_terms(pairs: DataFrame) -> DataFrame:
+    """Training pairs with the ``terms`` of both sentences, each pair being one document."""
+    return with_pair_terms(pairs.filter(F.col("source") == TRAIN_SOURCE)) \
         .withColumn("terms", F.concat("terms1", "terms2"))
-    return vocabulary.analysed_terms(docs, new_workdir(docs.sparkSession, "pair_term_stats"),
+
+
+def _selected_terms(pairs: DataFrame) -> DataFrame:
+    """Selected training terms, before the vector filter."""
+    return vocabulary.analysed_terms(_training_terms(pairs), new_workdir(pairs.sparkSession, "pair_term_stats"),
                                      max_df=MAX_DF, max_features=MAX_FEATURES)
 
 
+def _numbered(pairs: DataFrame, coverage: DataFrame, path: str) -> DataFrame:
+    """Store the terms of ``coverage`` that have a vector, numbered from 2."""
+    covered = coverage.filter("has_vector").drop("has_vector")
+    placed = vocabulary.with_first_appearance(_training_terms(pairs), covered, f"{path}-early")
+    return save(vocabulary.number_terms(placed, start=2), path)
+
+
 def pair_vocabulary(spark: SparkSession, pairs: DataFrame, vectors: DataFrame,
                     path: str) -> DataFrame:
     """Fit, number (from 2) and store the pair vocabulary."""
-    selected = _selected_terms(pairs)
-    covered = vocabulary.vector_coverage(selected, vectors).filter("has_vector").drop("has_vector")
-    vocab = save(vocabulary.number_terms(covered, start=2), path)
+    coverage = save(vocabulary.vector_coverage(_selected_terms(pairs), vectors), f"{path}-coverage")
+    vocab = _numbered(pairs, coverage, path)
     if vocab.limit(1).count() == 0:
         raise vocabulary.EmptyVocabularyError("no selected pair term has a vector")
     return vocab
@@ -251,8 +260,7 @@ def prepare_pair_dataset(spark: SparkSession, root: str) -> DataFrame:
     vectors, dim = word_vectors(spark, root)
     selected = _selected_terms(valid)
     coverage = save(vocabulary.vector_coverage(selected, vectors), f"{work}/coverage")
-    vocab = save(vocabulary.number_terms(coverage.filter("has_vector").drop("has_vector"), 2),
-                 f"{work}/vocabulary")
+    vocab = _numbered(valid, coverage, f"{work}/vocabulary")
     report = coverage.agg(F.count(F.lit(1)).alias("selected"),
                           F.sum(F.col("has_vector").cast("int")).alias("kept")).first()
     log.info("pair vocabulary: %s selected terms, %s with a vector", report["selected"],

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import sum_arrays
+from lexicant.operators import vocabulary
 from lexicant.operators.ranking import top_rows
 from lexicant.operators.upsert import (DELIVERY_SCHEMA, arrival_windows, committed,
                                        current_table, merge_delivery)
-from lexicant.session import broadcast_size, lookup_join, new_workdir, spread
+from lexicant.session import broadcast_size, lookup_join, new_workdir, save, spread
 
 
 def test_sum_arrays_matches_a_plain_sum(spark):
@@ -84,20 +85,45 @@ def test_merge_on_read_store_keeps_latest_arrival(spark):
     assert current_table(spark, target).count() == 4
 
 
-def test_top_rows_by_ranges_matches_a_full_sort(spark):
+def test_top_rows_matches_a_full_sort(spark):
     # Term counts with heavy ties, so the cut falls inside a tie group.
     rows = [(f"t{i:04d}", (i * 7919) % 13) for i in range(900)]
     df = spark.createDataFrame(rows, "term string, tf long").repartition(6)
-    order = [F.desc("tf"), F.asc("term")]
     ranked = sorted(rows, key=lambda r: (-r[1], r[0]))
     for k in (0, 1, 37, 500, 899, 905):
-        by_ranges = top_rows(df, k, order, max_merge_rows=0)
-        plain = top_rows(df, k, order)
-        if k:
-            assert "TakeOrderedAndProject" in plain._jdf.queryExecution().executedPlan().toString()
-        want = sorted(ranked[:k])
-        assert sorted(tuple(r) for r in by_ranges.collect()) == want
-        assert sorted(tuple(r) for r in plain.collect()) == want
+        top = top_rows(df, k, [F.desc("tf"), F.asc("term")])
+        assert sorted(tuple(r) for r in top.collect()) == sorted(ranked[:k])
+
+
+def test_terms_are_counted_by_hash_and_numbered_by_first_appearance(spark):
+    # Late documents bring terms of their own, so both searches find some.
+    rows = [(f"d{i:03d}", [f"w{(i * k) % 17}" for k in range(6)] + [f"own{i // 10}"]) for i in range(60)]
+    rows.append(("d999", []))
+    docs = spark.createDataFrame(rows, "id string, terms array<string>").repartition(5)
+    counts = vocabulary.term_counts(docs)
+    assert "SortAggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+    seen = list(dict.fromkeys(t for _, terms in rows for t in terms))
+    want = {t: (k, sum(x.count(t) for _, x in rows), sum(t in x for _, x in rows)) for k, t in enumerate(seen, 1)}
+    selected = save(counts, new_workdir(spark, "counts_test"))
+    for early in (1, 25, 100):
+        placed = vocabulary.with_first_appearance(docs, selected, new_workdir(spark, "places_test"), early_docs=early)
+        got = {r["term"]: (r["term_id"], r["tf"], r["df"]) for r in vocabulary.number_terms(placed).collect()}
+        assert got == want
+
+
+def test_selecting_terms_reads_the_corpus_once_for_counts(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def analysed(text):
+        reads.add(1)
+        return text.split()
+
+    docs = spark.createDataFrame([(i, f"a{i} b c{i % 3}") for i in range(40)], "id long, text string") \
+        .withColumn("terms", analysed.asNondeterministic()("text"))
+    selected = vocabulary.analysed_terms(docs, new_workdir(spark, "reads_test"), max_features=5)
+    selected.count()
+    assert reads.value == 40
 
 
 def test_spread_only_reshuffles_narrow_inputs(spark):

@@ -1,41 +1,52 @@
 """Score texts with a weighted backoff automaton.
 
-The model is learned from the corpus: counts of all words, and counts of the
-word sequences that make up at least a given share of it.  Each such sequence
-is a state.  From a state, a word either follows an arc with its discounted
-probability, or a failure arc leads, at a weight, to the state of the
-shorter sequence.  Scoring reads a text once from left to right, carrying the
-state.  At the empty state the probability is that of the single word,
+The model is learned from the corpus: counts of all words, and of all word
+sequences that occur twice.  From a sequence, a word either follows with its
+discounted probability, or the shorter sequence decides, at a weight.  For the
+empty sequence the probability is that of the single word,
 (count + 0.1) / (all + 0.1 * (distinct + 1)).
 
-A share of the corpus bounds what is broadcast: no more than 1 / share
-sequences can reach it.  Rarer words are looked up by a join instead.
+The most frequent sequences are the states of an automaton that every task
+holds; scoring reads a text once from left to right, carrying the state.  The
+other sequences stay in a stored table.  What a sequence changes in the score of
+a text depends on nothing else in the text, so these are looked up by a join
+and added.  Where the line is drawn does not change a score.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicant.llm.words import chunks, hash_texts, lower_words
+from lexicant.llm.words import chunks, hash_texts, lower_words, mix
 from lexicant.session import new_workdir, read_table, save, ship_package
 
 END = b"\n"  # no word contains a blank, so this stands for the end of a text alone
 WORD_BITS = 21
 DISCOUNT = 0.5
+LEAST = 2  # occurrences of a sequence that the model knows
+SLOTS = 1 << 27  # of the filter that sequences are read against; its size never changes
+SLOT_GROUP = 1 << 15  # slots in one bitmap of Spark
 
 
 def _tokens(text: str | None) -> list[bytes]:
     return [*lower_words(text), END]
 
 
+def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each hash in a sorted table, and whether it is there."""
+    at = np.searchsorted(table, hashes)
+    at[at == len(table)] = 0
+    return at, table[at] == hashes if len(table) else np.zeros(len(hashes), dtype=bool)
+
+
 @dataclass
 class Automaton:
     """States 0 (empty), then frequent words, then longer sequences."""
@@ -45,7 +56,8 @@ class Automaton:
     hashes: np.ndarray                      # of common words, sorted
     counts: np.ndarray                      # beside hashes
     states: np.ndarray                      # beside hashes: a word's state, 0 if it has none
-    sequences: dict[int, int] = field(default_factory=dict)   # state and word -> longer state
+    stored: str                             # folder of what the other sequences add
+    held: np.ndarray                        # hashes of the sequences that are states, sorted
     arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
     failures: dict[int, tuple[float, int]] = field(default_factory=dict)
 
@@ -55,9 +67,7 @@ class Automaton:
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each word among the common ones, and whether it is one."""
-        at = np.searchsorted(self.hashes, hashes)
-        at[at == len(self.hashes)] = 0
-        return at, self.hashes[at] == hashes
+        return _find(self.hashes, hashes)
 
     def step(self, state: int, word: int) -> tuple[float, int]:
         """What a state adds to the score of the next word, and the state after it."""
@@ -94,48 +104,104 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(read, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
-def count_sequences(docs: DataFrame, model: Automaton, length: int, least: int) -> pd.DataFrame:
-    """``code``, ``n`` of sequences of ``length`` words that occur ``least`` times.
+def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Hash of the sequence that begins with ``first`` and ends with ``second``,
+    the hashes of the sequences one word shorter."""
+    return mix(mix(first, 1) + second)
+
+
+def _inside(bounds: np.ndarray, length: int) -> np.ndarray:
+    """Whether the sequence of ``length`` words from each place lies in one text."""
+    ends = np.zeros(bounds[-1], dtype=bool)
+    ends[bounds[1:] - 1] = True
+    n = max(0, len(ends) - length + 1)
+    return ~np.any([ends[k:k + n] for k in range(length - 1)], axis=0)
 
-    Only sequences whose first and last ``length - 1`` words are states are
-    counted: no other can reach the limit.
+
+def open_slots(hashes: DataFrame) -> np.ndarray:
+    """Bits of the slots that the column ``hash`` falls into.
+
+    A hash in a closed slot is not in the table; one in an open slot may be.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    slot = F.pmod("hash", F.lit(SLOTS))
+    maps = (hashes.select(F.floor(slot / SLOT_GROUP).alias("group"), (slot % SLOT_GROUP).alias("bit"))
+            .repartition("group").groupBy("group").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bits = np.zeros(SLOTS // 8, dtype=np.uint8)
+    for group, part in maps.toPandas().itertuples(index=False):
+        bits[group * SLOT_GROUP // 8:(group + 1) * SLOT_GROUP // 8] = np.frombuffer(part, dtype=np.uint8)
+    return bits
+
+
+def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def count_sequences(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
+    """``hash, prefix, suffix, n`` of all sequences of ``length`` words that occur ``LEAST`` times.
+
+    ``prefix`` and ``suffix`` are the hashes of all words but the last and the first.  Both
+    occur as often, so most sequences that do not are left out before the
+    exchange by the hashes of ``shorter``.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(open_slots(shorter.filter(F.col("n") >= LEAST)))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = sent.value
-        codes = np.array([-1, *sorted(m.sequences)])
-        longer = np.array([0, *(m.sequences[c] for c in codes[1:].tolist())])
         for batch in batches:
             texts = list(batch["text"])
             for part in chunks(texts, 8_000_000):
-                hashes, bounds = hash_texts(texts[part], _tokens)
-                at, known = m.find(hashes)
-                words = np.where(known, m.states[at], 0)
-                ends = np.zeros(len(words), dtype=bool)
-                ends[bounds[1:] - 1] = True
-                states = words  # of the sequence that starts at each place
-                for k in range(1, length - 1):
-                    code = states[:-1] << WORD_BITS | words[k:]
-                    at = np.searchsorted(codes, code, side="right") - 1
-                    states = np.where(codes[at] == code, longer[at], 0)
-                last = words[length - 1:]
-                # Nothing follows the end of a text.
-                fits = (states[:-1] > 0) & (states[1:] > 0) & (last > 0) & ~ends[length - 2:-1]
-                code, n = np.unique((states[:-1] << WORD_BITS | last)[fits], return_counts=True)
-                yield pd.DataFrame({"code": code, "n": n})
-
-    return (docs.select("text").mapInPandas(read, "code long, n long").groupBy("code")
-            .agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toPandas().sort_values("code"))
+                codes, bounds = hash_texts(texts[part], _tokens)
+                for _ in range(length - 2):
+                    codes = _joined(codes[:-1], codes[1:])
+                often = _may_hold(sent.value, codes)
+                at = np.flatnonzero(often[:-1] & often[1:] & _inside(bounds, length))
+                _, first, n = np.unique(_joined(codes[at], codes[at + 1]), return_index=True, return_counts=True)
+                at = at[first]
+                yield pd.DataFrame({"prefix": codes[at].view(np.int64),
+                                    "suffix": codes[at + 1].view(np.int64), "n": n})
+
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first, second = (batch[c].to_numpy().view(np.uint64) for c in ("prefix", "suffix"))
+            yield batch.assign(hash=_joined(first, second).view(np.int64))
+
+    return (docs.select("text").mapInPandas(read, "prefix long, suffix long, n long")
+            .groupBy("prefix", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
+            .mapInPandas(name, "prefix long, suffix long, n long, hash long"))
+
+
+def weigh_sequences(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Probabilities of the last words of ``found``, and the weights of what precedes them.
+
+    ``shorter`` has ``hash, n, p`` of the sequences one word shorter.  The first table has
+    ``hash, prefix, suffix, n, p`` and ``lower``, the probability without the first word.  The
+    second has ``hash, n, weight`` of every prefix: the weight, as a log10, at which the
+    shorter sequence decides on all other words.  It makes all probabilities
+    add up to one.
+    """
+    before = shorter.select(F.col("hash").alias("prefix"), F.col("n").alias("times"))
+    after = shorter.select(F.col("hash").alias("suffix"), F.col("p").alias("lower"))
+    rated = found.join(after, "suffix").join(before, "prefix").withColumn(
+        "p", (F.col("n") - DISCOUNT) / F.col("times"))
+
+    def left(p: str) -> Column:
+        return F.greatest(1 - F.sum(p), F.lit(1e-12))
+
+    weights = rated.groupBy("prefix").agg(
+        F.first("times").alias("n"), F.log10(left("p") / left("lower")).alias("weight"))
+    return (rated.select("hash", "prefix", "suffix", "n", "p", "lower"),
+            weights.select(F.col("prefix").alias("hash"), "n", "weight"))
 
 
 def learn(docs: DataFrame, counts: DataFrame, order: int = 3, word_share: float = 1e-6,
           sequence_share: float = 1e-5) -> Automaton:
     """Automaton of sequences up to ``order`` words over ``docs``, whose ``counts`` are stored.
 
-    Words above ``word_share`` of the corpus are held with the model, and
-    sequences above ``sequence_share``, seen twice at least, become states.
+    Words above ``word_share`` of the corpus are held with the model, and sequences
+    above ``sequence_share`` are its states: no more than 1 / share can reach
+    it.  All others are in the table ``stored``: ``hash`` and what it adds, ``value``.
     """
+    work = new_workdir(docs.sparkSession, "sequences")
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
     common = counts.filter(F.col("n") >= word_share * total).toPandas()
@@ -144,53 +210,50 @@ def learn(docs: DataFrame, counts: DataFrame, order: int = 3, word_share: float
         hashes, n = np.zeros(1, dtype=np.uint64), np.zeros(1, dtype=np.int64)
     place = np.argsort(hashes)
     hashes, n = hashes[place], n[place]
-    least = max(2, math.ceil(sequence_share * total))
+    least = max(LEAST, math.ceil(sequence_share * total))
     states = np.where(n >= least, np.cumsum(n >= least), 0)
-    model = Automaton(total, distinct, hashes, n, states)
+    model = Automaton(total, distinct, hashes, n, states, f"{work}/values", hashes[states > 0])
     is_state = states > 0
-    seen = dict(zip(states[is_state].tolist(), n[is_state].tolist()))
     single = dict(zip(states[is_state].tolist(), model.single(n[is_state]).tolist()))
-    model.failures = {state: (0.0, 0) for state in seen}
+    state_of = dict(zip(hashes[is_state].view(np.int64).tolist(), states[is_state].tolist()))
+    last = {state: state for state in single}  # word of each state
+    model.failures = {state: (0.0, 0) for state in single}
+
+    shorter = counts.withColumn("p", (F.col("n") + 0.1) / (total + 0.1 * (distinct + 1)))
+    values = []
     for length in range(2, order + 1):
-        found = count_sequences(docs, model, length, least)
-        next_words: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for code, times in zip(found["code"].tolist(), found["n"].tolist()):
-            state, word = code >> WORD_BITS, code & ((1 << WORD_BITS) - 1)
-            new = len(seen) + 1
-            seen[new] = times
-            model.sequences[code] = new
-            # The ending one word shorter is a state too, as it is at least as frequent.
-            less = model.failures[state][1]
-            model.failures[new] = (0.0, model.sequences[less << WORD_BITS | word] if length > 2 else word)
-            next_words[state].append((word, times))
-        for state, follow in next_words.items():
-            _add_arcs(model, state, seen[state], follow, single)
+        found = save(count_sequences(docs, shorter, length), f"{work}/counts-{length}")
+        rated, weights = weigh_sequences(found, shorter)
+        rated, weights = save(rated, f"{work}/rated-{length}"), save(weights, f"{work}/weights-{length}")
+        frequent = F.col("n") >= least
+        for code, weight in weights.filter(frequent).select("hash", "weight").toPandas().itertuples(index=False):
+            model.failures[state_of[code]] = (weight, model.failures[state_of[code]][1])
+        # Both shorter parts of a state are states too, as they are at least as frequent.
+        top = rated.filter(frequent).select("hash", "prefix", "suffix", "p").toPandas()
+        for code, prefix, suffix, p in top.itertuples(index=False):
+            new = state_of[code] = len(state_of) + 1
+            less = state_of[suffix]
+            word = last[new] = last[less]
+            model.failures[new] = (0.0, less)
+            # Arc scores are relative to the single word, whose score is added for every word anyway.
+            model.arcs[state_of[prefix] << WORD_BITS | word] = (math.log10(p) - single[word], new)
+        # Instead of the weight and the shorter sequence, the longer one decides.
+        gain = F.log10(F.col("p") / F.col("lower")) - F.col("weight")
+        before = weights.select(F.col("hash").alias("prefix"), "weight")
+        values += [weights.filter(~frequent).select("hash", F.col("weight").alias("value")),
+                   rated.filter(~frequent).join(before, "prefix").select("hash", gain.alias("value"))]
+        shorter = rated
+    save(reduce(DataFrame.unionAll, values).groupBy("hash").agg(F.sum("value").alias("value")), model.stored)
+    model.held = np.sort(np.array(list(state_of), dtype=np.int64).view(np.uint64))
     return model
 
 
-def _add_arcs(model: Automaton, state: int, count: int, follow: list[tuple[int, int]],
-              single: dict[int, float]) -> None:
-    """Arcs of a state to the words that follow it, and the weight of its failure arc.
-
-    Arc scores are relative to the single word, whose score is added for every
-    word anyway.  The failure weight makes all probabilities add up to one.
-    """
-    less = model.failures[state][1]
-    kept = lower = 0.0
-    for word, times in follow:
-        p = (times - DISCOUNT) / count
-        kept += p
-        lower += 10 ** (single[word] + model.step(less, word)[0])
-        code = state << WORD_BITS | word
-        model.arcs[code] = (math.log10(p) - single[word], model.sequences[code])
-    model.failures[state] = (math.log10(max(1 - kept, 1e-12) / max(1 - lower, 1e-12)), less)
-
-
-def score_texts(docs: DataFrame, learn_from: DataFrame, order: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: DataFrame, order: int = 3, word_share: float = 1e-6,
+                sequence_share: float = 1e-5) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
-    ``base_score`` adds up single words and ``score`` is the automaton's log10
-    probability of the text and its end.  A null text is empty: its one token
+    ``base_score`` adds up single words and ``score`` is the model's log10 probability
+    of the text and its end.  A null text is empty: its one token
     is the end.  Rows of equal or null ids are scored one by one.  With no
     text to learn from, all tokens are equally unknown.
     """
@@ -198,8 +261,9 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, order: int = 3) -> DataF
     ship_package(spark)
     work = new_workdir(spark, "language-model")
     counts = save(count_words(learn_from), f"{work}/counts")
-    model = learn(learn_from, counts, order)
-    sent = spark.sparkContext.broadcast(model)
+    model = learn(learn_from, counts, order, word_share, sequence_share)
+    values = spark.read.schema("hash long, value double").parquet(model.stored)
+    sent, slots = spark.sparkContext.broadcast(model), spark.sparkContext.broadcast(open_slots(values))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -212,28 +276,45 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, order: int = 3) -> DataF
                 at, known = m.find(hashes)
                 states = np.where(known, m.states[at], 0).tolist()
                 alone = np.where(known, single[at], 0.0)
-                rare = np.where(known, 0, hashes).view(np.int64)
                 spans = list(zip(bounds[:-1], bounds[1:]))
+                codes, places, wanted = hashes, [], []
+                for length in range(1, order + 1):
+                    if length > 1:
+                        codes = _joined(codes[:-1], codes[1:])
+                    ask = _may_hold(slots.value, codes) & ~_find(m.held, codes)[1]
+                    ask &= _inside(bounds, length) if length > 1 else True
+                    place = np.flatnonzero(ask if length > 1 else ask | ~known)
+                    places.append(place)
+                    wanted.append(codes[place].view(np.int64))
+                place = np.concatenate(places)
+                by_text = np.argsort(place, kind="stable")
+                wanted = np.concatenate(wanted)[by_text]
+                cuts = np.searchsorted(place[by_text], bounds)
                 yield pd.DataFrame({
                     "doc_id": batch["doc_id"].iloc[part].to_numpy(), "n_tokens": np.diff(bounds),
                     "common": np.add.reduceat(known.astype(np.int64), bounds[:-1]),
                     "base": np.add.reduceat(alone, bounds[:-1]),
                     "extra": [m.walk(states[lo:hi]) for lo, hi in spans],
-                    "rare": [rare[lo:hi][~known[lo:hi]] for lo, hi in spans]})
+                    "rare": [wanted[lo:hi] for lo, hi in zip(cuts, cuts[1:])]})
 
     parts = save(docs.select("doc_id", "text").mapInPandas(
         read, f"doc_id {id_type}, n_tokens long, common long, base double, extra double, rare array<long>")
         .select(F.monotonically_increasing_id().alias("row"), "*"), f"{work}/parts")
     unseen = math.log10(0.1 / (model.total + 0.1 * (model.distinct + 1)))
     chance = F.log10((F.col("n") + 0.1) / F.lit(model.total + 0.1 * (model.distinct + 1)))
-    rare = (parts.select("row", F.explode("rare").alias("hash")).join(counts, "hash", "left")
-            .groupBy("row").agg(F.count("n").alias("known"),
-                                F.sum(F.coalesce(chance, F.lit(unseen))).alias("rare_score")))
-    base = F.col("base") + F.coalesce("rare_score", F.lit(0.0))
+    # Words that the model holds have their single score already.
+    none = F.lit(None).cast("double")
+    table = (counts.filter(F.col("n") < word_share * model.total)
+             .select("hash", chance.alias("chance"), none.alias("value"))
+             .unionAll(values.select("hash", none, "value")))
+    rare = (parts.select("row", F.explode("rare").alias("hash")).join(table, "hash")
+            .groupBy("row").agg(F.count("chance").alias("known"), F.sum("chance").alias("chance"),
+                                F.sum("value").alias("value")))
+    known = F.col("common") + F.coalesce("known", F.lit(0))
+    base = F.col("base") + F.coalesce("chance", F.lit(0.0)) + (F.col("n_tokens") - known) * unseen
     return parts.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(model.total).cast("long").alias("train_tokens"), base.alias("base_score"),
-        (base + F.col("extra")).alias("score"))
+        "doc_id", "n_tokens", known.alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+        base.alias("base_score"), (base + F.col("extra") + F.coalesce("value", F.lit(0.0))).alias("score"))
 
 
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -257,6 +257,15 @@ def test_model_probabilities_add_up(spark):
     assert scored.score > scored.base_score
 
 
+def test_scores_do_not_depend_on_what_is_broadcast(spark, docs, texts):
+    held = docs.filter("crc32(cast(string(doc_id) as binary)) % 10 != 0")
+    rows = sorted(texts.items())
+    want = dict(zip([i for i, _ in rows], plain.backoff_scores(rows)))
+    for share in (1e-5, 0.005, 0.9):  # all sequences are states, some, none
+        for r in language_model.score_texts(docs, held, 3, share, share).collect():
+            assert r.score == pytest.approx(want[r.doc_id])
+
+
 @pytest.mark.parametrize("job", [
     lambda d, i: mixing.mix(d), lambda d, i: mixing.mixed_documents(d), lambda d, i: balancing.sharded_documents(d),
     lambda d, i: balancing.shard_documents(d), lambda d, i: disclosure.find_spans(d),

@@ -1,13 +1,16 @@
 """Personal data, and the words beside it that give it away.
 
 Addresses and numbers are found by pattern.  The corpus then tells how much
-a neighbouring word reveals about such a value: how often the word comes with
-that value, against how rare the value is.  Words that reveal too much are
-spans to withhold as well.  Everything is built-in SQL.
+another word of the text reveals about such a value: how often the word comes
+with it, against how rare it is.  Most values occur once, so the same is asked of
+what they share with others: their kind, mail domain or first digits.  Words
+that reveal too much are spans to withhold as well.  Everything is built-in SQL.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,48 +75,73 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_matches(text, kind) for kind in PATTERNS]))
 
 
-def _nearby(text: Column, span: Column, reach: int) -> Column:
-    """Words within ``reach`` characters of a span, with their positions.
+def _classes(span: Column) -> Column:
+    """What a value tells: itself, the part it shares with related values, and its kind."""
+    value, digits = F.lower(span["value"]), F.regexp_replace(span["value"], "[^0-9]", "")
+    part = {"email": F.substring_index(value, "@", -1), "ip": F.substring_index(value, ".", 3),
+            "card": F.substring(digits, 1, 6), "phone": F.substring(digits, 1, 5)}
+    shared = F.get(F.array(*[part[kind] for kind in PATTERNS]), span["kind"])
+    kind = span["kind"].cast("string")
+    return F.array(kind, F.concat_ws(" part ", kind, shared), F.concat_ws(" value ", kind, span["value"]))
+
+
+def _words(text: Column) -> Column:
+    """Hashes of the different words of a text.
 
-    A word that the distance might cut, and any with a digit or an ``@``, is left out.
+    Any with a digit or an ``@`` is left out, as is what can stand alone inside a number.
     """
-    def words(first: Column, part: Column) -> Column:
-        tokens = F.regexp_extract_all(part, F.lit(f"[{BLANK}]+|[^{BLANK}]+"), F.lit(0))
-        return F.aggregate(
-            tokens, F.struct(first.alias("at"), F.array().cast(f"array<{SPAN}>").alias("out")),
-            lambda s, w: F.struct((s["at"] + F.length(w)).alias("at"), F.concat(s["out"], F.array(F.struct(
-                s["at"].alias("start"), (s["at"] + F.length(w)).alias("end"),
-                F.lit(KINDS.index("term")).alias("kind"), w.alias("value")))).alias("out")),
-            lambda s: F.when(F.size(s["out"]) > 2, F.slice(s["out"], 2, F.size(s["out"]) - 2))
-            .otherwise(F.array().cast(f"array<{SPAN}>")))
-
-    low = F.greatest(span["start"] - reach, F.lit(0))
-    near = F.concat(words(low, F.substr(text, low + 1, span["start"] - low)),
-                    words(span["end"], F.substr(text, span["end"] + 1, F.lit(reach))))
-    return F.filter(near, lambda w: F.regexp_like(w["value"], F.lit(f"^[^{BLANK}0-9@]+$")))
-
-
-def revealing_terms(near: DataFrame, words: DataFrame, n_docs: int, threshold: float,
+    tokens = F.regexp_extract_all(F.lower(text), F.lit(f"[^{BLANK}]+"), F.lit(0))
+    plain = F.filter(tokens, lambda w: ~F.regexp_like(w, F.lit("[0-9@]")) & F.regexp_like(w, F.lit("[^().-]")))
+    return F.array_distinct(F.transform(plain, lambda w: F.xxhash64(w)))
+
+
+def _places(text: Column, hashes: Column) -> Column:
+    """Spans of all words of a text whose hashes are given."""
+    tokens = F.regexp_extract_all(text, F.lit(f"[{BLANK}]+|[^{BLANK}]+"), F.lit(0))
+
+    def place(s: Column, w: Column) -> Column:
+        end = s["at"] + F.length(w)
+        span = F.struct(s["at"].alias("start"), end.alias("end"), F.lit(KINDS.index("term")).alias("kind"),
+                        w.alias("value"))
+        return F.struct(end.alias("at"), F.when(F.array_contains(hashes, F.xxhash64(F.lower(w))), F.concat(
+            s["out"], F.array(span))).otherwise(s["out"]).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
+    return F.aggregate(tokens, start, place, lambda s: s["out"])
+
+
+def revealing_words(found: DataFrame, words: DataFrame, n_docs: int, threshold: float,
                     min_texts: int) -> DataFrame:
-    """``value, term``: words that reveal at least ``threshold`` of a value's information.
+    """``class, hash``: words that reveal at least ``threshold`` of a class's information.
 
-    ``near`` has ``text_hash, value, term`` of every neighbourhood, ``words`` the number of
-    documents ``n`` of each word hash.  A value that a share p of all documents has
+    ``found`` has ``text_hash, classes, words`` of every document with values, ``words`` the number
+    of documents ``n`` of each word hash.  A class that a share p of all documents has
     carries -log(p); a word with which it comes in a share q of the word's
     documents reveals log(q / p).  Pairs found in fewer than ``min_texts`` different
-    texts prove nothing.
+    texts prove nothing, nor do those that chance alone would bring about for one of all words.
     """
-    seen = near.groupBy("value", "term").agg(
-        F.countDistinct("text_hash").alias("texts"), F.countDistinct("row").alias("both")
-    ).filter(F.col("texts") >= min_texts)
-    values = near.groupBy("value").agg(F.countDistinct("row").alias("docs"))
-    rated = (seen.join(values, "value").withColumn("hash", F.xxhash64("term")).join(words, "hash")
-             .withColumn("p", F.col("docs") / n_docs).filter("p < 1"))
-    return rated.filter(F.log(F.col("both") / F.col("n") / F.col("p")) >= -threshold * F.log("p")).select(
-        "value", "term")
-
-
-def find_spans(docs: DataFrame, reach: int = 60, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
+    # Equal texts have equal classes and words.
+    texts = found.groupBy("text_hash").agg(
+        F.first(F.struct("classes", "words")).alias("x"), F.count("*").alias("copies"))
+    one = texts.select("copies", "x.words", F.explode("x.classes").alias("class"))
+    classes = one.groupBy("class").agg(F.count("*").alias("texts"), F.sum("copies").alias("docs")).filter(
+        F.col("texts") >= min_texts).select("class", (F.col("docs") / n_docs).alias("p")).filter("p < 1")
+    # Grouped as one value, so that the words of a frequent class are dealt out anew.
+    seen = (one.join(classes, "class")
+            .select("copies", "class", "p", F.explode("words").alias("hash"))
+            .groupBy(F.struct("class", "p", "hash").alias("pair"))
+            .agg(F.count("*").alias("texts"), F.sum("copies").alias("both"))
+            .filter(F.col("texts") >= min_texts).select("pair.*", "texts", "both"))
+    q, p = F.col("q"), F.col("p")
+    rated = seen.join(words, "hash").withColumn("q", F.col("both") / F.col("n"))
+    # Bound on the log probability of so large a share among independent texts.
+    other = F.when(q < 1, (1 - q) * F.log((1 - q) / (1 - p))).otherwise(0.0)
+    surprise = F.col("texts") / q * (q * F.log(q / p) + other)
+    return rated.filter((F.log(q / p) >= -threshold * F.log(p)) & (
+        surprise >= math.log(max(1, words.count())))).select("class", "hash")
+
+
+def find_spans(docs: DataFrame, threshold: float = 0.8, min_texts: int = 3) -> DataFrame:
     """``row, doc_id, spans`` for every document; ``row`` is unique.
 
     ``spans`` holds ``start, end, kind, value`` by start, then kind, of patterns and revealing
@@ -124,20 +152,20 @@ def find_spans(docs: DataFrame, reach: int = 60, threshold: float = 0.8, min_tex
     text = F.coalesce("text", F.lit(""))
     found = save(docs.select("doc_id", text.alias("text")).withColumn("spans", pattern_spans(F.col("text"))).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "spans",
-        F.when(F.size("spans") > 0, F.xxhash64("text")).alias("text_hash"),
-        F.transform("spans", lambda s: F.struct(
-            s["value"].alias("of"), _nearby(F.col("text"), s, reach).alias("words"))).alias("near")),
-        f"{work}/found")
-    near = (found.select("row", "text_hash", F.explode("near").alias("x"))
-            .select("row", "text_hash", F.col("x.of").alias("value"), F.explode("x.words").alias("w"))
-            .withColumn("term", F.lower("w.value")))
-    words = (docs.select(F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all(F.lower("text"), F.lit(f"[^{BLANK}]+"), F.lit(0)), lambda w: F.xxhash64(w)))).alias("hash"))
-        .groupBy("hash").agg(F.count("*").alias("n")))
-    terms = save(revealing_terms(near, words, found.count(), threshold, min_texts), f"{work}/terms")
-    more = (near.join(terms, ["value", "term"]).groupBy("row").agg(F.collect_set("w").alias("more")))
+        F.when(F.size("spans") > 0, F.col("text")).alias("text")), f"{work}/found")
+    held = save(found.filter(F.size("spans") > 0).select(
+        "row", F.xxhash64("text").alias("text_hash"), _words(F.col("text")).alias("words"),
+        F.array_distinct(F.flatten(F.transform("spans", _classes))).alias("classes")), f"{work}/held")
+    words = save(docs.select(F.explode(_words(F.col("text"))).alias("hash")).groupBy("hash").agg(
+        F.count("*").alias("n")).filter(F.col("n") >= min_texts), f"{work}/words")
+    terms = save(revealing_words(held, words, found.count(), threshold, min_texts), f"{work}/terms")
+    known = terms.select("class").distinct()
+    more = (held.select("row", "words", F.explode("classes").alias("class")).join(known, "class", "left_semi")
+            .select("row", "class", F.explode("words").alias("hash")).join(terms, ["class", "hash"])
+            .groupBy("row").agg(F.collect_set("hash").alias("more")))
     return found.join(more, "row", "left").select("row", "doc_id", F.when(
-        F.col("more").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "more"))).alias("spans"))
+        F.col("more").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat(
+            "spans", _places(F.col("text"), F.col("more"))))).alias("spans"))
 
 
 def withhold(text: Column, spans: Column) -> Column:

@@ -202,6 +202,15 @@ def test_words_that_give_a_value_away(spark):
     assert "[email]" in clean and "zorvik" not in clean and "office" in clean
 
 
+def test_words_that_give_values_away_that_occur_once(spark):
+    far = "and so on " * 20  # made-up names and addresses, far from each other
+    rows = [(i, f"Zorvik wrote {far} to p{i}x@mail.example.org", "s", "", 1) for i in range(6)]
+    rows += [(i, f"someone wrote {far} to the office", "s", "", 1) for i in range(6, 300)]
+    found = disclosure.find_spans(spark.createDataFrame(rows, SCHEMA)).collect()
+    terms = {(r.doc_id, s.start, s.end, s.value) for r in found for s in r.spans if s.kind == 4}
+    assert terms == {(i, 0, 6, "Zorvik") for i in range(6)}
+
+
 def test_duplicate_groups(docs, texts):
     for size in (2, 5):
         rows = sorted(texts.items())

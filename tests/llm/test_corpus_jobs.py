@@ -211,6 +211,13 @@ def test_words_that_give_values_away_that_occur_once(spark):
     assert terms == {(i, 0, 6, "Zorvik") for i in range(6)}
 
 
+def test_words_at_the_edge_of_a_text_can_give_a_value_away(spark):
+    rows = [(i, f"Zorvik p{i}x@mail.example.org", "s", "", 1) for i in range(6)]  # made up
+    rows += [(i, "someone in the office", "s", "", 1) for i in range(6, 300)]
+    found = disclosure.find_spans(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [s.value for r in found for s in r.spans if s.kind == 4] == ["Zorvik"] * 6
+
+
 def test_duplicate_groups(docs, texts):
     for size in (2, 5):
         rows = sorted(texts.items())

@@ -72,15 +72,18 @@ NAMES = (
     ("zlib", r"zlib(?: libpng)? license", r"1 0"),
     ("zpl", r"zope public license", r"[12] [01]"),
 )
+# Where the words between a notice and its license end: at the word itself, or at
+# a name that goes without it.
+OTHER = "|".join(["licen[cs]e", *[name for _, name, _ in NAMES if not re.search(r"\blicen", name)]])
 # Forms in which a license is named, from the most to the least certain:
-# name, pattern around {name} and {version}, confidence.
+# name, pattern around {name}, {version} and {other}, confidence.
 FORMS = (
     ("grant", r"(?:re)?(?:licensed|released|distributed|available) under (?:the )?(?:terms of (?:the )?)?"
               r"{name}(?:(?: version| v)? {version})?", 1.0),
     ("terms", r"(?:subject to|governed by|covered by|under) (?:the )?(?:terms of (?:the )?)?{name}"
               r"(?:(?: version| v)? {version})?", 0.9),
     ("versioned", r"{name} (?:version |v )?{version}", 0.8),
-    ("notice", r"(?:copyright|copyrighted|see|read) (?:[a-z0-9]+ ){{0,6}}{name}", 0.7),
+    ("notice", r"(?:copyright|copyrighted|see|read) (?:(?!(?:{other})(?![^ ]))[a-z0-9]+ ){{0,6}}{name}", 0.7),
     ("name", r"{name}", 0.5),
 )
 # Sentences that stand in a license's own text: label, pattern, keyword.
@@ -122,7 +125,7 @@ def signatures() -> list[Signature]:
 
     rules = [rule(label, (word,), pattern, 1.0) for label, pattern, word in SENTENCES]
     for _, form, score in FORMS:
-        rules += [rule(label, _keywords(name), form.format(name=name, version=version), score)
+        rules += [rule(label, _keywords(name), form.format(name=name, version=version, other=OTHER), score)
                   for label, name, version in sorted(NAMES, key=lambda x: -len(x[1]))]
     return rules
 

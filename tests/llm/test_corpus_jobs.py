@@ -115,6 +115,13 @@ def test_licenses(texts):
     assert found[5] == "cc-by-nc,gpl,lgpl"
 
 
+def test_notices_do_not_hide_other_licenses():
+    rules = license_scan.signatures()
+    for text, labels in (("see isc license or zlib license", "isc,zlib"), ("see cc0 or zlib license", "cc0,zlib"),
+                         ("Copyright 2020 Ann Example, zlib license", "zlib")):
+        assert license_scan.scan(text, rules)[5] == labels
+
+
 def test_shards_are_even_and_keep_equal_texts(docs, texts):
     rows = balancing.shard_documents(docs, 3).collect()
     shards, sizes, slots = defaultdict(set), Counter(), defaultdict(list)

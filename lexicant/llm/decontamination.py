@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from lexicant.llm.words import alnum_words, chunks, hash_texts, shingle_hashes
 from lexicant.session import new_workdir, read_table, save, ship_package
 
+PASSAGE = 3  # words of an item that identify a passage, at least
 SLOTS = 1 << 24  # of the filter that documents are read against; its size never changes
 
 
-def item_windows(items: DataFrame, window: int, shingle: int) -> DataFrame:
+def item_windows(items: DataFrame, window: int, shingle: int, least: int = 1) -> DataFrame:
     """``item_id, window, length, offset, size, hash``: a row per shingle of each window.
 
     ``window`` identifies equal windows.  An item of fewer words is one window,
-    and its shingle is no longer than itself; an item without words has none.
+    and its shingle is no longer than itself; an item of fewer than ``least`` words has none.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -35,7 +36,7 @@ def item_windows(items: DataFrame, window: int, shingle: int) -> DataFrame:
                 hashes, bounds = hash_texts(texts[part], alnum_words)
                 for item, lo, hi in zip(batch["item_id"].iloc[part], bounds, bounds[1:]):
                     length = min(window, hi - lo)
-                    if not length:
+                    if hi - lo < least:
                         continue
                     size = min(shingle, length)
                     grams = shingle_hashes(hashes[lo:hi], size).view(np.int64)
@@ -112,17 +113,19 @@ def contaminated_windows(hits: DataFrame, windows: DataFrame) -> DataFrame:
             .filter("n = length - size + 1").select("row", "window", "start", "length"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 5) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 5,
+                  least: int = 1) -> DataFrame:
     """``doc_id, n_words, n_hit, items`` for every document.
 
     ``n_hit`` counts the document's words inside any occurrence of a window, and ``items``
     lists the items with such a window as strings in order.  One row per input
     row, repeated and null ids included.  A null text has no words, and a null
-    ``item_id`` is not listed though its windows count.
+    ``item_id`` is not listed though its windows count.  Items of fewer than ``least``
+    words are not looked for.
     """
     ship_package(docs.sparkSession)
     work = new_workdir(docs.sparkSession, "passages")
-    windows = save(item_windows(items, window, shingle), f"{work}/windows")
+    windows = save(item_windows(items, window, shingle, least), f"{work}/windows")
     hits = save(shingle_hits(docs, windows), f"{work}/hits")
     found = save(contaminated_windows(hits, windows), f"{work}/found")
     # Occurrences by start: each adds what lies beyond the furthest end so far.
@@ -153,8 +156,10 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents without benchmark passages, with all their columns.
 
+    An item of one or two words stands in many texts by chance and drops none.
     Rows of one id share a verdict; rows with a null id have one in common.
     """
-    hit = find_passages(docs, items).filter("n_hit > 0").select(F.col("doc_id").alias("id")).distinct()
+    found = find_passages(docs, items, least=PASSAGE)
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("id")).distinct()
     held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return held.join(hit, F.col("row.doc_id").eqNullSafe(F.col("id")), "left_anti").select("row.*")

@@ -255,6 +255,12 @@ def test_benchmark_passages(spark, docs, texts):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {i for i, x in got.items() if not x[1]}
 
 
+def test_short_items_drop_no_documents(spark, odd):
+    items = spark.createDataFrame([("x", "b"), ("y", "h i"), ("z", "one two three")], "item_id string, text string")
+    assert sorted(r.doc_id for r in decontamination.clean_documents(odd, items).collect()) == [1, 1, 2, 2, 3]
+    assert sum(r.n_hit > 0 for r in decontamination.find_passages(odd, items).collect()) == 5
+
+
 def test_language_model(docs, texts):
     held = docs.filter("crc32(cast(string(doc_id) as binary)) % 10 != 0")
     rows = sorted(texts.items())

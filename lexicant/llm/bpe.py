@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -27,7 +27,7 @@ from lexicant.session import read_table, ship_package
 
 PIECE = 32_768  # characters that one task encodes at once; longer texts are halved
 WINDOW = 64  # characters on either side of a join, at first
-REMEMBERED = 500_000  # words whose tokens a Python worker keeps
+REMEMBERED = 400_000  # words whose tokens a Python worker keeps
 
 
 def _fixed(char: str) -> bool:
@@ -46,7 +46,7 @@ class Codec:
         alone = self.library.encode("a", add_special_tokens=False).ids
         # Without tokens for white space, words between blanks do not affect each other.
         self.by_word = self.library.encode("a \n a", add_special_tokens=False).ids == alone * 2
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
         size = self.library.get_vocab_size(with_added_tokens=True)
         self.tokens = np.array([self.library.id_to_token(i) or "" for i in range(size)], dtype=object)
 
@@ -55,27 +55,15 @@ class Codec:
         if not self.by_word:
             found = self.library.encode_batch_fast(texts, add_special_tokens=False)
             return [np.array(x.ids, dtype="<u4") for x in found]
-        words: list[bytes] = []
-        bounds = [0]
-        for text in texts:
-            words += blank_words(text)
-            bounds.append(len(words))
-        column = np.empty(len(words), dtype=object)
-        column[:] = words
-        codes, distinct = pd.factorize(column)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for word, found in zip(new, self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4")
-        ids = [self.known[w] for w in distinct]
-        sizes = np.array([len(x) for x in ids], dtype=np.int64)
-        first = np.cumsum(sizes) - sizes
-        # Place of each word's tokens in the result, then of each token in the distinct words' ids.
-        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
-        take = np.repeat(first[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
-        flat = np.concatenate(ids)[take] if ids else np.zeros(0, dtype="<u4")
-        return [flat[ends[a]:ends[b]] for a, b in zip(bounds, bounds[1:])]
+        words = [blank_words(text) for text in texts]
+        new = [w for w in set().union(*words) if w not in self.known]
+        found = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update(zip(new, [np.array(x.ids, dtype="<u4").tobytes() for x in found]))
+        out = [np.frombuffer(b"".join([self.known[w] for w in own]), dtype="<u4") for own in words]
+        if len(self.known) > REMEMBERED:  # words seen early are mostly the frequent ones
+            for word in new:
+                del self.known[word]
+        return out
 
     def join(self, left: tuple[str, np.ndarray], right: tuple[str, np.ndarray]) -> tuple[str, np.ndarray]:
         """The text of ``left`` and ``right`` together with its tokens, given those of each alone."""
@@ -142,7 +130,7 @@ def load(spark: SparkSession, tokenizer: str) -> Broadcast:
 
 
 def encode_texts(docs: DataFrame, definition: Broadcast, longest: int = PIECE) -> DataFrame:
-    """``doc_id`` and ``ids`` of every document: token ids as little-endian 32-bit integers.
+    """``doc_id, ids, decoded`` of every document: token ids as little-endian 32-bit integers, and their text.
 
     The ids are those of the whole text.  A null text is empty and has none.
     Rows that share an id, or have none, are encoded one by one.
@@ -158,9 +146,15 @@ def encode_texts(docs: DataFrame, definition: Broadcast, longest: int = PIECE) -
             for part in chunks(texts):
                 yield batch.iloc[part].assign(ids=[x.tobytes() for x in known.encode(texts[part])])
 
-    def encode_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in encode(batches):
-            yield batch[["doc_id", "ids"]]
+    def finished(doc_id: Sequence[str | None], ids: list[np.ndarray], known: Codec) -> pd.DataFrame:
+        return pd.DataFrame({"doc_id": doc_id, "ids": [x.tobytes() for x in ids], "decoded": [known.decode(x) for x in ids]})
+
+    def encode_short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = codec(definition.value)
+        for batch in batches:
+            texts = list(batch["text"])
+            for part in chunks(texts, 2_000_000):
+                yield finished(batch["doc_id"].iloc[part].tolist(), known.encode(texts[part]), known)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -173,28 +167,19 @@ def encode_texts(docs: DataFrame, definition: Broadcast, longest: int = PIECE) -
         for batch in batches:
             for doc_id, parts in batch[["doc_id", "parts"]].itertuples(index=False):
                 ids = known.join_all([(p["text"], np.frombuffer(p["ids"], dtype="<u4")) for p in parts])
-                yield pd.DataFrame({"doc_id": [doc_id], "ids": [ids.tobytes()]})
+                yield finished([doc_id], [ids], known)
 
-    short = rows.filter(F.char_length("text") <= longest).mapInPandas(encode_only, "doc_id string, ids binary")
+    result = "doc_id string, ids binary, decoded string"
+    short = rows.filter(F.char_length("text") <= longest).mapInPandas(encode_short, result)
     parts = (rows.filter(F.char_length("text") > longest).withColumn("row", F.monotonically_increasing_id())
              .mapInPandas(cut, "row long, doc_id string, place int, text string").repartition("row", "place")
              .mapInPandas(encode, "row long, doc_id string, place int, text string, ids binary"))
     # One row of ``parts`` is one document, which was a row before.
     long = (parts.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(
-        F.struct("place", "text", "ids"))).alias("parts")).mapInPandas(join, "doc_id string, ids binary"))
+        F.struct("place", "text", "ids"))).alias("parts")).mapInPandas(join, result))
     return short.unionByName(long).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
-def decoded(ids: str, definition: Broadcast) -> Column:
-    """The text of the packed token ids in a column."""
-    @F.pandas_udf("string")
-    def decode(column: pd.Series) -> pd.Series:
-        known = codec(definition.value)
-        return pd.Series([known.decode(np.frombuffer(x, dtype="<u4")) for x in column], dtype=object)
-
-    return decode(ids)
-
-
 def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode all ``documents``; digests tell whether another run or library agrees.
 
@@ -205,4 +190,4 @@ def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None)
     found = encode_texts(read_table(spark, root, "documents"), definition)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decoded("ids", definition), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -42,11 +42,11 @@ def test_documents(spark, file):
     rows = [(i if i else None, t, "own", "own") for i, t in enumerate(texts)] + [(5, "another of that id", "", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, row string").repartition(3)
     definition = bpe.load(spark, file)
-    found = bpe.encode_texts(docs, definition, longest=100).withColumn("text", bpe.decoded("ids", definition))
+    found = bpe.encode_texts(docs, definition, longest=100)
     library = bpe.codec(definition.value).library
     want = []
     for doc_id, text, *_ in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
         want.append((doc_id or -1, np.array(ids, dtype="<u4").tobytes(), library.decode(ids, skip_special_tokens=False)))
-    assert sorted((r.doc_id or -1, bytes(r.ids), r.text) for r in found.collect()) == sorted(want)
+    assert sorted((r.doc_id or -1, bytes(r.ids), r.decoded) for r in found.collect()) == sorted(want)
     assert bpe.encode_texts(docs.limit(0), definition).count() == 0

@@ -35,7 +35,7 @@ def count_letter_runs(docs: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = list(batch["text"])
-            for part in chunks(texts, 8_000_000):
+            for part in chunks(texts, 3_000_000):
                 found: Counter[str] = Counter()
                 for text in texts[part]:
                     found.update(LETTERS.findall(text or ""))

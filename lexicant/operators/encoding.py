@@ -1,10 +1,9 @@
 """Encoding term sequences as vocabulary ids, and padding them.
 
-Encoding is a dictionary lookup at corpus scale: explode the terms with
-their positions, join the (broadcast, ``max_features``-bounded) vocabulary,
-and regroup per row.  Rows are hash-partitioned by id before the explode,
-so after a broadcast join the regrouping finds its input already
-partitioned and needs no second shuffle.
+Encoding is a dictionary lookup at corpus scale.  A capped vocabulary is held by
+every task, which looks terms up batch by batch, so nothing is exchanged.  A
+vocabulary too large for that is joined: terms are exploded with their
+positions and regrouped per row.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import clamped_length, cut_length, pad_mask, padded
+from lexicant.operators.lookup import encode_columns, term_table
 from lexicant.session import lookup_join
 
 
@@ -26,17 +26,29 @@ def on_side(side: int):
 
 
 def encode_sequences(df: DataFrame, keys: list[str], sequences: dict[str, str],
-                     vocab: DataFrame, unknown_id: int | None = None,
-                     partitioned: bool = False) -> DataFrame:
+                     vocab: DataFrame, unknown_id: int | None = None) -> DataFrame:
     """Map each term array in ``sequences`` (output name -> input column)
     to ``array<int>`` of vocabulary ids, keeping order.
 
     Unknown terms are dropped, or become ``unknown_id`` when given.  Every
     input row gives one output row (empty arrays stay ``[]``).  ``keys`` must
     include a unique row id first; they are carried through unchanged.
+    ``vocab`` must be stored, so that measuring it is cheap.
     """
-    if not partitioned:
-        df = df.repartition(F.col(keys[0]))
+    table = term_table(vocab)
+    if table is None:
+        return join_sequences(df, keys, sequences, vocab, unknown_id)
+    return encode_columns(df, keys, sequences, table, unknown_id)
+
+
+def join_sequences(df: DataFrame, keys: list[str], sequences: dict[str, str],
+                   vocab: DataFrame, unknown_id: int | None = None) -> DataFrame:
+    """As :func:`encode_sequences`, by a join with a vocabulary of any size.
+
+    Rows are partitioned by id before the explode, so regrouping after a
+    broadcast join needs no second exchange.
+    """
+    df = df.repartition(F.col(keys[0]))
     sides = list(sequences.items())
     parts = [F.transform(F.col(src), tagged(s)) for s, (_, src) in enumerate(sides)]
     exploded = df.select(*keys, F.explode_outer(F.concat(*parts)).alias("_t")) \

@@ -5,17 +5,19 @@ document's known term ids, cut to ``docLen``.  Every stored run scores
 every document, so the job is one pass over the token rows: tokens join the
 (broadcast, size-checked) vocabularies of all runs and the first ``docLen``
 known terms per run and document are kept.  Scores then need one number per
-term; only the mean embeddings themselves join embedding rows.
+term.  Mean embeddings are added up from matrices that every task holds.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import dot, sum_arrays
 from lexicant.functions.text import word_tokens
-from lexicant.session import lookup_join
+from lexicant.operators.lookup import MAX_BYTES, mean_vectors_by_model, term_table
+from lexicant.session import broadcast_size, lookup_join
 
 
 def model_settings(vocab: DataFrame, tensors: DataFrame, params: DataFrame) -> DataFrame:
@@ -61,8 +63,33 @@ def mean_embeddings(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
     """``run_id, id, label, length, vector`` for every (run, document).
 
     ``docs`` has ``id, text`` and optionally ``label``.  A document with no
-    known term gets zeros.
+    known term gets zeros.  ``vocab`` and ``tensors`` must be stored.  Texts are
+    analysed once for all runs, and each task adds up rows of the runs' embedding matrices.
     """
+    runs = settings.select("run_id", "doc_len", "dim").orderBy("run_id").collect()
+    rows = tensors.filter(F.col("tensor") == "embedding").select("run_id", F.col("row").alias("term_id"), "values")
+    table = term_table(vocab, [r["run_id"] for r in runs], "run_id") if runs else None
+    if table is None or broadcast_size(rows)[1] > MAX_BYTES:
+        return join_mean_embeddings(docs, vocab, tensors, settings)
+    found = dict(list(rows.toPandas().groupby("run_id")))
+    models = []
+    for r in runs:
+        own = found.get(r["run_id"])
+        matrix = np.zeros((int(own["term_id"].max()) + 1 if own is not None else 1, r["dim"] or 0))
+        if own is not None:
+            matrix[own["term_id"].to_numpy()] = np.stack(own["values"].to_list())
+        models.append((r["doc_len"] or 0, matrix))
+    held = docs.sparkSession.sparkContext.broadcast(models)
+    means = docs.withColumn("_m", mean_vectors_by_model(word_tokens("text"), table, held))
+    label = F.col("label") if "label" in docs.columns else F.lit(None)
+    return means.select("id", label.cast("int").alias("label"), F.inline(F.array(*[
+        F.struct(F.lit(r["run_id"]).alias("run_id"), F.col(f"_m.n{k}").alias("length"), F.col(f"_m.v{k}").alias("vector"))
+        for k, r in enumerate(runs)]))).select("run_id", "id", "label", "length", "vector")
+
+
+def join_mean_embeddings(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
+                         settings: DataFrame) -> DataFrame:
+    """As :func:`mean_embeddings`, by joins with models of any size."""
     kept = known_terms(docs, vocab.select("term", "run_id", "term_id"), settings)
     rows = tensors.filter(F.col("tensor") == "embedding") \
         .select("run_id", F.col("row").alias("term_id"), "values")

@@ -19,7 +19,7 @@ from lexicant.operators import profiles, vocabulary
 from lexicant.operators.encoding import encode_sequences, pad_documents as pad
 from lexicant.operators.ranking import top_rows
 from lexicant.operators.splitting import split_exact
-from lexicant.session import log, new_workdir, read_table, save, spread
+from lexicant.session import log, lookup_join, new_workdir, read_table, save, spread
 from lexicant.sources import reviews
 from lexicant.sources.datasets import read_dataset, write_dataset
 
@@ -230,12 +230,10 @@ def vocabulary_cap_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_corpus(spark: SparkSession, root: str, vocab: DataFrame | None = None) -> DataFrame:
     """Every corpus row encoded with the training-folder word vocabulary:
-    ``id, label, split, ids``."""
-    docs = with_terms(corpus(spark, root))
+    ``id, label, split, ids``.  Encoding takes place where the files are read."""
     if vocab is None:
-        vocab = vocabulary.fit_vocabulary(docs.filter(F.col("split") == "train"),
-                                          new_workdir(spark, "vocabulary"), max_df=MAX_DF,
-                                          max_features=MAX_FEATURES)
+        vocab = fit_vocabulary(spark, root)
+    docs = with_terms(reviews.review_corpus(read_table(spark, root, "review_files")))
     return encode_sequences(docs, ["id", "label", "split"], {"ids": "terms"}, vocab)
 
 
@@ -313,7 +311,7 @@ def with_validation(spark: SparkSession, root: str, work: str) -> DataFrame:
     folder_train = docs.filter(F.col("split") == "train").select("id")
     split = save(split_exact(folder_train, n_train_of(folder_train.count()), seed=SEED),
                  f"{work}/split")
-    return (docs.join(split.withColumnRenamed("split", "_s"), "id", "left")
+    return (lookup_join(docs, split.withColumnRenamed("split", "_s"), "id", "left")
             .withColumn("split", F.coalesce("_s", "split")).drop("_s"))
 
 

@@ -44,12 +44,12 @@ def valid_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pair_source.validate_pairs(current_pairs(spark, root))[0]
 
 
-def word_vectors(spark: SparkSession, root: str,
+def word_vectors(spark: SparkSession, root: str, wanted: DataFrame,
                  table: str = WORD_VECTORS) -> tuple[DataFrame, int]:
-    """Parsed word vectors and their dimension."""
+    """Parsed vectors of the stored terms ``wanted``, and the dimension."""
     lines = vector_source.table_lines(read_table(spark, root, table))
     dim = vector_source.vector_dimension(lines)
-    return vector_source.parse_vectors(lines, dim)[0], dim
+    return vector_source.parse_vectors(lines, dim, wanted)[0], dim
 
 
 def with_pair_terms(pairs: DataFrame) -> DataFrame:
@@ -79,14 +79,25 @@ def _numbered(pairs: DataFrame, coverage: DataFrame, path: str) -> DataFrame:
     return save(vocabulary.number_terms(placed, start=2), path)
 
 
-def pair_vocabulary(spark: SparkSession, pairs: DataFrame, vectors: DataFrame,
-                    path: str) -> DataFrame:
-    """Fit, number (from 2) and store the pair vocabulary."""
-    coverage = save(vocabulary.vector_coverage(_selected_terms(pairs), vectors), f"{path}-coverage")
+def covered_terms(spark: SparkSession, root: str, pairs: DataFrame, path: str,
+                  table: str = WORD_VECTORS) -> tuple[DataFrame, DataFrame, int]:
+    """Stored training terms with ``has_vector``, the stored vectors of these terms
+    alone, and their dimension.  The vector file is read once."""
+    selected = save(_selected_terms(pairs), f"{path}-selected")
+    vectors, dim = word_vectors(spark, root, selected, table)
+    vectors = save(vectors, f"{path}-vectors")
+    return save(vocabulary.vector_coverage(selected, vectors), f"{path}-coverage"), vectors, dim
+
+
+def pair_vocabulary(spark: SparkSession, root: str, pairs: DataFrame, path: str,
+                    table: str = WORD_VECTORS) -> tuple[DataFrame, DataFrame, int]:
+    """Fit, number (from 2) and store the pair vocabulary; returns it with its
+    vectors and their dimension."""
+    coverage, vectors, dim = covered_terms(spark, root, pairs, path, table)
     vocab = _numbered(pairs, coverage, path)
-    if vocab.limit(1).count() == 0:
+    if vocab.isEmpty():
         raise vocabulary.EmptyVocabularyError("no selected pair term has a vector")
-    return vocab
+    return vocab, vectors, dim
 
 
 def encoded_pairs(spark: SparkSession, root: str, work: str | None = None,
@@ -100,8 +111,7 @@ def encoded_pairs(spark: SparkSession, root: str, work: str | None = None,
     """
     work = work or new_workdir(spark, "pair_encoding")
     pairs = save(valid_pairs(spark, root), f"{work}/pairs")
-    vectors, dim = word_vectors(spark, root, vectors_table)
-    vocab = pair_vocabulary(spark, pairs, vectors, f"{work}/vocabulary")
+    vocab, vectors, dim = pair_vocabulary(spark, root, pairs, f"{work}/vocabulary", vectors_table)
     enc = encode_sequences(with_pair_terms(pairs), ["id", "source", "genre", "label"],
                            {"ids1": "terms1", "ids2": "terms2"}, vocab, unknown_id=UNKNOWN_ID)
     return enc, vocab, vectors, dim
@@ -185,23 +195,19 @@ def tokenize_with_punctuation(spark: SparkSession, root: str) -> DataFrame:
 def fit_pair_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Pair vocabulary of the training source, limited to words with a
     pretrained vector and numbered from 2 by first appearance."""
-    vectors, _ = word_vectors(spark, root)
-    return pair_vocabulary(spark, valid_pairs(spark, root), vectors,
-                           new_workdir(spark, "pair_vocabulary"))
+    return pair_vocabulary(spark, root, valid_pairs(spark, root), new_workdir(spark, "pair_vocabulary"))[0]
 
 
 def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Selected pair terms and whether each has a pretrained vector."""
-    vectors, _ = word_vectors(spark, root)
-    selected = _selected_terms(valid_pairs(spark, root))
-    return vocabulary.vector_coverage(selected, vectors).select("term", "tf", "has_vector")
+    coverage = covered_terms(spark, root, valid_pairs(spark, root), new_workdir(spark, "coverage"))[0]
+    return coverage.select("term", "tf", "has_vector")
 
 
 def embedding_table(spark: SparkSession, root: str) -> DataFrame:
     """Pretrained vectors aligned to pair vocabulary ids, rows 0 and 1 zero."""
-    vectors, dim = word_vectors(spark, root)
-    vocab = pair_vocabulary(spark, valid_pairs(spark, root), vectors,
-                            new_workdir(spark, "pair_vocabulary"))
+    vocab, vectors, dim = pair_vocabulary(spark, root, valid_pairs(spark, root),
+                                          new_workdir(spark, "pair_vocabulary"))
     return vocabulary.embedding_table(vocab, vectors, dim)
 
 
@@ -236,7 +242,7 @@ def pair_features(spark: SparkSession, root: str) -> DataFrame:
     """Classifier inputs from mean-embedding sentence vectors, combined by
     concatenation and by element-wise product."""
     enc, vocab, vectors, dim = encoded_pairs(spark, root)
-    table = vocabulary.embedding_table(vocab, vectors, dim)
+    table = save(vocabulary.embedding_table(vocab, vectors, dim), new_workdir(spark, "embedding"))
     uv = mean_vectors(enc, ["id"], {"u": "ids1", "v": "ids2"}, table, dim)
     modes = F.array(
         F.struct(F.lit("concat").alias("mode"), combine("u", "v", "concat").alias("features")),
@@ -257,9 +263,7 @@ def prepare_pair_dataset(spark: SparkSession, root: str) -> DataFrame:
     valid, quarantine = pair_source.validate_pairs(current_pairs(spark, root))
     quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
     valid = save(valid, f"{work}/valid", partition_by=["source"])
-    vectors, dim = word_vectors(spark, root)
-    selected = _selected_terms(valid)
-    coverage = save(vocabulary.vector_coverage(selected, vectors), f"{work}/coverage")
+    coverage, vectors, dim = covered_terms(spark, root, valid, f"{work}/terms")
     vocab = _numbered(valid, coverage, f"{work}/vocabulary")
     report = coverage.agg(F.count(F.lit(1)).alias("selected"),
                           F.sum(F.col("has_vector").cast("int")).alias("kept")).first()

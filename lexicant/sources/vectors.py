@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexicant.session import lookup_join
+
 
 def table_lines(lines: DataFrame) -> DataFrame:
     """A catalogued vector file ``line_no, line`` (line 0 is the header) in
@@ -44,21 +46,27 @@ def vector_dimension(lines: DataFrame) -> int:
     return int(header[0].split()[1])
 
 
-def parse_vectors(lines: DataFrame, dim: int | None = None) -> tuple[DataFrame, DataFrame]:
+def parse_vectors(lines: DataFrame, dim: int | None = None,
+                  wanted: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse vector lines into ``term, vector array<float>`` and a quarantine.
 
     Trailing white space is dropped, then the line is split on single
     spaces.  A line whose value count differs from D, or with a value that is
     not a number, is quarantined.  When a term occurs on several good lines
     the line with the highest ``line_no`` wins.
+
+    With the stored terms ``wanted`` (``term``), lines of other terms are left out while
+    they are read, so a vector file of any size exchanges no more than these.
     """
     if dim is None:
         dim = vector_dimension(lines)
     body = lines.filter(~F.col("is_header"))
     fields = F.split(F.regexp_replace(F.col("line"), r"\s+$", ""), " ")
-    parsed = body.select(
-        "line_no", "line",
-        F.element_at(fields, 1).alias("term"),
+    named = body.withColumn("term", F.element_at(fields, 1))
+    if wanted is not None:
+        named = lookup_join(named, wanted.select("term"), "term", "left_semi")
+    parsed = named.select(
+        "line_no", "line", "term",
         F.transform(F.slice(fields, 2, F.size(fields)), lambda v: v.try_cast("float"))
         .alias("vector"))
     good = (F.size("vector") == dim) & F.forall("vector", lambda v: v.isNotNull())

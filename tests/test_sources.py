@@ -64,6 +64,27 @@ def test_record_json_and_datasets(spark):
     assert [r["id"] for r in back.filter(F.col("split") == "test").collect()] == ["b"]
 
 
+def test_a_record_file_is_read_by_several_tasks(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    # Texts that hold quotes, backslashes and brackets as they stand between records.
+    texts = ["plain", 'a "quoted" [x], [y]', "back\\", 'ends "]]', "", "two\nlines é😀", '[["'] * 60
+    rows = [[t, i % 2, f"n{i}\\" if i % 5 else f'n"{i}"]]'] for i, t in enumerate(texts)]
+    (folder / "r.json").write_text(json.dumps(rows, ensure_ascii=False))
+    want = sorted((n, t, k) for t, k, n in rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        got = read_record_json(spark, str(folder))
+        assert got.rdd.getNumPartitions() > 4
+        assert sorted(tuple(r) for r in got.collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (folder / "s.json").write_text(json.dumps([['x"], [', 1, "s1"], ["y", 0, "s2"]]))  # looks like a cut
+    (folder / "t.json").write_text("[]")
+    (folder / "u.json").write_text('[["z",1,"u1"],["w",0,"u2"]]')
+    more = [("s1", 'x"], [', 1), ("s2", "y", 0), ("u1", "z", 1), ("u2", "w", 0)]
+    assert sorted(tuple(r) for r in read_record_json(spark, str(folder)).collect()) == sorted(want + more)
+
+
 def test_exported_models_score_identically(spark, small):
     tensors = models.export_document_model(spark, small)
     original = spark.read.parquet(f"{small}/model_weights.parquet")

@@ -1,22 +1,10 @@
 """Merging deliveries into a stored current table, keyed by ``pair_row``.
 
-The stored table is merge-on-read, so a merge never rewrites the whole
-table:
-
-- every delivery (a batch, or one micro-batch of a stream) is reduced to
-  its latest row per key and written as its own folder
-  ``delta/batch=<n>``; a delivery that is replayed overwrites its own
-  folder with the same rows;
-- every ``compact_every`` deliveries, the latest base snapshot and the
-  deltas after it are folded into a new snapshot ``base/v=<n>``;
-- the current table is the latest row per key over the newest base and the
-  deltas written after it.
-
-Because "latest arrival wins" is commutative and idempotent, replaying a
-delivery or merging deliveries in another grouping or order gives the same
-table.  Folders count only once committed (Spark's ``_SUCCESS`` marker), so
-a merge interrupted half-way is invisible and is simply written again.
-Superseded folders are kept; retention is left to the table's owner.
+Each delivery (a batch, or one micro-batch of a stream) is written to a partition of
+its own, and the current table is the latest arrival per key over all of
+them.  A delivery that is replayed overwrites its partition with the same rows.
+Because the latest arrival wins, neither the order of deliveries nor their
+grouping matters.
 """
 
 from __future__ import annotations
@@ -29,72 +17,16 @@ from lexicant.sources.pairs import DELIVERY_COLUMNS, latest_deliveries
 DELIVERY_SCHEMA = ("pair_row bigint, source string, genre string, premise_id bigint, "
                    "sentence1 string, sentence2 string, gold_label string, "
                    "annotated_at timestamp, ingested_at timestamp")
-COMPACT_EVERY = 8
-
-
-def _folder(target: str, kind: str, n: int) -> str:
-    key = "batch" if kind == "delta" else "v"
-    return f"{target}/{kind}/{key}={n:012d}"
-
-
-def committed(spark: SparkSession, target: str, kind: str) -> list[int]:
-    """Numbers of the committed ``delta`` or ``base`` folders of ``target``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{target}/{kind}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if "=" in name and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _read(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(*paths).select(*DELIVERY_COLUMNS)
-
-
-def snapshot(spark: SparkSession, target: str, upto: int | None = None,
-             base_before: int | None = None) -> DataFrame | None:
-    """The table as of delivery ``upto`` (all deliveries when None): the
-    latest row per key over the newest base at or before ``upto`` (strictly
-    before ``base_before`` when given) and the deltas after it."""
-    bases = [b for b in committed(spark, target, "base")
-             if (upto is None or b <= upto) and (base_before is None or b < base_before)]
-    base = bases[-1] if bases else None
-    deltas = [d for d in committed(spark, target, "delta")
-              if (base is None or d > base) and (upto is None or d <= upto)]
-    paths = ([_folder(target, "base", base)] if base is not None else []) + \
-        [_folder(target, "delta", d) for d in deltas]
-    if not paths:
-        return None
-    rows = _read(spark, paths)
-    return rows if not deltas else latest_deliveries(rows)
-
-
-def compact(spark: SparkSession, target: str, upto: int) -> None:
-    """Fold the deltas up to ``upto`` into the base snapshot ``v=upto``."""
-    rows = snapshot(spark, target, upto, base_before=upto)
-    if rows is not None:
-        rows.write.mode("overwrite").parquet(_folder(target, "base", upto))
 
 
-def merge_delivery(spark: SparkSession, target: str, delivery: DataFrame, n: int,
-                   compact_every: int = COMPACT_EVERY) -> None:
-    """Merge delivery number ``n`` into the table at ``target``: write its
-    latest row per key as delta ``n``, and compact every ``compact_every``
-    deliveries."""
-    latest_deliveries(delivery.select(*DELIVERY_COLUMNS)) \
-        .write.mode("overwrite").parquet(_folder(target, "delta", n))
-    if compact_every and (n + 1) % compact_every == 0:
-        compact(spark, target, n)
+def merge_delivery(target: str, delivery: DataFrame, n: int) -> None:
+    """Merge delivery number ``n`` into the table at ``target``."""
+    latest_deliveries(delivery.select(*DELIVERY_COLUMNS)).write.mode("overwrite").parquet(f"{target}/delivery={n}")
 
 
-def current_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The current table (latest arrival per key), or None when empty."""
-    return snapshot(spark, target)
+def current_table(spark: SparkSession, target: str) -> DataFrame:
+    """The latest arrival per key of all deliveries merged so far."""
+    return latest_deliveries(spark.read.schema(DELIVERY_SCHEMA).parquet(target).select(*DELIVERY_COLUMNS))
 
 
 def arrival_windows(deliveries: DataFrame, n: int, order: str = "ingested_at") -> list[Column]:

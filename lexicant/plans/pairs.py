@@ -20,6 +20,7 @@ from lexicant.operators import profiles, vocabulary
 from lexicant.operators.encoding import encode_sequences, pad_pairs as pad
 from lexicant.operators.pooling import mean_vectors
 from lexicant.operators.splitting import sample_batches as draw_batches
+from lexicant.operators.upsert import arrival_windows, current_table, merge_delivery
 from lexicant.session import log, new_workdir, read_table, save
 from lexicant.sources import pairs as pair_source
 from lexicant.sources import vectors as vector_source
@@ -156,16 +157,13 @@ def upsert_pair_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
     The delivery table is cut by arrival time into three successive
     deliveries, which are merged in order; the first delivery is then
-    replayed, which leaves the table unchanged.  The table is compacted
-    after the last merge and read back.
+    replayed, which leaves the table unchanged.
     """
-    from lexicant.operators.upsert import arrival_windows, compact, current_table, merge_delivery
     deliveries = read_table(spark, root, "sentence_pairs")
     target = new_workdir(spark, "pair_current")
     windows = arrival_windows(deliveries, 3)
-    for n, w in enumerate(windows + windows[:1]):
-        merge_delivery(spark, target, deliveries.filter(w), n)
-    compact(spark, target, len(windows))
+    for n, w in [*enumerate(windows), (0, windows[0])]:
+        merge_delivery(target, deliveries.filter(w), n)
     return current_table(spark, target)
 
 

@@ -25,7 +25,7 @@ from lexicant.plans.documents import DOC_LEN, build_document_dataset
 from lexicant.session import log, new_workdir, save
 
 HISTORY_SCHEMA = "epoch int, train_acc double, val_acc double"
-DOC_CONFIG = trainer.TrainConfig(epochs=10, batch_size=32, lr=0.001, optimizer="adam", seed=42)
+DOC_CONFIG = trainer.TrainConfig(epochs=10, batch_size=32, lr=0.001, optimizer="adam", seed=42, shards=2)
 EMB_DIM = 100
 
 

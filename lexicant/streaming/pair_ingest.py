@@ -1,11 +1,9 @@
 """Continuous ingestion of pair deliveries into the current pair table.
 
-Deliveries arrive as Parquet files in a landing folder.  Each micro-batch
-is merged into the current table (latest arrival per ``pair_row`` wins) as
-its own delta folder, and every few batches the deltas are compacted into
-a new base snapshot, so a batch writes only its own rows rather than the
-whole table.  The stream's checkpoint records which files each batch
-holds; a batch replayed after a failure rewrites its own delta from the
+Deliveries arrive as Parquet files in a landing folder.  Each micro-batch is
+written to its own partition of the current table, in which the latest arrival per
+``pair_row`` wins.  The stream's checkpoint records which files each batch
+holds; a batch replayed after a failure rewrites its partition from the
 same files, so a restart neither loses nor repeats a delivery.  Late
 deliveries are merged like any other: nothing is dropped by a watermark,
 because "latest arrival wins" needs no event-time window.
@@ -16,16 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexicant.operators.upsert import (COMPACT_EVERY, DELIVERY_SCHEMA, current_table,
-                                       merge_delivery)
+from lexicant.operators.upsert import DELIVERY_SCHEMA, current_table, merge_delivery
 
 __all__ = ["DELIVERY_SCHEMA", "current_table", "start_pair_ingest"]
 
 
 def start_pair_ingest(spark: SparkSession, landing: str, target: str, checkpoint: str,
                       max_files_per_trigger: int = 4, available_now: bool = True,
-                      processing_time: str | None = None,
-                      compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+                      processing_time: str | None = None) -> StreamingQuery:
     """Start the ingestion stream from ``landing`` into ``target``.
 
     With ``available_now`` the stream processes what has landed, in
@@ -37,7 +33,7 @@ def start_pair_ingest(spark: SparkSession, landing: str, target: str, checkpoint
               .parquet(landing))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(spark, target, batch, batch_id, compact_every)
+        merge_delivery(target, batch, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     if processing_time:

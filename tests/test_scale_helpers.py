@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from lexicant.functions.arrays import sum_arrays
 from lexicant.operators import vocabulary
 from lexicant.operators.ranking import top_rows
-from lexicant.operators.upsert import (DELIVERY_SCHEMA, arrival_windows, committed,
-                                       current_table, merge_delivery)
+from lexicant.operators.upsert import DELIVERY_SCHEMA, arrival_windows, current_table, merge_delivery
 from lexicant.session import broadcast_size, lookup_join, new_workdir, save, spread
 
 
@@ -54,7 +53,7 @@ def test_arrival_windows_cover_every_row_once(spark):
     assert sum(same.filter(w).count() for w in arrival_windows(same, 3)) == 2
 
 
-def test_merge_on_read_store_keeps_latest_arrival(spark):
+def test_merged_deliveries_keep_the_latest_arrival(spark):
     t0 = dt.datetime(2026, 2, 1)
 
     def row(key, label, hours, text="a b"):
@@ -72,9 +71,9 @@ def test_merge_on_read_store_keeps_latest_arrival(spark):
     frames = [spark.createDataFrame(d, DELIVERY_SCHEMA) for d in deliveries]
     target = new_workdir(spark, "store_test")
     for n, f in enumerate(frames):
-        merge_delivery(spark, target, f, n, compact_every=2)
-    merge_delivery(spark, target, frames[1], len(frames), compact_every=2)
-    assert committed(spark, target, "base") == [1, 3, 5]
+        merge_delivery(target, f, n)
+    merge_delivery(target, frames[1], 1)  # a replay
+    merge_delivery(target, frames[1], len(frames))  # the same rows, delivered again
     got = {r["pair_row"]: (r["gold_label"], r["ingested_at"]) for r in current_table(spark, target).collect()}
     everything = [r for d in deliveries for r in d]
     want = {}

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexicant.operators import scoring
-from lexicant.operators.upsert import committed
 from lexicant.sources.reviews import review_corpus
 
 REVIEW_FILE_SCHEMA = "file_path string, content string, size_bytes bigint, modified_at timestamp"
@@ -44,10 +43,16 @@ def start_review_scoring(spark: SparkSession, landing: str, output: str, checkpo
     return writer.start()
 
 
+def whole_batches(spark: SparkSession, output: str) -> list[str]:
+    """Folders of the batches that Spark has marked as written whole."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{output}/batch=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def read_predictions(spark: SparkSession, output: str) -> DataFrame:
     """All predictions of the batches that the stream has written whole."""
-    folder, name = output.rstrip("/").rsplit("/", 1)
-    batches = committed(spark, folder, name)
+    batches = whole_batches(spark, output)
     if not batches:
         return spark.createDataFrame([], PREDICTION_SCHEMA)
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(*[f"{output}/batch={b}" for b in batches])
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(*batches)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import log_sum_exp
-from lexicant.functions.text import first_line
+from lexicant.functions.text import first_line, punct_tokens
 from lexicant.operators import evaluation, runs
-from lexicant.plans.pairs import TOKEN_VECTORS, UNKNOWN_ID, current_pairs, encoded_pairs
+from lexicant.plans.pairs import (TOKEN_VECTORS, TRAIN_SOURCE, UNKNOWN_ID, current_pairs, encoded_pairs,
+                                  valid_pairs)
 from lexicant.session import lookup_join, new_workdir, read_table, save
 from lexicant.sources import runs as run_source
 from lexicant.sources.pairs import label_id
@@ -121,3 +122,57 @@ def learning_curves(spark: SparkSession, root: str) -> DataFrame:
     """Learning-curve table of the document runs, series named by lr."""
     return runs.learning_curves(history(spark, root), read_table(spark, root, "run_params"),
                                 task="documents", vary="lr")
+
+
+def compare_run_settings(spark: SparkSession, root: str) -> DataFrame:
+    """For each value of each run setting, the runs that had it and the best
+    validation accuracy they reached, to choose settings for the next sweep."""
+    best = run_summary(spark, root).filter("best_val is not null").select("run_id", "best_val")
+    own = F.map_filter(F.coalesce("params", F.create_map().cast("map<string,string>")), lambda k, _: k != "encoder")
+    settings = read_table(spark, root, "run_params").select(
+        "run_id", "task", F.explode(F.map_concat(own, F.create_map(F.lit("encoder"), "encoder"))).alias("setting", "value"))
+    first = F.min(F.struct((-F.col("best_val")).alias("less"), "run_id"))
+    return (settings.filter("value is not null").join(best, "run_id").groupBy("task", "setting", "value")
+            .agg(F.count("*").alias("n_runs"), F.avg("best_val").alias("mean_best"), F.max("best_val").alias("top_best"),
+                 first.alias("_f")).select("task", "setting", "value", "n_runs", "mean_best", "top_best",
+                                           F.col("_f.run_id").alias("top_run")))
+
+
+def compare_pair_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one pair run beats another in a genre, from the pairs that only one
+    of the two gets right (McNemar's test), by current labels.
+
+    The runs of each pair are compared in its own row, and only counts are exchanged.
+    """
+    pairs = current_pairs(spark, root).select(
+        "pair_row", F.coalesce("genre", F.lit("base")).alias("genre"), label_id("gold_label").alias("_label"))
+    scored = read_table(spark, root, "pair_predictions").select("run_id", "pair_row", "prediction")
+    run = F.struct("run_id", (F.col("prediction") == F.col("_label")).alias("right"))
+    of_pair = scored.join(pairs.filter("_label is not null"), "pair_row").groupBy("pair_row", "genre") \
+        .agg(F.array_sort(F.collect_set(run)).alias("runs"))
+    both = F.transform("runs", lambda a, i: F.transform(
+        F.slice("runs", i + 2, F.size("runs")), lambda b: F.struct(
+            a["run_id"].alias("run_a"), b["run_id"].alias("run_b"), a["right"].alias("a"), b["right"].alias("b"))))
+    only_a, only_b = F.col("only_a"), F.col("only_b")
+    return (of_pair.select("genre", F.inline(F.flatten(both))).groupBy("run_a", "run_b", "genre")
+            .agg(F.count("*").alias("n"), F.count_if(F.expr("a and b")).alias("both_right"),
+                 F.count_if(F.expr("a and not b")).alias("only_a"), F.count_if(F.expr("b and not a")).alias("only_b"),
+                 F.count_if(F.expr("not a and not b")).alias("both_wrong"))
+            .withColumns({"diff": (only_a - only_b) / F.col("n"),
+                          "chi2": F.try_divide((only_a - only_b) * (only_a - only_b), only_a + only_b)}))
+
+
+def label_giveaway_words(spark: SparkSession, root: str) -> DataFrame:
+    """How far each word of the second sentence gives a training pair's label away:
+    the label's share among pairs with the word, and its distance from the label's
+    overall share in standard errors."""
+    pairs = valid_pairs(spark, root).filter(F.col("source") == TRAIN_SOURCE)
+    of_label = [F.count_if(F.col("label") == k) for k in range(3)]
+    total = pairs.agg(F.count("*"), *of_label).first()
+    terms = (pairs.select("label", F.explode(F.array_distinct(punct_tokens("sentence2"))).alias("term"))
+             .groupBy("term").agg(F.count("*").alias("n"), F.array(*of_label).alias("_n")))
+    p = F.element_at(F.array(*[F.lit(k / max(1, total[0])) for k in total[1:]]), F.col("label") + 1)
+    share = F.col("n_label") / F.col("n")
+    return terms.select("term", "n", F.posexplode("_n").alias("label", "n_label")).select(
+        "term", "label", "n", "n_label", share.alias("share"),
+        F.when((p > 0) & (p < 1), (share - p) / F.sqrt(p * (1 - p) / F.col("n"))).alias("z"))

@@ -84,15 +84,28 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.slice(messages, 1, F.size(messages) - 1), turns))
 
 
+def masked_text(formatted: Column, loss_runs: Column) -> Column:
+    """The text under the loss mask, cut out of ``formatted`` by ``loss_runs`` and unescaped."""
+    mask = F.flatten(F.transform(loss_runs, lambda run: F.concat(
+        F.array_repeat(F.lit(False), run["skip"]), F.array_repeat(F.lit(True), run["take"]))))
+    # One pass over the characters: cutting out each run would scan the text anew for every turn.
+    taken = F.zip_with(F.split(formatted, ""), mask, lambda char, loss: F.when(loss, char))
+    return unescape(F.array_join(taken, ""))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations and describe what reading them back gives: turn
+    """Format conversations and describe what reading them back gives."""
+    return read_back(format_chats(turns))
+
+
+def read_back(chats: DataFrame) -> DataFrame:
+    """Read formatted ``chats`` (``conv_id, formatted, loss_runs``): turn
     count and digest, and length and digest of the text under the loss mask."""
-    back = format_chats(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("t"))
-    loss = F.array_join(F.transform(F.filter("t", lambda x: x["role"] == "assistant"),
-                                    lambda x: x["text"]), "")
+    back = chats.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("t"),
+                        masked_text(F.col("formatted"), F.col("loss_runs")).alias("loss"))
     all_turns = F.array_join(F.transform("t", lambda x: F.concat(
         F.coalesce(x["role"], F.lit("")), F.lit("\n"), x["text"], F.lit("\n"))), "")
     return back.select(
         "conv_id", F.size("t").cast("long").alias("n_turns"), F.sha2(all_turns, 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))

@@ -185,9 +185,12 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) ->
              .select("doc_id", "quality")
              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labelled))
     chosen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    rows = (count_documents(chosen).filter(~base_failed())
-            .select("row.doc_id", "row.quality", *[F.expr(e).alias(n) for n, e in FEATURES.items()])
+    rows = (count_documents(chosen)
+            .select("row.doc_id", "row.quality", base_failed().alias("failed"),
+                    *[F.expr(e).alias(n) for n, e in FEATURES.items()])
             .toPandas().sort_values(["doc_id", "quality", *FEATURES]))
+    # In Spark this filter would move below the join and count the words of all documents.
+    rows = rows[~rows["failed"].astype(bool)]
     # Row order decides which rows prune; the ids of a table may follow its content.
     rows = rows.sample(frac=1.0, random_state=0)
     return learn_rules(rows[list(FEATURES)], rows["quality"].to_numpy() == 0)

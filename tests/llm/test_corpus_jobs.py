@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 import brute_force as plain  
@@ -189,6 +190,9 @@ def test_chats_read_back(spark):
         assert sum(map(len, masked)) == sum(len(t) + 2 * sum(t.count(c) for c in "<[]") for r, t in own if r == "assistant")
     digest = {r.conv_id: r for r in chat_format.chat_digests(turns).collect()}[1]
     assert digest.loss_sha256 == plain.sha("a<n>b]é😀[") and digest.n_turns == 5
+    shifted = formatted.withColumn("loss_runs", F.expr("transform(loss_runs, r -> struct(r.skip + 1 as skip, r.take as take))"))
+    wrong = {r.conv_id: r for r in chat_format.read_back(shifted).collect()}[1]
+    assert wrong.loss_sha256 != digest.loss_sha256 and wrong.turns_sha256 == digest.turns_sha256
 
 
 def test_personal_data(spark, docs, texts):
@@ -198,7 +202,6 @@ def test_personal_data(spark, docs, texts):
 
 
 def test_words_that_give_a_value_away(spark):
-    from pyspark.sql import functions as F
 
     rows = [(i, f"note {i} from the zorvik office ann@example.org about the matter {i} again", "s", "", 1) for i in range(5)]
     rows += [(i, f"the matter from office {i} about note again", "s", "", 1) for i in range(5, 300)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +32,15 @@ GRAM_TYPE = "array<struct<n:int,pos:int,term:string>>"
 WB_GRAM_TYPE = "array<struct<word:int,n:int,pos:int,term:string>>"
 
 
+def english_stop_words() -> tuple[str, ...]:
+    """The usual English stop words, negations included, as Spark ships them.
+
+    Contracted forms such as "don't" are also listed by the parts that the word tokenizer makes of them.
+    """
+    words = StopWordsRemover.loadDefaultStopWords("english")
+    return tuple(sorted({*words, *(part for w in words for part in w.split("'") if len(part) > 1)}))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -45,13 +45,14 @@ class Analyzer:
     lo: int = 1
     hi: int = 1
     max_features: int = MAX_FEATURES
+    stop_words: tuple[str, ...] = tx.STOP_WORDS
 
     def terms(self, docs: DataFrame) -> DataFrame:
         """Add ``terms``, by length and then position."""
         if self.kind == "char":
             return docs.withColumn("terms", tx.grams_terms(tx.char_ngrams("text", self.lo, self.hi)))
         if self.kind == "word":
-            return with_ngrams(docs, self.lo, self.hi)
+            return with_ngrams(docs, self.lo, self.hi, self.stop_words)
         raise ValueError(f"unknown analyzer {self.kind!r}")
 
     def fit(self, docs: DataFrame, path: str) -> DataFrame:
@@ -62,7 +63,7 @@ class Analyzer:
         words = self.kind == "word"
         return {"analyzer": self.kind, "ngram_range": [self.lo, self.hi], "max_df": MAX_DF,
                 "max_features": self.max_features, "lowercase": True,
-                "stop_words": list(tx.STOP_WORDS) if words else [],
+                "stop_words": list(self.stop_words) if words else [],
                 "token_pattern": tx.WORD_TOKEN if words else None, "padding_id": 0, "first_id": 1}
 
 
@@ -76,9 +77,9 @@ def with_terms(docs: DataFrame, stop_words=tx.STOP_WORDS) -> DataFrame:
     return docs.withColumn("terms", tx.without_stop_words(tx.word_tokens("text"), stop_words))
 
 
-def with_ngrams(docs: DataFrame, lo: int, hi: int) -> DataFrame:
+def with_ngrams(docs: DataFrame, lo: int, hi: int, stop_words=tx.STOP_WORDS) -> DataFrame:
     """Add ``terms``: word lo- to hi-grams over stop-word-free tokens."""
-    tokens = tx.without_stop_words(tx.word_tokens("text"))
+    tokens = tx.without_stop_words(tx.word_tokens("text"), stop_words)
     return docs.withColumn("terms", tx.grams_terms(tx.word_ngrams(tokens, lo, hi)))
 
 
@@ -305,9 +306,8 @@ def encoded_dataset(docs: DataFrame, analyzer: Analyzer, work: str) -> tuple[Dat
     return read_dataset(spark, f"{work}/encoded"), vocab
 
 
-def with_validation(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """The review corpus with a fifth of the training folder as split ``val``."""
-    docs = corpus(spark, root)
+def with_validation(docs: DataFrame, work: str) -> DataFrame:
+    """The corpus ``docs`` with a fifth of the training folder as split ``val``."""
     folder_train = docs.filter(F.col("split") == "train").select("id")
     split = save(split_exact(folder_train, n_train_of(folder_train.count()), seed=SEED),
                  f"{work}/split")
@@ -319,7 +319,7 @@ def build_document_dataset(spark: SparkSession, root: str, work: str,
                            analyzer: Analyzer = WORDS) -> tuple[DataFrame, DataFrame]:
     """Split, fit and encode the review corpus under ``work``; returns the
     stored encoded rows (``id, split, label, ids``) and the vocabulary."""
-    return encoded_dataset(with_validation(spark, root, work), analyzer, work)
+    return encoded_dataset(with_validation(corpus(spark, root), work), analyzer, work)
 
 
 def prepare_ngram_datasets(spark: SparkSession, root: str) -> DataFrame:

@@ -45,10 +45,13 @@ def valid_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pair_source.validate_pairs(current_pairs(spark, root))[0]
 
 
-def word_vectors(spark: SparkSession, root: str, wanted: DataFrame,
-                 table: str = WORD_VECTORS) -> tuple[DataFrame, int]:
+def vector_lines(spark: SparkSession, root: str, table: str = WORD_VECTORS) -> DataFrame:
+    """The lines of a catalogued word-vector file."""
+    return vector_source.table_lines(read_table(spark, root, table))
+
+
+def word_vectors(lines: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
     """Parsed vectors of the stored terms ``wanted``, and the dimension."""
-    lines = vector_source.table_lines(read_table(spark, root, table))
     dim = vector_source.vector_dimension(lines)
     return vector_source.parse_vectors(lines, dim, wanted)[0], dim
 
@@ -80,21 +83,19 @@ def _numbered(pairs: DataFrame, coverage: DataFrame, path: str) -> DataFrame:
     return save(vocabulary.number_terms(placed, start=2), path)
 
 
-def covered_terms(spark: SparkSession, root: str, pairs: DataFrame, path: str,
-                  table: str = WORD_VECTORS) -> tuple[DataFrame, DataFrame, int]:
+def covered_terms(pairs: DataFrame, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame, int]:
     """Stored training terms with ``has_vector``, the stored vectors of these terms
     alone, and their dimension.  The vector file is read once."""
     selected = save(_selected_terms(pairs), f"{path}-selected")
-    vectors, dim = word_vectors(spark, root, selected, table)
+    vectors, dim = word_vectors(lines, selected)
     vectors = save(vectors, f"{path}-vectors")
     return save(vocabulary.vector_coverage(selected, vectors), f"{path}-coverage"), vectors, dim
 
 
-def pair_vocabulary(spark: SparkSession, root: str, pairs: DataFrame, path: str,
-                    table: str = WORD_VECTORS) -> tuple[DataFrame, DataFrame, int]:
+def pair_vocabulary(pairs: DataFrame, lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame, int]:
     """Fit, number (from 2) and store the pair vocabulary; returns it with its
     vectors and their dimension."""
-    coverage, vectors, dim = covered_terms(spark, root, pairs, path, table)
+    coverage, vectors, dim = covered_terms(pairs, lines, path)
     vocab = _numbered(pairs, coverage, path)
     if vocab.isEmpty():
         raise vocabulary.EmptyVocabularyError("no selected pair term has a vector")
@@ -112,7 +113,7 @@ def encoded_pairs(spark: SparkSession, root: str, work: str | None = None,
     """
     work = work or new_workdir(spark, "pair_encoding")
     pairs = save(valid_pairs(spark, root), f"{work}/pairs")
-    vocab, vectors, dim = pair_vocabulary(spark, root, pairs, f"{work}/vocabulary", vectors_table)
+    vocab, vectors, dim = pair_vocabulary(pairs, vector_lines(spark, root, vectors_table), f"{work}/vocabulary")
     enc = encode_sequences(with_pair_terms(pairs), ["id", "source", "genre", "label"],
                            {"ids1": "terms1", "ids2": "terms2"}, vocab, unknown_id=UNKNOWN_ID)
     return enc, vocab, vectors, dim
@@ -193,18 +194,19 @@ def tokenize_with_punctuation(spark: SparkSession, root: str) -> DataFrame:
 def fit_pair_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Pair vocabulary of the training source, limited to words with a
     pretrained vector and numbered from 2 by first appearance."""
-    return pair_vocabulary(spark, root, valid_pairs(spark, root), new_workdir(spark, "pair_vocabulary"))[0]
+    return pair_vocabulary(valid_pairs(spark, root), vector_lines(spark, root),
+                           new_workdir(spark, "pair_vocabulary"))[0]
 
 
 def embedding_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Selected pair terms and whether each has a pretrained vector."""
-    coverage = covered_terms(spark, root, valid_pairs(spark, root), new_workdir(spark, "coverage"))[0]
+    coverage = covered_terms(valid_pairs(spark, root), vector_lines(spark, root), new_workdir(spark, "coverage"))[0]
     return coverage.select("term", "tf", "has_vector")
 
 
 def embedding_table(spark: SparkSession, root: str) -> DataFrame:
     """Pretrained vectors aligned to pair vocabulary ids, rows 0 and 1 zero."""
-    vocab, vectors, dim = pair_vocabulary(spark, root, valid_pairs(spark, root),
+    vocab, vectors, dim = pair_vocabulary(valid_pairs(spark, root), vector_lines(spark, root),
                                           new_workdir(spark, "pair_vocabulary"))
     return vocabulary.embedding_table(vocab, vectors, dim)
 
@@ -248,20 +250,20 @@ def pair_features(spark: SparkSession, root: str) -> DataFrame:
     return uv.select("id", F.inline(modes))
 
 
-def prepare_pair_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Whole pair preparation.
+def store_pair_dataset(current: DataFrame, lines: DataFrame, work: str) -> DataFrame:
+    """Prepare the pairs ``current`` with the word-vector ``lines`` under ``work``.
 
-    Validates the deliveries (quarantining unknown labels), fits the
+    Sets pairs with unknown labels aside, fits the
     vocabulary on the training source limited to words with vectors,
     encodes every valid pair, and stores: the encoded pairs by source, the
     aligned embedding table, a coverage report and a length profile per
-    source.
+    source.  Returns the encoded pairs.
     """
-    work = new_workdir(spark, "pair_dataset")
-    valid, quarantine = pair_source.validate_pairs(current_pairs(spark, root))
+    spark = current.sparkSession
+    valid, quarantine = pair_source.validate_pairs(current)
     quarantine.write.mode("overwrite").parquet(f"{work}/quarantine")
     valid = save(valid, f"{work}/valid", partition_by=["source"])
-    coverage, vectors, dim = covered_terms(spark, root, valid, f"{work}/terms")
+    coverage, vectors, dim = covered_terms(valid, lines, f"{work}/terms")
     vocab = _numbered(valid, coverage, f"{work}/vocabulary")
     report = coverage.agg(F.count(F.lit(1)).alias("selected"),
                           F.sum(F.col("has_vector").cast("int")).alias("kept")).first()
@@ -283,3 +285,22 @@ def prepare_pair_dataset(spark: SparkSession, root: str) -> DataFrame:
                                  "length", "source", count_name="n_pairs"),
          f"{work}/length_profile")
     return stored
+
+
+def prepare_pair_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Whole pair preparation from the delivery table and the catalogued vectors."""
+    return store_pair_dataset(current_pairs(spark, root), vector_lines(spark, root), new_workdir(spark, "pair_dataset"))
+
+
+def prepare_pair_files(spark: SparkSession, pairs: str, vectors: str) -> DataFrame:
+    """Whole pair preparation from files: the folder ``pairs`` of tab-separated files,
+    one folder per source, and the word-vector text file ``vectors``.
+
+    Vector lines that cannot be read are set aside with their place in the file.
+    """
+    work = new_workdir(spark, "pair_files")
+    lines = vector_source.read_vector_file(spark, vectors)
+    vector_source.parse_vectors(lines)[1].write.mode("overwrite").parquet(f"{work}/vector_quarantine")
+    # Files with line breaks inside records are read once, by one task each.
+    current = save(pair_source.read_pair_files(spark, pairs), f"{work}/read")
+    return store_pair_dataset(current, lines, work)

@@ -33,6 +33,13 @@ def _accuracy(preds: DataFrame) -> float:
     return preds.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
 
 
+def best_epoch(history: list) -> tuple[float, int | None]:
+    """The best validation accuracy of ``history`` and the earliest epoch that reached it,
+    which is the last one stored as a checkpoint; ``(0, None)`` if there is none."""
+    kept = [(row["val_acc"], -row["epoch"]) for row in history if (row["val_acc"] or 0) > 0]
+    return (max(kept)[0], -max(kept)[1]) if kept else (0.0, None)
+
+
 def _write_json(spark: SparkSession, obj: dict, path: str) -> None:
     spark.createDataFrame([(json.dumps(obj),)], "value string").write.mode("overwrite").text(path)
 

@@ -86,3 +86,39 @@ def read_pair_tsv(spark: SparkSession, path: str, default_genre: str = "base") -
         F.col("sentence1"), F.col("sentence2"), F.col("gold_label"),
         F.current_timestamp().alias("annotated_at"),
         F.current_timestamp().alias("ingested_at"))
+
+
+# Stands for a quoted empty field while a file is read; an unquoted one is null.
+_EMPTY = "\ue000empty\ue000"
+
+
+def read_pair_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of headed, tab-separated pair files, in which each source has a
+    folder ``source=NAME``: ``pair_row, source, genre, sentence1, sentence2, gold_label``.
+
+    Each file's own header tells its columns, whose order may differ.  A field in
+    quotes may hold tabs and line breaks, with its quotes doubled.  Fields come back unchanged; an
+    empty field without quotes, or a missing column, is null.  Because
+    records may span lines, one task reads a file: cut large corpora into several.
+    """
+    start = F.col("_metadata.file_block_start")
+    name = F.col("_metadata.file_path").alias("_file")
+    headers = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+               .select(name, start.alias("_start"), "value", F.monotonically_increasing_id().alias("_at"))
+               .filter("_start = 0").groupBy("_file")
+               .agg(F.split(F.regexp_replace(F.min_by("value", "_at"), r"[\r\"]", ""), "\t").alias("_header")))
+    width = headers.agg(F.max(F.size("_header"))).first()[0]
+    if width is None:
+        raise ValueError(f"there are no pair files in {path}")
+    rows = (spark.read.schema(", ".join(f"_{k} string" for k in range(width)) + ", source string")
+            .options(sep="\t", header=True, quote='"', escape='"', multiLine=True, lineSep="\n", emptyValue=_EMPTY,
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, enforceSchema=True)
+            .csv(path).select("*", name))
+    fields = F.array(*[F.when(F.col(f"_{k}") == _EMPTY, "").otherwise(F.col(f"_{k}")) for k in range(width)])
+
+    def column(wanted: str) -> F.Column:
+        return F.get(fields, F.array_position("_header", wanted).cast("int") - 1).alias(wanted)
+
+    return rows.join(headers, "_file").select(
+        column("pair_row").cast("long").alias("pair_row"), "source",
+        *[column(c) for c in ("genre", "sentence1", "sentence2", "gold_label")])

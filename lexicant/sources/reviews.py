@@ -9,13 +9,15 @@ Two entry points share one projection:
 
 - :func:`review_corpus` takes a listing table (``file_path, content, ...``)
   such as a catalogued copy of the folder;
-- :func:`read_review_folder` lists the folder itself with the ``binaryFile``
-  source.  That source skips empty files and names starting with ``_`` or
-  ``.`` (Hadoop treats them as hidden), so such files are missing there.
+- :func:`read_review_folder` reads the folder itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,25 +54,49 @@ def review_corpus(files: DataFrame, path_col: str = "file_path",
 
 
 def read_review_folder(spark: SparkSession, root: str) -> DataFrame:
-    """List ``root`` (a folder holding ``train/`` and ``test/``) as a
+    """Read the files of ``root``, which holds ``{train|test}/{pos|neg}`` folders, as a
     review-files table: ``file_path, content, size_bytes, modified_at``.
 
-    The listing and the reads are distributed; ``file_path`` keeps the path
-    from the folder named ``reviews`` onwards when there is one.
+    One task lists each folder, then all cores read the files.  Empty files and
+    names that begin with ``_`` or ``.`` count, which Spark's own file sources skip.
+    ``file_path`` keeps the path from the folder named ``reviews`` onwards
+    when there is one.  A file that is not UTF-8 has replacement characters.
     """
-    raw = (spark.read.format("binaryFile")
-           .option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*txt")
-           .load(root))
+    def entries(folder: str, kind: fs.FileType) -> list[fs.FileInfo]:
+        found = fs.FileSystem.from_uri(root)[0].get_file_info(fs.FileSelector(folder))
+        return [e for e in found if e.type == kind]
+
+    def names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for folder in batch["folder"]:
+                found = [e for e in entries(folder, fs.FileType.File) if e.base_name.endswith("txt")]
+                yield pd.DataFrame({"path": [e.path for e in found], "size_bytes": [e.size for e in found],
+                                    "modified_at": pd.to_datetime([e.mtime for e in found], utc=True)})
+
+    def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        store = fs.FileSystem.from_uri(root)[0]
+        for batch in batches:
+            # Few files at once, so that a task never holds many texts.
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at:at + 256]
+                texts = []
+                for path in part["path"]:
+                    with store.open_input_stream(path) as file:
+                        texts.append(file.read().decode("utf-8", "replace"))
+                yield part.assign(content=texts)
+
+    top = fs.FileSystem.from_uri(root)[1]
+    folders = [(e.path,) for half in entries(top, fs.FileType.Directory)
+               for e in entries(half.path, fs.FileType.Directory)]
+    listing = "path string, size_bytes long, modified_at timestamp"
+    listed = (spark.createDataFrame(folders, "folder string").repartition(max(1, len(folders)), "folder")
+              .mapInPandas(names, listing))
     path = F.col("path")
-    rel = F.when(F.instr(path, "/reviews/") > 0,
-                 F.substring_index(path, "/reviews/", -1)).otherwise(path)
-    return raw.select(
-        F.when(F.instr(path, "/reviews/") > 0, F.concat(F.lit("reviews/"), rel))
-        .otherwise(path).alias("file_path"),
-        F.col("content").cast("string").alias("content"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"))
+    inside = F.concat(F.lit("reviews/"), F.substring_index(path, "/reviews/", -1))
+    return (listed.repartition(spark.sparkContext.defaultParallelism, "path")
+            .mapInPandas(contents, listing + ", content string")
+            .select(F.when(F.instr(path, "/reviews/") > 0, inside).otherwise(path).alias("file_path"),
+                    "content", "size_bytes", "modified_at"))
 
 
 def folder_corpus(files: DataFrame, folder: str) -> DataFrame:

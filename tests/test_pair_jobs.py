@@ -2,6 +2,7 @@
 plain-loop versions of both sentence encoders."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -156,3 +157,20 @@ def test_every_sentence_gets_a_vector(spark, small, embed, size):
                                                   F.max(F.size("vector")).alias("hi")).collect()
     n = pair_training.valid_pairs(spark, small).count()
     assert sorted(tuple(r) for r in got) == [(1, n, size, size), (2, n, size, size)]
+
+
+def test_each_genre_has_a_model_of_its_own(spark, small):
+    data = pair_training.pair_data(spark, small, new_workdir(spark, "genres"))
+    kernel = pair_training.PairClassifier(data.embedding, encoder="cnn", doc_len=20)
+    start, cfg = kernel.init(1), TrainConfig(epochs=1, steps_per_epoch=3, lr=0.01, shards=2)
+
+    def after(padded):
+        tuned = pair_training.fine_tune(spark, replace(data, padded=padded), kernel, start, new_workdir(spark, "genres"), cfg)
+        return {r.genre: r for r in tuned.collect()}
+
+    everything = after(data.padded)
+    no_news = after(data.padded.filter("not (source = 'genre_dev_matched' and genre = 'news')"))
+    assert no_news["news"].acc_after == no_news["news"].acc_before
+    assert {g: r for g, r in everything.items() if g != "news"} == {g: r for g, r in no_news.items() if g != "news"}
+    tests = data.padded.filter("source = 'genre_dev_mismatched'").groupBy("genre").count().collect()
+    assert {r.genre: r["count"] for r in tests} == {g: r.n for g, r in everything.items()}

@@ -19,7 +19,8 @@ def test_review_folder(spark):
     for split, pol, name, text in [("train", "pos", "1_9.txt", "Great film\nsecond line"),
                                    ("train", "neg", "2_1.txt", "Bad"),
                                    ("test", "pos", "3_8.txt~", "backup"),
-                                   ("test", "neg", "4_2.json", "{}")]:
+                                   ("test", "neg", "4_2.json", "{}"),
+                                   ("test", "neg", "5_2.txt", ""), ("test", "pos", "_6_9.txt", "Fine")]:
         folder = root / split / pol
         folder.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(text)
@@ -27,7 +28,9 @@ def test_review_folder(spark):
     corpus = {r["id"]: (r["text"], r["label"], r["split"])
               for r in reviews.review_corpus(files).collect()}
     assert corpus == {"reviews/train/pos/1_9.txt": ("Great film\n", 1, "train"),
-                      "reviews/train/neg/2_1.txt": ("Bad", 0, "train")}
+                      "reviews/train/neg/2_1.txt": ("Bad", 0, "train"),
+                      "reviews/test/neg/5_2.txt": ("", 0, "test"),
+                      "reviews/test/pos/_6_9.txt": ("Fine", 1, "test")}
 
 
 def test_pair_tsv_and_vector_file(spark):
@@ -47,6 +50,21 @@ def test_pair_tsv_and_vector_file(spark):
     assert [r["line"] for r in bad.collect()] == ["cat 3"]
 
 
+def test_pair_files_return_every_field_unchanged(spark):
+    folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for source, name, text in [
+            ("a", "1.tsv", 'pair_row\tgenre\tsentence1\tsentence2\tgold_label\n'
+                           '1\tnews\t"""Yes,"" she\tsaid\r\nand \\left "\t" N/A "\tneutral\n2\t\tN/A\t\t-\n'),
+            ("a", "2.tsv", 'sentence2\tgold_label\tpair_row\tsentence1\n""\tneutral\t3\t\\"\n'),
+            ("b", "1.tsv", '"gold_label"\t"sentence1"\t"sentence2"\t"pair_row"\r\nx\ty\tz\t4\r\n')]:
+        (folder / f"source={source}").mkdir(exist_ok=True)
+        (folder / f"source={source}" / name).write_bytes(text.encode())
+    got = {r.pair_row: tuple(r)[1:] for r in pairs.read_pair_files(spark, str(folder)).collect()}
+    assert got == {1: ("a", "news", '"Yes," she\tsaid\r\nand \\left ', " N/A ", "neutral"),
+                   2: ("a", None, "N/A", None, "-"), 3: ("a", None, '\\"', "", "neutral"),
+                   4: ("b", None, "y", "z", "x")}
+
+
 def test_record_json_and_datasets(spark):
     folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     (folder / "a.json").write_text(json.dumps([["good film", 1, "f1"], ["bad", 0, "f2"]]))

@@ -1,27 +1,28 @@
 """Score texts with a weighted backoff automaton.
 
-The model is learned from the corpus: counts of all words, and of all word
-sequences that occur twice.  From a sequence, a word either follows with its
-discounted probability, or the shorter sequence decides, at a weight.  For the
-empty sequence the probability is that of the single word,
-(count + 0.1) / (all + 0.1 * (distinct + 1)).
-
-The most frequent sequences are the states of an automaton that every task
-holds; scoring reads a text once from left to right, carrying the state.  The
-other sequences stay in a stored table.  What a sequence changes in the score of
-a text depends on nothing else in the text, so these are looked up by a join
-and added.  Where the line is drawn does not change a score.
+The model knows how often every word, and every sequence of up to three words, occurs in
+the texts it learns from.  After a sequence ``h`` the word ``w`` has the probability
+
+    p(w | h) = (count(h w) + PRIOR * p(w | shorter h)) / (count(h) + PRIOR)
+
+and after nothing that of the single word, (count + 0.1) / (all + 0.1 * (distinct + 1)).
+So a sequence that never occurred costs the weight PRIOR / (count(h) + PRIOR), and the
+shorter one decides.
+
+A table of all sequences fits into no task.  Texts are therefore cut into blocks; each block
+asks for the counts of its own sequences, which are summed by hash range over all blocks.
+From the answers it builds the part of the automaton that its texts can
+reach, and reads them once from left to right.  No count is left out or rounded.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,300 +30,213 @@ from lexicant.llm.words import chunks, hash_texts, lower_words, mix
 from lexicant.session import new_workdir, read_table, save, ship_package
 
 END = b"\n"  # no word contains a blank, so this stands for the end of a text alone
-WORD_BITS = 21
-DISCOUNT = 0.5
-LEAST = 2  # occurrences of a sequence that the model knows
-SLOTS = 1 << 27  # of the filter that sequences are read against; its size never changes
-SLOT_GROUP = 1 << 15  # slots in one bitmap of Spark
+ORDER = 3
+PRIOR = 4.0
+BLOCK_CHARS = 4_000_000  # of the texts that one automaton serves; a longer text has its own
+RANGE_TOKENS = 2_000_000  # whose sequences of one length are counted together, about
 
 
 def _tokens(text: str | None) -> list[bytes]:
     return [*lower_words(text), END]
 
 
-def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each hash in a sorted table, and whether it is there."""
-    at = np.searchsorted(table, hashes)
-    at[at == len(table)] = 0
-    return at, table[at] == hashes if len(table) else np.zeros(len(hashes), dtype=bool)
+def pack(values: np.ndarray) -> bytes:
+    """Integers as compressed planes of bytes; sorted or small ones take little room."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
-@dataclass
-class Automaton:
-    """States 0 (empty), then frequent words, then longer sequences."""
-
-    total: int
-    distinct: int
-    hashes: np.ndarray                      # of common words, sorted
-    counts: np.ndarray                      # beside hashes
-    states: np.ndarray                      # beside hashes: a word's state, 0 if it has none
-    stored: str                             # folder of what the other sequences add
-    held: np.ndarray                        # hashes of the sequences that are states, sorted
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failures: dict[int, tuple[float, int]] = field(default_factory=dict)
-
-    def single(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of single words with these counts."""
-        return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each word among the common ones, and whether it is one."""
-        return _find(self.hashes, hashes)
-
-    def step(self, state: int, word: int) -> tuple[float, int]:
-        """What a state adds to the score of the next word, and the state after it."""
-        score = 0.0
-        while state:
-            arc = self.arcs.get(state << WORD_BITS | word)
-            if arc:
-                return score + arc[0], arc[1]
-            weight, state = self.failures[state]
-            score += weight
-        return score, word
-
-    def walk(self, words: list[int]) -> float:
-        """What the sequences add to the log10 probability of the single words."""
-        score, state = 0.0, 0
-        for word in words:
-            if state:
-                more, state = self.step(state, word)
-                score += more
-            else:
-                state = word
-        return score
+def unpack(data: bytes, n: int, dtype: type = np.uint64) -> np.ndarray:
+    size = np.dtype(dtype).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(dtype).ravel()
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``hash``, ``n`` of every word in ``docs``, ends of texts included."""
+def cut_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of ``docs`` (``id, text, learned``): ids, bounds of the texts, the hashes of the
+    block's distinct words, and every token as a place among these."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = list(batch["text"])
-            for part in chunks(texts, 8_000_000):
-                word, n = np.unique(hash_texts(texts[part], _tokens)[0], return_counts=True)
-                yield pd.DataFrame({"hash": word.view(np.int64), "n": n})
-
-    return docs.select("text").mapInPandas(read, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-
-
-def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hash of the sequence that begins with ``first`` and ends with ``second``,
-    the hashes of the sequences one word shorter."""
-    return mix(mix(first, 1) + second)
-
+            for part in chunks(texts, BLOCK_CHARS):
+                hashes, bounds = hash_texts(texts[part], _tokens)
+                words, at = np.unique(hashes, return_inverse=True)
+                learned = batch["learned"].iloc[part].to_numpy(dtype=bool)
+                yield pd.DataFrame({
+                    "ids": [batch["id"].iloc[part].to_list()], "bounds": [bounds], "learned": [learned],
+                    "n_words": len(words), "words": [pack(words)], "tokens": [pack(at.astype(np.uint32))],
+                    "n_tokens": len(at), "n_learned": int(np.diff(bounds)[learned].sum())})
 
-def _inside(bounds: np.ndarray, length: int) -> np.ndarray:
-    """Whether the sequence of ``length`` words from each place lies in one text."""
-    ends = np.zeros(bounds[-1], dtype=bool)
-    ends[bounds[1:] - 1] = True
-    n = max(0, len(ends) - length + 1)
-    return ~np.any([ends[k:k + n] for k in range(length - 1)], axis=0)
+    return docs.mapInPandas(read, "ids array<string>, bounds array<long>, learned array<boolean>, n_words long, "
+                                  "words binary, tokens binary, n_tokens long, n_learned long")
 
 
-def open_slots(hashes: DataFrame) -> np.ndarray:
-    """Bits of the slots that the column ``hash`` falls into.
+def _sequences(words: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``ORDER``: the places at which a sequence inside one
+    text ends, and its hash.  Longer sequences have hashes of 56 bits, to take less room."""
+    codes = words[at]
+    first = np.repeat(bounds[:-1], np.diff(bounds))
+    yield np.arange(len(at)), codes
+    for length in range(2, ORDER + 1):
+        codes = mix(mix(codes[:-1], 1) + codes[1:])
+        ends = np.arange(length - 1, len(at))
+        inside = ends - first[length - 1:] >= length - 1
+        yield ends[inside], codes[inside] >> np.uint64(8)
 
-    A hash in a closed slot is not in the table; one in an open slot may be.
-    """
-    slot = F.pmod("hash", F.lit(SLOTS))
-    maps = (hashes.select(F.floor(slot / SLOT_GROUP).alias("group"), (slot % SLOT_GROUP).alias("bit"))
-            .repartition("group").groupBy("group").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bits = np.zeros(SLOTS // 8, dtype=np.uint8)
-    for group, part in maps.toPandas().itertuples(index=False):
-        bits[group * SLOT_GROUP // 8:(group + 1) * SLOT_GROUP // 8] = np.frombuffer(part, dtype=np.uint8)
-    return bits
 
+def _opened(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return (unpack(row.words, row.n_words), unpack(row.tokens, row.n_tokens, np.uint32).astype(np.int64),
+            np.asarray(row.bounds))
 
-def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
-    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
+def count_sequences(blocks: DataFrame, ranges: int) -> DataFrame:
+    """The counts that each block asks for: ``block, length, part, n, counts, distinct``.
 
-def count_sequences(docs: DataFrame, shorter: DataFrame, length: int) -> DataFrame:
-    """``hash, prefix, suffix, n`` of all sequences of ``length`` words that occur ``LEAST`` times.
-
-    ``prefix`` and ``suffix`` are the hashes of all words but the last and the first.  Both
-    occur as often, so most sequences that do not are left out before the
-    exchange by the hashes of ``shorter``.
+    ``counts`` are those of the block's distinct sequences by hash, cut into ``ranges``
+    parts; ``distinct`` adds up to the number of sequences that were learned.
+    A sequence reaches the count once per block, however often it occurs.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(open_slots(shorter.filter(F.col("n") >= LEAST)))
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = list(batch["text"])
-            for part in chunks(texts, 8_000_000):
-                codes, bounds = hash_texts(texts[part], _tokens)
-                for _ in range(length - 2):
-                    codes = _joined(codes[:-1], codes[1:])
-                often = _may_hold(sent.value, codes)
-                at = np.flatnonzero(often[:-1] & often[1:] & _inside(bounds, length))
-                _, first, n = np.unique(_joined(codes[at], codes[at + 1]), return_index=True, return_counts=True)
-                at = at[first]
-                yield pd.DataFrame({"prefix": codes[at].view(np.int64),
-                                    "suffix": codes[at + 1].view(np.int64), "n": n})
-
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            first, second = (batch[c].to_numpy().view(np.uint64) for c in ("prefix", "suffix"))
-            yield batch.assign(hash=_joined(first, second).view(np.int64))
-
-    return (docs.select("text").mapInPandas(read, "prefix long, suffix long, n long")
-            .groupBy("prefix", "suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= LEAST)
-            .mapInPandas(name, "prefix long, suffix long, n long, hash long"))
+            for row in batch.itertuples():
+                words, at, bounds = _opened(row)
+                learned = np.repeat(np.asarray(row.learned, dtype=bool), np.diff(bounds))
+                for length, (ends, codes) in enumerate(_sequences(words, at, bounds), 1):
+                    found, which = np.unique(codes, return_inverse=True)
+                    n = np.bincount(which, weights=learned[ends], minlength=len(found)).astype(np.uint64)
+                    bits = 64 if length == 1 else 56
+                    edges = np.array([(k << bits) // ranges for k in range(1, ranges)], dtype=np.uint64)
+                    cuts = [0, *np.searchsorted(found, edges).tolist(), len(found)]
+                    asked = [(k, lo, hi) for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
+                    yield pd.DataFrame({
+                        "block": row.block, "length": length, "part": [k for k, _, _ in asked],
+                        "n": [hi - lo for _, lo, hi in asked], "hashes": [pack(found[lo:hi]) for _, lo, hi in asked],
+                        "times": [pack(n[lo:hi]) for _, lo, hi in asked]})
+
+    def answer(part: pd.DataFrame) -> pd.DataFrame:
+        hashes = np.concatenate([unpack(h, n) for h, n in zip(part["hashes"], part["n"])])
+        times = np.concatenate([unpack(t, n) for t, n in zip(part["times"], part["n"])])
+        found, which = np.unique(hashes, return_inverse=True)
+        counts = np.bincount(which, weights=times, minlength=len(found)).astype(np.uint64)
+        cuts = np.cumsum(part["n"].to_numpy())[:-1]
+        distinct = np.zeros(len(part), dtype=np.int64)
+        distinct[0] = np.count_nonzero(counts)
+        return part[["block", "length", "part", "n"]].assign(
+            counts=[pack(c) for c in np.split(counts[which], cuts)], distinct=distinct)
+
+    key = "block long, length int, part int, n long"
+    return (blocks.mapInPandas(ask, f"{key}, hashes binary, times binary")
+            .groupBy("length", "part").applyInPandas(answer, f"{key}, counts binary, distinct long"))
 
 
-def weigh_sequences(found: DataFrame, shorter: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Probabilities of the last words of ``found``, and the weights of what precedes them.
+class Automaton:
+    """The states and arcs that the texts of one block can reach.
 
-    ``shorter`` has ``hash, n, p`` of the sequences one word shorter.  The first table has
-    ``hash, prefix, suffix, n, p`` and ``lower``, the probability without the first word.  The
-    second has ``hash, n, weight`` of every prefix: the weight, as a log10, at which the
-    shorter sequence decides on all other words.  It makes all probabilities
-    add up to one.
+    State 0 is the empty sequence; each word and each learned sequence below ``ORDER``
+    words is a state.  An arc reads a word, adds its log10 probability and leads to the
+    longest sequence that ends there.  Where a state has no arc for a word, its failure arc adds a
+    weight and leads to the sequence without its first word.
     """
-    before = shorter.select(F.col("hash").alias("prefix"), F.col("n").alias("times"))
-    after = shorter.select(F.col("hash").alias("suffix"), F.col("p").alias("lower"))
-    rated = found.join(after, "suffix").join(before, "prefix").withColumn(
-        "p", (F.col("n") - DISCOUNT) / F.col("times"))
-
-    def left(p: str) -> Column:
-        return F.greatest(1 - F.sum(p), F.lit(1e-12))
-
-    weights = rated.groupBy("prefix").agg(
-        F.first("times").alias("n"), F.log10(left("p") / left("lower")).alias("weight"))
-    return (rated.select("hash", "prefix", "suffix", "n", "p", "lower"),
-            weights.select(F.col("prefix").alias("hash"), "n", "weight"))
 
+    def __init__(self, words: np.ndarray, at: np.ndarray, bounds: np.ndarray, counts: list[np.ndarray],
+                 total: int, distinct: int):
+        self.n_words = len(words)
+        self.counts = counts[0]
+        chance = (counts[0] + 0.1) / (total + 0.1 * (distinct + 1))
+        self.single = np.log10(chance)
+        states = 1 + np.arange(len(words))
+        keys, scores, targets = [np.arange(len(words))], [self.single], [states]
+        weights, failures = [np.zeros(1), self._weight(counts[0])], [np.zeros(1, dtype=np.int64), 0 * states]
+        # Of the sequence one word shorter that ends at each place: its number.
+        ending, offset = at, 1 + len(words)
+        for length, (ends, codes) in enumerate(_sequences(words, at, bounds), 1):
+            if length == 1:
+                continue
+            found, index, which = np.unique(codes, return_index=True, return_inverse=True)
+            place, n = ends[index], counts[length - 1]
+            before, less = ending[place - 1], ending[place]
+            chance = (n + PRIOR * chance[less]) / (counts[length - 2][before] + PRIOR)
+            known = n > 0
+            keys.append((states[before] * self.n_words + at[place])[known])
+            scores.append(np.log10(chance[known]))
+            if length < ORDER:
+                new = offset + np.arange(len(found))
+                weights.append(self._weight(n))
+                failures.append(states[less])
+                offset += len(found)
+            else:
+                new = states[less]
+            targets.append(new[known])
+            states = new
+            ending = np.zeros(len(at), dtype=np.int64)
+            ending[ends] = which
+        self.arcs = dict(zip(np.concatenate(keys).tolist(), range(sum(map(len, keys)))))
+        self.scores, self.targets = np.concatenate(scores).tolist(), np.concatenate(targets).tolist()
+        self.weights, self.failures = np.concatenate(weights).tolist(), np.concatenate(failures).tolist()
+
+    @staticmethod
+    def _weight(counts: np.ndarray) -> np.ndarray:
+        return np.log10(PRIOR / (counts + PRIOR))
+
+    def read(self, text: list[int]) -> float:
+        """log10 probability of a text, given as places among the words."""
+        arcs, scores, targets, n_words = self.arcs, self.scores, self.targets, self.n_words
+        score, state = 0.0, 0
+        for word in text:
+            arc = arcs.get(state * n_words + word)
+            while arc is None:
+                score += self.weights[state]
+                state = self.failures[state]
+                arc = arcs.get(state * n_words + word)
+            score += scores[arc]
+            state = targets[arc]
+        return score
 
-def learn(docs: DataFrame, counts: DataFrame, order: int = 3, word_share: float = 1e-6,
-          sequence_share: float = 1e-5) -> Automaton:
-    """Automaton of sequences up to ``order`` words over ``docs``, whose ``counts`` are stored.
 
-    Words above ``word_share`` of the corpus are held with the model, and sequences
-    above ``sequence_share`` are its states: no more than 1 / share can reach
-    it.  All others are in the table ``stored``: ``hash`` and what it adds, ``value``.
-    """
-    work = new_workdir(docs.sparkSession, "sequences")
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    total = total or 0
-    common = counts.filter(F.col("n") >= word_share * total).toPandas()
-    hashes, n = common["hash"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    if not len(common):
-        hashes, n = np.zeros(1, dtype=np.uint64), np.zeros(1, dtype=np.int64)
-    place = np.argsort(hashes)
-    hashes, n = hashes[place], n[place]
-    least = max(LEAST, math.ceil(sequence_share * total))
-    states = np.where(n >= least, np.cumsum(n >= least), 0)
-    model = Automaton(total, distinct, hashes, n, states, f"{work}/values", hashes[states > 0])
-    is_state = states > 0
-    single = dict(zip(states[is_state].tolist(), model.single(n[is_state]).tolist()))
-    state_of = dict(zip(hashes[is_state].view(np.int64).tolist(), states[is_state].tolist()))
-    last = {state: state for state in single}  # word of each state
-    model.failures = {state: (0.0, 0) for state in single}
-
-    shorter = counts.withColumn("p", (F.col("n") + 0.1) / (total + 0.1 * (distinct + 1)))
-    values = []
-    for length in range(2, order + 1):
-        found = save(count_sequences(docs, shorter, length), f"{work}/counts-{length}")
-        rated, weights = weigh_sequences(found, shorter)
-        rated, weights = save(rated, f"{work}/rated-{length}"), save(weights, f"{work}/weights-{length}")
-        frequent = F.col("n") >= least
-        for code, weight in weights.filter(frequent).select("hash", "weight").toPandas().itertuples(index=False):
-            model.failures[state_of[code]] = (weight, model.failures[state_of[code]][1])
-        # Both shorter parts of a state are states too, as they are at least as frequent.
-        top = rated.filter(frequent).select("hash", "prefix", "suffix", "p").toPandas()
-        for code, prefix, suffix, p in top.itertuples(index=False):
-            new = state_of[code] = len(state_of) + 1
-            less = state_of[suffix]
-            word = last[new] = last[less]
-            model.failures[new] = (0.0, less)
-            # Arc scores are relative to the single word, whose score is added for every word anyway.
-            model.arcs[state_of[prefix] << WORD_BITS | word] = (math.log10(p) - single[word], new)
-        # Instead of the weight and the shorter sequence, the longer one decides.
-        gain = F.log10(F.col("p") / F.col("lower")) - F.col("weight")
-        before = weights.select(F.col("hash").alias("prefix"), "weight")
-        values += [weights.filter(~frequent).select("hash", F.col("weight").alias("value")),
-                   rated.filter(~frequent).join(before, "prefix").select("hash", gain.alias("value"))]
-        shorter = rated
-    save(reduce(DataFrame.unionAll, values).groupBy("hash").agg(F.sum("value").alias("value")), model.stored)
-    model.held = np.sort(np.array(list(state_of), dtype=np.int64).view(np.uint64))
-    return model
-
-
-def score_texts(docs: DataFrame, learn_from: DataFrame, order: int = 3, word_share: float = 1e-6,
-                sequence_share: float = 1e-5) -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every document.
 
-    ``base_score`` adds up single words and ``score`` is the model's log10 probability
-    of the text and its end.  A null text is empty: its one token
-    is the end.  Rows of equal or null ids are scored one by one.  With no
-    text to learn from, all tokens are equally unknown.
+    The model learns from the rows for which ``learned`` is true.  ``base_score`` adds up
+    single words and ``score`` is the model's log10 probability of the text and its end.
+    A null text is empty: its one token is the end.  Rows of equal or null ids are scored
+    one by one.  With no text to learn from, all tokens are equally unknown.
     """
     spark = docs.sparkSession
     ship_package(spark)
     work = new_workdir(spark, "language-model")
-    counts = save(count_words(learn_from), f"{work}/counts")
-    model = learn(learn_from, counts, order, word_share, sequence_share)
-    values = spark.read.schema("hash long, value double").parquet(model.stored)
-    sent, slots = spark.sparkContext.broadcast(model), spark.sparkContext.broadcast(open_slots(values))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = sent.value
-        single = m.single(m.counts)
-        for batch in batches:
-            texts = list(batch["text"])
-            for part in chunks(texts):
-                hashes, bounds = hash_texts(texts[part], _tokens)
-                at, known = m.find(hashes)
-                states = np.where(known, m.states[at], 0).tolist()
-                alone = np.where(known, single[at], 0.0)
-                spans = list(zip(bounds[:-1], bounds[1:]))
-                codes, places, wanted = hashes, [], []
-                for length in range(1, order + 1):
-                    if length > 1:
-                        codes = _joined(codes[:-1], codes[1:])
-                    ask = _may_hold(slots.value, codes) & ~_find(m.held, codes)[1]
-                    ask &= _inside(bounds, length) if length > 1 else True
-                    place = np.flatnonzero(ask if length > 1 else ask | ~known)
-                    places.append(place)
-                    wanted.append(codes[place].view(np.int64))
-                place = np.concatenate(places)
-                by_text = np.argsort(place, kind="stable")
-                wanted = np.concatenate(wanted)[by_text]
-                cuts = np.searchsorted(place[by_text], bounds)
-                yield pd.DataFrame({
-                    "doc_id": batch["doc_id"].iloc[part].to_numpy(), "n_tokens": np.diff(bounds),
-                    "common": np.add.reduceat(known.astype(np.int64), bounds[:-1]),
-                    "base": np.add.reduceat(alone, bounds[:-1]),
-                    "extra": [m.walk(states[lo:hi]) for lo, hi in spans],
-                    "rare": [wanted[lo:hi] for lo, hi in zip(cuts, cuts[1:])]})
-
-    parts = save(docs.select("doc_id", "text").mapInPandas(
-        read, f"doc_id {id_type}, n_tokens long, common long, base double, extra double, rare array<long>")
-        .select(F.monotonically_increasing_id().alias("row"), "*"), f"{work}/parts")
-    unseen = math.log10(0.1 / (model.total + 0.1 * (model.distinct + 1)))
-    chance = F.log10((F.col("n") + 0.1) / F.lit(model.total + 0.1 * (model.distinct + 1)))
-    # Words that the model holds have their single score already.
-    none = F.lit(None).cast("double")
-    table = (counts.filter(F.col("n") < word_share * model.total)
-             .select("hash", chance.alias("chance"), none.alias("value"))
-             .unionAll(values.select("hash", none, "value")))
-    rare = (parts.select("row", F.explode("rare").alias("hash")).join(table, "hash")
-            .groupBy("row").agg(F.count("chance").alias("known"), F.sum("chance").alias("chance"),
-                                F.sum("value").alias("value")))
-    known = F.col("common") + F.coalesce("known", F.lit(0))
-    base = F.col("base") + F.coalesce("chance", F.lit(0.0)) + (F.col("n_tokens") - known) * unseen
-    return parts.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", known.alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        base.alias("base_score"), (base + F.col("extra") + F.coalesce("value", F.lit(0.0))).alias("score"))
+    rows = docs.select(F.col("doc_id").cast("string").alias("id"), "text", F.coalesce(learned, F.lit(False)).alias("learned"))
+    blocks = save(cut_blocks(rows).select(F.monotonically_increasing_id().alias("block"), "*"), f"{work}/blocks")
+    tokens, total = (n or 0 for n in blocks.agg(F.sum("n_tokens"), F.sum("n_learned")).first())
+    answers = save(count_sequences(blocks, math.ceil(tokens / RANGE_TOKENS) or 1), f"{work}/counts")
+    distinct = answers.filter("length = 1").agg(F.sum("distinct")).first()[0] or 0
+
+    def read(block: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        row = next(block.itertuples())
+        words, at, bounds = _opened(row)
+        found = found.sort_values(["length", "part"])
+        counts = [np.zeros(0)] * ORDER
+        for length, own in found.groupby("length"):
+            counts[length - 1] = np.concatenate([unpack(c, n) for c, n in zip(own["counts"], own["n"])]).astype(float)
+        model = Automaton(words, at, bounds, counts, total, distinct)
+        return pd.DataFrame({
+            "id": row.ids, "n_tokens": np.diff(bounds),
+            "n_known": np.add.reduceat((model.counts > 0)[at].astype(np.int64), bounds[:-1]),
+            "base_score": np.add.reduceat(model.single[at], bounds[:-1]),
+            "score": [model.read(at[lo:hi].tolist()) for lo, hi in zip(bounds, bounds[1:])]})
+
+    scored = (blocks.groupBy("block").cogroup(answers.drop("distinct").groupBy("block"))
+              .applyInPandas(read, "id string, n_tokens long, n_known long, base_score double, score double"))
+    return scored.select(F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "n_tokens", "n_known",
+                         F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def is_held_out() -> Column:
+    """A tenth of all documents, told by a checksum of the id; a null id counts as empty."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
 def corpus_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Score all ``documents`` with a model of nine tenths of them.
-
-    The tenth held out is told by a checksum of the id; a null id counts as empty.
-    """
+    """Score all ``documents`` with a model of the nine tenths that are not held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
-    return score_texts(docs, docs.filter(~held_out)).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return score_texts(docs, ~is_held_out()).select(
+        "doc_id", is_held_out().alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

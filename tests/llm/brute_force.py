@@ -6,7 +6,6 @@ import hashlib
 import re
 import zlib
 from collections import Counter
-from functools import cache
 from math import log10
 
 BLANK_WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -118,29 +117,24 @@ def base_scores(docs):
             for ts, h in zip(tokens, held)]
 
 
-def backoff_scores(docs, order=3):
-    """Score of each (id, text) by all word sequences that occur twice."""
-    tokens = [[*BLANK_WORD.findall(low(t)), None] for _, t in docs]
-    seen = Counter(tuple(ts[i:i + k]) for (i_, _), ts in zip(docs, tokens) if zlib.crc32(str(i_).encode()) % 10
-                   for k in range(1, order + 1) for i in range(len(ts) - k + 1))
-    total = sum(n for s, n in seen.items() if len(s) == 1)
-    distinct = sum(len(s) == 1 for s in seen)
-    follow = {}
-    for s, n in seen.items():
-        if len(s) > 1 and n > 1:
-            follow.setdefault(s[:-1], []).append(s[-1])
+def backoff_model(docs, prior, order=3):
+    """Probability of a word after a tuple of words, and the words it knows."""
+    seen = Counter(tuple(ts[i:i + k]) for i_, t in docs if zlib.crc32(str(i_).encode()) % 10
+                   for ts in [[*BLANK_WORD.findall(low(t)), None]] for k in range(1, order + 1)
+                   for i in range(len(ts) - k + 1))
+    words = [s[0] for s in seen if len(s) == 1]
+    total = sum(seen[(w,)] for w in words)
 
     def chance(before, word):
         if not before:
-            return (seen[(word,)] + 0.1) / (total + 0.1 * (distinct + 1))
-        after = follow.get(before, [])
-        if word in after:
-            return (seen[(*before, word)] - 0.5) / seen[before]
-        return chance(before[1:], word) * weight(before)
+            return (seen[(word,)] + 0.1) / (total + 0.1 * (len(words) + 1))
+        return (seen[(*before, word)] + prior * chance(before[1:], word)) / (seen[before] + prior)
+
+    return chance, words
 
-    @cache
-    def weight(before):
-        after = follow.get(before, [])
-        return ((1 - sum(chance(before, w) for w in after)) / (1 - sum(chance(before[1:], w) for w in after)))
 
+def backoff_scores(docs, prior, order=3):
+    """Score of each (id, text) by all word sequences."""
+    chance, _ = backoff_model(docs, prior, order)
+    tokens = [[*BLANK_WORD.findall(low(t)), None] for _, t in docs]
     return [sum(log10(chance(tuple(ts[max(0, i - order + 1):i]), w)) for i, w in enumerate(ts)) for ts in tokens]

@@ -264,45 +264,32 @@ def test_short_items_drop_no_documents(spark, odd):
     assert sum(r.n_hit > 0 for r in decontamination.find_passages(odd, items).collect()) == 5
 
 
-def test_language_model(docs, texts):
-    held = docs.filter("crc32(cast(string(doc_id) as binary)) % 10 != 0")
+@pytest.mark.parametrize("block", [4_000_000, 2_000])
+def test_language_model(docs, texts, monkeypatch, block):
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", block)
+    monkeypatch.setattr(language_model, "RANGE_TOKENS", block)
     rows = sorted(texts.items())
     want = dict(zip([i for i, _ in rows], plain.base_scores(rows)))
-    for r in language_model.score_texts(docs, held).collect():
+    score = dict(zip([i for i, _ in rows], plain.backoff_scores(rows, language_model.PRIOR)))
+    got = language_model.score_texts(docs, ~language_model.is_held_out()).collect()
+    assert sorted(r.doc_id for r in got) == sorted(texts)
+    for r in got:
         assert (r.n_tokens, r.n_known, r.train_tokens) == want[r.doc_id][1:4]
         assert r.base_score == pytest.approx(want[r.doc_id][4])
+        assert r.score == pytest.approx(score[r.doc_id])
 
 
-def test_model_probabilities_add_up(spark):
-    text = "a b a b a c a b d a b a b c a b"
-    learn = spark.createDataFrame([(i, text) for i in range(4)], "doc_id long, text string")
-    counts = language_model.count_words(learn)
-    model = language_model.learn(learn, counts)
-    at, _ = model.find(language_model.hash_texts(["a b"], language_model._tokens)[0])
-    a, b = (int(model.states[k]) for k in at[:2])
-    state = model.step(model.step(0, a)[1], b)[1]
-    total = sum(10 ** (model.single(np.array([n]))[0] + model.step(state, int(s))[0])
-                for n, s in zip(model.counts, model.states))
-    unseen = 10 ** (model.single(np.array([0]))[0] + model.step(state, 0)[0])
-    assert total + unseen == pytest.approx(1.0, abs=1e-6)
-    scored = language_model.score_texts(learn.limit(1), learn).first()
-    assert scored.score > scored.base_score
-
-
-def test_scores_do_not_depend_on_what_is_broadcast(spark, docs, texts):
-    held = docs.filter("crc32(cast(string(doc_id) as binary)) % 10 != 0")
-    rows = sorted(texts.items())
-    want = dict(zip([i for i, _ in rows], plain.backoff_scores(rows)))
-    for share in (1e-5, 0.005, 0.9):  # all sequences are states, some, none
-        for r in language_model.score_texts(docs, held, 3, share, share).collect():
-            assert r.score == pytest.approx(want[r.doc_id])
+def test_model_probabilities_add_up():
+    chance, words = plain.backoff_model([(i, "a b a b a c a b d a b a b c a b") for i in range(4)], language_model.PRIOR)
+    for before in [(), ("a",), ("a", "b"), ("b", "b"), ("never", "a")]:
+        assert sum(chance(before, w) for w in [*words, "never seen"]) == pytest.approx(1.0), before
 
 
 @pytest.mark.parametrize("job", [
     lambda d, i: mixing.mix(d), lambda d, i: mixing.mixed_documents(d), lambda d, i: balancing.sharded_documents(d),
     lambda d, i: balancing.shard_documents(d), lambda d, i: disclosure.find_spans(d),
     lambda d, i: near_duplicates.one_of_each_group(d), lambda d, i: decontamination.clean_documents(d, i),
-    lambda d, i: language_model.score_texts(d, d)])
+    lambda d, i: language_model.score_texts(d, F.lit(True))])
 def test_empty_and_odd_tables(spark, odd, job):
     items = spark.createDataFrame([], "item_id long, text string")
     assert job(odd.limit(0), items).count() == 0

@@ -31,7 +31,7 @@ from lexicant.session import new_workdir, read_table, save, ship_package
 
 END = b"\n"  # no word contains a blank, so this stands for the end of a text alone
 ORDER = 3
-PRIOR = 4.0
+PRIOR = 100.0  # held-out texts are likeliest between 60 and 150
 BLOCK_CHARS = 4_000_000  # of the texts that one automaton serves; a longer text has its own
 RANGE_TOKENS = 2_000_000  # whose sequences of one length are counted together, about
 

@@ -52,6 +52,15 @@ def unpack(data: bytes, n: int, dtype: type = np.uint64) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, n).T).view(dtype).ravel()
 
 
+def pack_sorted(values: np.ndarray) -> bytes:
+    """Sorted hashes by their differences, which take less room."""
+    return pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def unpack_sorted(data: bytes, n: int) -> np.ndarray:
+    return np.cumsum(unpack(data, n), dtype=np.uint64)
+
+
 def cut_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of ``docs`` (``id, text, learned``): ids, bounds of the texts, the hashes of the
     block's distinct words, and every token as a place among these."""
@@ -64,7 +73,7 @@ def cut_blocks(docs: DataFrame) -> DataFrame:
                 learned = batch["learned"].iloc[part].to_numpy(dtype=bool)
                 yield pd.DataFrame({
                     "ids": [batch["id"].iloc[part].to_list()], "bounds": [bounds], "learned": [learned],
-                    "n_words": len(words), "words": [pack(words)], "tokens": [pack(at.astype(np.uint32))],
+                    "n_words": len(words), "words": [pack_sorted(words)], "tokens": [pack(at.astype(np.uint32))],
                     "n_tokens": len(at), "n_learned": int(np.diff(bounds)[learned].sum())})
 
     return docs.mapInPandas(read, "ids array<string>, bounds array<long>, learned array<boolean>, n_words long, "
@@ -85,7 +94,7 @@ def _sequences(words: np.ndarray, at: np.ndarray, bounds: np.ndarray) -> Iterato
 
 
 def _opened(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return (unpack(row.words, row.n_words), unpack(row.tokens, row.n_tokens, np.uint32).astype(np.int64),
+    return (unpack_sorted(row.words, row.n_words), unpack(row.tokens, row.n_tokens, np.uint32).astype(np.int64),
             np.asarray(row.bounds))
 
 
@@ -110,11 +119,11 @@ def count_sequences(blocks: DataFrame, ranges: int) -> DataFrame:
                     asked = [(k, lo, hi) for k, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi]
                     yield pd.DataFrame({
                         "block": row.block, "length": length, "part": [k for k, _, _ in asked],
-                        "n": [hi - lo for _, lo, hi in asked], "hashes": [pack(found[lo:hi]) for _, lo, hi in asked],
+                        "n": [hi - lo for _, lo, hi in asked], "hashes": [pack_sorted(found[lo:hi]) for _, lo, hi in asked],
                         "times": [pack(n[lo:hi]) for _, lo, hi in asked]})
 
     def answer(part: pd.DataFrame) -> pd.DataFrame:
-        hashes = np.concatenate([unpack(h, n) for h, n in zip(part["hashes"], part["n"])])
+        hashes = np.concatenate([unpack_sorted(h, n) for h, n in zip(part["hashes"], part["n"])])
         times = np.concatenate([unpack(t, n) for t, n in zip(part["times"], part["n"])])
         found, which = np.unique(hashes, return_inverse=True)
         counts = np.bincount(which, weights=times, minlength=len(found)).astype(np.uint64)

@@ -1,6 +1,11 @@
-"""Character n-grams as rows, against plain Python."""
+"""Character n-grams as rows and counts, against plain Python."""
+
+import pyarrow as pa
 
 from lexicant.functions import text as tx
+from lexicant.operators import char_grams
+from lexicant.plans.documents import Analyzer
+from lexicant.session import new_workdir
 
 # Made up for the test: longer than a piece, outside the basic plane, short, empty, and repeated.
 TEXTS = {"b": "the cat sat on the mat, the cat sat " * 3, "a": "zoë \U0001F600\U0001F601 naïve " * 4 + "x", "c": "ab",
@@ -16,3 +21,21 @@ def test_rows_of_long_texts(spark):
     rows = tx.gram_rows(docs, "text", 3, 6).collect()
     assert sorted(map(tuple, rows)) == sorted((k, *g) for k, t in TEXTS.items() for g in grams(t))
     assert "transform" not in tx.gram_rows(docs, "text", 3, 6)._jdf.queryExecution().toString()  # no list of all grams
+
+
+def test_lists_equal_plain_python():
+    found = char_grams.char_grams(pa.array(TEXTS.values()), 3, 6).to_pylist()
+    assert found == [[g for _, _, g in grams(t)] for t in TEXTS.values()]
+    assert char_grams.char_grams(pa.array(["", "ab"]), 3, 6).to_pylist() == [[], []]
+
+
+def test_vocabulary_and_ids(spark, monkeypatch):
+    monkeypatch.setattr(char_grams, "TEXT_BYTES", 50)
+    docs = spark.createDataFrame(list(TEXTS.items()), "id string, text string").coalesce(1)
+    analyzer = Analyzer("char", 3, 6)
+    vocab = analyzer.fit(docs, new_workdir(spark, "char_test"))
+    every = {k: [g for _, _, g in grams(t)] for k, t in sorted(TEXTS.items())}
+    order = list(dict.fromkeys(g for found in every.values() for g in found))
+    ids = {g: k for k, g in enumerate(order, 1)}
+    assert {r["term"]: (r["term_id"], r["tf"], r["df"]) for r in vocab.collect()} == {
+        g: (ids[g], sum(f.count(g) for f in every.values()), sum(g in f for f in every.values())) for g in order}

@@ -1,4 +1,4 @@
-"""Character n-grams as rows and counts, against plain Python."""
+"""Character n-grams as rows, counts and ids, against plain Python."""
 
 import pyarrow as pa
 
@@ -39,3 +39,5 @@ def test_vocabulary_and_ids(spark, monkeypatch):
     ids = {g: k for k, g in enumerate(order, 1)}
     assert {r["term"]: (r["term_id"], r["tf"], r["df"]) for r in vocab.collect()} == {
         g: (ids[g], sum(f.count(g) for f in every.values()), sum(g in f for f in every.values())) for g in order}
+    encoded = {r["id"]: r["ids"] for r in analyzer.encode(docs, ["id"], vocab).collect()}
+    assert encoded == {k: [ids[g] for g in found] for k, found in every.items()}

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lexicant.operators.pair_model import PairClassifier
+from lexicant.operators import trainer
+from lexicant.operators.pair_model import PAIR_PREDICTION_SCHEMA, PairClassifier
 from lexicant.operators.trainer import TrainConfig
 from lexicant.plans import pair_training, training
 from lexicant.plans.documents import build_document_dataset, CHAR_NGRAMS
@@ -174,3 +175,18 @@ def test_each_genre_has_a_model_of_its_own(spark, small):
     assert {g: r for g, r in everything.items() if g != "news"} == {g: r for g, r in no_news.items() if g != "news"}
     tests = data.padded.filter("source = 'genre_dev_mismatched'").groupBy("genre").count().collect()
     assert {r.genre: r["count"] for r in tests} == {g: r.n for g, r in everything.items()}
+
+
+def test_models_of_all_epochs_are_validated_in_one_pass(spark):
+    rng = np.random.default_rng(5)
+    kernel = PairClassifier(rng.standard_normal((9, 4)), doc_len=8, filters=(3, 2), kernels=(3, 2), hidden=4)
+    rows = spark.createDataFrame(
+        [(i, [*map(int, rng.integers(0, 9, 8))], [*map(int, rng.integers(0, 9, 8))], 8, 8, i % 3, "g") for i in range(40)],
+        "id long, ids1 array<int>, ids2 array<int>, len1 int, len2 int, label int, genre string")
+    models = [kernel.init(seed) for seed in range(3)]
+    got = {r["id"]: r for r in trainer.predict_epochs(spark, rows, kernel, models, PAIR_PREDICTION_SCHEMA).collect()}
+    assert len(got) == 40
+    for k, params in enumerate(models):
+        for r in trainer.predict_rows(spark, rows, kernel, params, PAIR_PREDICTION_SCHEMA).collect():
+            assert got[r["id"]]["right"][k] == (r["prediction"] == r["label"])
+            assert k < 2 or got[r["id"]]["logits"] == pytest.approx(r["logits"], abs=1e-12)

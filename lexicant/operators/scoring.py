@@ -2,22 +2,27 @@
 
 A model is ``p = sigmoid(w . mean(E[ids]) + b)`` where ``ids`` are the
 document's known term ids, cut to ``docLen``.  Every stored run scores
-every document, so the job is one pass over the token rows: tokens join the
-(broadcast, size-checked) vocabularies of all runs and the first ``docLen``
-known terms per run and document are kept.  Scores then need one number per
-term.  Mean embeddings are added up from matrices that every task holds.
+every document.  A score needs one number per term, so every task holds the terms
+of all runs and a text is analysed, scored and explained where it is read.  Mean
+embeddings are added up from matrices in the same way.  Models too large for a task
+are joined: tokens join the vocabularies of all runs and the first ``docLen`` known
+terms per run and document are kept.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import dot, sum_arrays
 from lexicant.functions.text import word_tokens
-from lexicant.operators.lookup import MAX_BYTES, mean_vectors_by_model, term_table
-from lexicant.session import broadcast_size, lookup_join
+from lexicant.operators.lookup import MAX_BYTES, TermTable, first_of_each, mean_vectors_by_model, term_table
+from lexicant.session import broadcast_size, lookup_join, ship_package
 
 
 def model_settings(vocab: DataFrame, tensors: DataFrame, params: DataFrame) -> DataFrame:
@@ -123,6 +128,30 @@ def _probability(weight_sum, length) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
+def held_weights(vocab: DataFrame, tensors: DataFrame,
+                 settings: DataFrame) -> tuple[Sequence[Row], Broadcast, Broadcast] | None:
+    """The runs, and for every task their terms and, per run, how many known terms count
+    and the weight of each term.
+
+    ``vocab`` must be stored.  Returns None if it is too large for a task, or if a run
+    lacks a weight or has two for a term.
+    """
+    runs = settings.select("run_id", "doc_len", "b").orderBy("run_id").collect()
+    if not runs or any(r["b"] is None for r in runs) or broadcast_size(vocab)[1] > MAX_BYTES:
+        return None
+    found = term_weights(vocab, tensors, settings).toArrow().to_pandas()
+    if found.duplicated(["run_id", "term"]).any() or found.isna().any(axis=None):
+        return None
+    terms, at = np.unique(found["term"].to_numpy(dtype=object), return_inverse=True) if len(found) else ([], [])
+    which = found["run_id"].map({r["run_id"]: k for k, r in enumerate(runs)}).to_numpy(dtype=int)
+    ids, weights = np.full((len(terms), len(runs)), -1, dtype=np.int32), np.zeros((len(terms), len(runs)))
+    ids[at, which], weights[at, which] = at, found["weight"]
+    ship_package(vocab.sparkSession)
+    sc = vocab.sparkSession.sparkContext
+    return runs, sc.broadcast(TermTable(pa.array(terms, pa.string()), ids)), \
+        sc.broadcast([(r["doc_len"] or 0, weights[:, k:k + 1]) for k, r in enumerate(runs)])
+
+
 def score_documents(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
                     settings: DataFrame) -> DataFrame:
     """Probability ``sigmoid(w . m + b)`` and prediction (``p > 0.5``) of every
@@ -137,6 +166,30 @@ def score_documents(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
                          (F.col("probability") > 0.5).cast("int").alias("prediction"), "label")
 
 
+def strongest_terms(ids: np.ndarray, bounds: np.ndarray, weights: np.ndarray, bias: float, labels: np.ndarray,
+                    k: int) -> tuple[np.ndarray, ...]:
+    """The ``k`` terms that pushed each wrongly scored segment of ``ids`` most towards the wrong class:
+    arrays of segment, rank, term, occurrences, contribution and the segment's probability."""
+    lengths = np.diff(bounds)
+    segment = np.repeat(np.arange(len(lengths)), lengths)
+    sums = np.bincount(segment, weights[ids], len(lengths))
+    probability = 1.0 / (1.0 + np.exp(-(sums / np.maximum(lengths, 1) + bias)))
+    positive = probability > 0.5
+    wrong = np.where(positive, labels == 0, labels == 1)[segment]
+    found, n = np.unique(segment[wrong] * max(1, len(weights)) + ids[wrong], return_counts=True)
+    segment, term = np.divmod(found, max(1, len(weights)))
+    share = n * weights[term] / lengths[segment]
+    pushing = np.flatnonzero(np.where(positive[segment], share > 0, share < 0))
+    order = pushing[np.lexsort((term[pushing], -np.abs(share[pushing]), segment[pushing]))]
+    rank = np.arange(len(order)) - np.searchsorted(segment[order], segment[order]) + 1
+    order, rank = order[rank <= k], rank[rank <= k]
+    return segment[order], rank, term[order], n[order], share[order], probability[segment[order]]
+
+
+EXPLANATION_SCHEMA = ("run_id string, id string, rank int, term string, occurrences int, contribution double, "
+                      "probability double, label int")
+
+
 def explain_errors(docs: DataFrame, vocab: DataFrame, tensors: DataFrame, settings: DataFrame,
                    k: int = 5) -> DataFrame:
     """The ``k`` terms that pushed each wrong prediction most towards the wrong
@@ -146,6 +199,32 @@ def explain_errors(docs: DataFrame, vocab: DataFrame, tensors: DataFrame, settin
     all contributions plus ``b`` give the value inside the sigmoid.  Ties are
     ordered by term.  A wrongly scored document with no such term has no rows.
     """
+    held = held_weights(vocab, tensors, settings)
+    if held is None:
+        return join_explanations(docs, vocab, tensors, settings, k)
+    runs, table, weights = held
+    models = [(r["run_id"], r["b"]) for r in runs]
+
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = table.value
+        for batch in batches:
+            found, labels = terms.find(batch["terms"]), batch["label"].to_numpy(zero_copy_only=False)
+            for m, ((run, bias), (most, own)) in enumerate(zip(models, weights.value)):
+                known = first_of_each(*terms.encode(*found, m, None), most)
+                doc, rank, term, n, share, probability = strongest_terms(*known, own[:, 0], bias, labels, k)
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(run, len(doc)), batch["id"].take(pa.array(doc)), pa.array(rank, pa.int32()),
+                    terms.terms.take(pa.array(term)), pa.array(n, pa.int32()), pa.array(share), pa.array(probability),
+                    batch["label"].take(pa.array(doc))],
+                    ["run_id", "id", "rank", "term", "occurrences", "contribution", "probability", "label"])
+
+    return docs.select("id", F.col("label").cast("int").alias("label"), word_tokens("text").alias("terms")) \
+        .mapInArrow(explain, EXPLANATION_SCHEMA)
+
+
+def join_explanations(docs: DataFrame, vocab: DataFrame, tensors: DataFrame, settings: DataFrame,
+                      k: int = 5) -> DataFrame:
+    """As :func:`explain_errors`, by joins with models of any size."""
     kept = known_terms(docs, term_weights(vocab, tensors, settings), settings)
     terms = kept.groupBy("run_id", "id", "term").agg(
         F.count(F.lit(1)).cast("int").alias("occurrences"), F.first("weight").alias("_w"))

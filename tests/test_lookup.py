@@ -5,7 +5,7 @@ import pytest
 
 from lexicant.operators import encoding, lookup, pooling, scoring
 from lexicant.plans import documents, models
-from lexicant.session import new_workdir, save
+from lexicant.session import new_workdir, read_table, save
 
 ROWS = [("a", ["x", "y", "x", "?"], ["z"]), ("b", [], ["?", "?"]), ("c", None, []), ("d", ["?"], ["y"] * 500),
         ("e", ["y", None, "x"], ["É"])]
@@ -74,3 +74,27 @@ def test_mean_embeddings_of_all_models_are_those_of_joins(spark, small):
     got, want = (sorted(f(*args).collect()) for f in (scoring.mean_embeddings, scoring.join_mean_embeddings))
     for r, s in zip(got, want, strict=True):
         assert r[:4] == s[:4] and r.vector == pytest.approx(s.vector)
+
+
+@pytest.mark.parametrize("direct, joined", [(scoring.explain_errors, scoring.join_explanations)])
+def test_scores_and_explanations_need_no_exchange(spark, small, direct, joined):
+    args = (models.test_reviews(spark, small), *models.stored_models(spark, small))
+    got = direct(*args)
+    assert "Exchange" not in plan(got)
+    want = joined(*args).select(*got.columns)
+    assert got.dtypes == want.dtypes
+
+    def rows(df):
+        return {tuple(v for v in r if not isinstance(v, float)): [v for v in r if isinstance(v, float)] for r in df.collect()}
+
+    got, want = rows(got), rows(want)
+    assert got and got.keys() == want.keys()
+    assert all(got[key] == pytest.approx(want[key], abs=1e-12) for key in want)
+
+
+def test_a_run_without_a_weight_for_a_term_is_scored_by_joins(spark, small):
+    docs, (vocab, tensors, _) = models.test_reviews(spark, small), models.stored_models(spark, small)
+    tensors = tensors.filter("tensor <> 'linear.bias'")
+    settings = scoring.model_settings(vocab, tensors, read_table(spark, small, "run_params"))
+    assert scoring.held_weights(vocab, tensors, settings) is None
+    assert scoring.score_documents(docs, vocab, tensors, settings).count() == docs.count() * settings.count()

@@ -156,6 +156,21 @@ def score_documents(docs: DataFrame, vocab: DataFrame, tensors: DataFrame,
                     settings: DataFrame) -> DataFrame:
     """Probability ``sigmoid(w . m + b)`` and prediction (``p > 0.5``) of every
     document under every run, ``m`` being its mean embedding."""
+    held = held_weights(vocab, tensors, settings)
+    if held is None:
+        return join_scores(docs, vocab, tensors, settings)
+    runs, table, weights = held
+    # The mean of the terms' weights is w . m.
+    means = docs.withColumn("_m", mean_vectors_by_model(word_tokens("text"), table, weights))
+    label = F.col("label") if "label" in docs.columns else F.lit(None)
+    scored = means.select("id", label.cast("int").alias("label"), F.inline(F.array(*[
+        F.struct(F.lit(r["run_id"]).alias("run_id"), (F.get(F.col(f"_m.v{k}"), F.lit(0)) + F.lit(r["b"])).alias("_z"))
+        for k, r in enumerate(runs)]))).withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_z"))))
+    return scored.select("run_id", "id", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction"), "label")
+
+
+def join_scores(docs: DataFrame, vocab: DataFrame, tensors: DataFrame, settings: DataFrame) -> DataFrame:
+    """As :func:`score_documents`, by joins with models of any size."""
     kept = known_terms(docs, term_weights(vocab, tensors, settings), settings)
     sums = kept.groupBy("run_id", "id").agg(F.sum("weight").alias("_s"),
                                             F.count(F.lit(1)).alias("_n"))

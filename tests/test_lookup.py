@@ -76,7 +76,8 @@ def test_mean_embeddings_of_all_models_are_those_of_joins(spark, small):
         assert r[:4] == s[:4] and r.vector == pytest.approx(s.vector)
 
 
-@pytest.mark.parametrize("direct, joined", [(scoring.explain_errors, scoring.join_explanations)])
+@pytest.mark.parametrize("direct, joined", [(scoring.score_documents, scoring.join_scores),
+                                            (scoring.explain_errors, scoring.join_explanations)])
 def test_scores_and_explanations_need_no_exchange(spark, small, direct, joined):
     args = (models.test_reviews(spark, small), *models.stored_models(spark, small))
     got = direct(*args)

@@ -190,3 +190,9 @@ def test_models_of_all_epochs_are_validated_in_one_pass(spark):
         for r in trainer.predict_rows(spark, rows, kernel, params, PAIR_PREDICTION_SCHEMA).collect():
             assert got[r["id"]]["right"][k] == (r["prediction"] == r["label"])
             assert k < 2 or got[r["id"]]["logits"] == pytest.approx(r["logits"], abs=1e-12)
+
+
+def test_prepared_pairs_keep_the_sentences_for_scoring(spark, small):
+    data = pair_training.pair_data(spark, small, new_workdir(spark, "kept_pairs"))
+    want = pair_training.valid_pairs(spark, small)
+    assert sorted(data.pairs.select(*want.columns).collect(), key=lambda r: r["id"]) == want.orderBy("id").collect()

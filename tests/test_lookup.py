@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lexicant.operators import encoding, lookup, pooling, scoring
+from lexicant.operators import encoding, evaluation, lookup, pooling, scoring
 from lexicant.plans import documents, models
 from lexicant.session import new_workdir, read_table, save
 
@@ -99,3 +99,13 @@ def test_a_run_without_a_weight_for_a_term_is_scored_by_joins(spark, small):
     settings = scoring.model_settings(vocab, tensors, read_table(spark, small, "run_params"))
     assert scoring.held_weights(vocab, tensors, settings) is None
     assert scoring.score_documents(docs, vocab, tensors, settings).count() == docs.count() * settings.count()
+
+
+def test_metrics_of_stored_models_are_those_of_joined_scores(spark, small):
+    joined = scoring.join_scores(models.test_reviews(spark, small), *models.stored_models(spark, small))
+    want = {r["run_id"]: r for r in evaluation.binary_metrics(joined).collect()}
+    got = {r["run_id"]: r for r in models.evaluate_document_model(spark, small).collect()}
+    assert got.keys() == want.keys()
+    for run, r in got.items():
+        assert (r["n"], r["accuracy"]) == (want[run]["n"], want[run]["accuracy"])
+        assert r["loss"] == pytest.approx(want[run]["loss"])

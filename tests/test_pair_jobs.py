@@ -196,3 +196,9 @@ def test_prepared_pairs_keep_the_sentences_for_scoring(spark, small):
     data = pair_training.pair_data(spark, small, new_workdir(spark, "kept_pairs"))
     want = pair_training.valid_pairs(spark, small)
     assert sorted(data.pairs.select(*want.columns).collect(), key=lambda r: r["id"]) == want.orderBy("id").collect()
+
+
+def test_vectors_of_equal_sentences_lie_together(spark, small):
+    rows = pair_training.embed_bigru(spark, small).select(F.spark_partition_id().alias("part"), F.hash("vector").alias("v")).collect()
+    runs = sum(a != b for a, b in zip(rows, rows[1:])) + 1
+    assert runs <= len({r["v"] for r in rows}) + len({r["part"] for r in rows})

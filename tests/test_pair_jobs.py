@@ -202,3 +202,13 @@ def test_vectors_of_equal_sentences_lie_together(spark, small):
     rows = pair_training.embed_bigru(spark, small).select(F.spark_partition_id().alias("part"), F.hash("vector").alias("v")).collect()
     runs = sum(a != b for a, b in zip(rows, rows[1:])) + 1
     assert runs <= len({r["v"] for r in rows}) + len({r["part"] for r in rows})
+
+
+def test_training_encodes_only_the_pairs_of_its_batches(spark, small):
+    work, cfg = new_workdir(spark, "drawn_pairs"), TrainConfig(epochs=1, steps_per_epoch=2, batch_size=8)
+    data = pair_training.pair_data(spark, small, work)
+    assert spark.read.parquet(f"{work}/padded").filter("source = 'pairs_train'").isEmpty()
+    drawn = pair_training.pair_batches(data, cfg, f"{work}/batches").select(*pair_training.SCORED_COLUMNS).collect()
+    padded = {r["id"]: r for r in data.padded.filter("source = 'pairs_train'").select(*pair_training.SCORED_COLUMNS).collect()}
+    assert len(drawn) == 16 and all(r == padded[r["id"]] for r in drawn)
+    assert len(padded) == data.pairs.filter("source = 'pairs_train'").count()

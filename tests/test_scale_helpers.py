@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import sum_arrays
+from lexicant.functions.text import english_stop_words, without_stop_words
 from lexicant.operators import vocabulary
 from lexicant.operators.ranking import top_rows
 from lexicant.operators.upsert import DELIVERY_SCHEMA, arrival_windows, current_table, merge_delivery
@@ -135,3 +136,11 @@ def test_spread_only_reshuffles_narrow_inputs(spark):
     assert sum(1 for n in sizes if n) > 1
     wide = spark.range(0, 1000, 1, cores + 3)
     assert spread(wide, "id") is wide
+
+
+def test_stop_words_are_looked_up_in_a_set(spark, capsys):
+    rows = spark.createDataFrame([(["not", "a", "good", "good", "film"],), ([],), (None,)], "t array<string>") \
+        .select(without_stop_words("t", english_stop_words()).alias("t"))
+    assert [r["t"] for r in rows.collect()] == [["good", "good", "film"], [], None]
+    rows.explain()
+    assert "INSET" in capsys.readouterr().out

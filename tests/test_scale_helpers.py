@@ -2,13 +2,17 @@
 streaming array sums and arrival-time delivery windows."""
 
 import datetime as dt
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lexicant.functions.arrays import sum_arrays
 from lexicant.functions.text import english_stop_words, without_stop_words
 from lexicant.operators import vocabulary
+from lexicant.operators.bag_model import MeanEmbeddingClassifier
 from lexicant.operators.ranking import top_rows
 from lexicant.operators.upsert import DELIVERY_SCHEMA, arrival_windows, current_table, merge_delivery
 from lexicant.session import broadcast_size, lookup_join, new_workdir, save, spread
@@ -144,3 +148,13 @@ def test_stop_words_are_looked_up_in_a_set(spark, capsys):
     assert [r["t"] for r in rows.collect()] == [["good", "good", "film"], [], None]
     rows.explain()
     assert "INSET" in capsys.readouterr().out
+
+
+def test_scoring_reviews_takes_little_memory():
+    kernel = MeanEmbeddingClassifier(50, 1, doc_len=300)
+    reviews = pd.DataFrame({"id": "r", "ids": [np.arange(i % 50) for i in range(4000)], "label": 1})
+    tracemalloc.start()
+    scored = kernel.predict_frame(kernel.init(1), reviews)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scored) == 4000 and peak < 5_000_000

@@ -15,6 +15,7 @@ from lexicant.operators import vocabulary
 from lexicant.operators.bag_model import MeanEmbeddingClassifier
 from lexicant.operators.ranking import top_rows
 from lexicant.operators.upsert import DELIVERY_SCHEMA, arrival_windows, current_table, merge_delivery
+from lexicant.plans import models
 from lexicant.session import broadcast_size, lookup_join, new_workdir, save, spread
 
 
@@ -158,3 +159,8 @@ def test_scoring_reviews_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(scored) == 4000 and peak < 5_000_000
+
+
+def test_document_predictions_are_stored_with_zstd(spark, small):
+    files = models.score_documents(spark, small).inputFiles()
+    assert files and all(".zstd." in f for f in files)

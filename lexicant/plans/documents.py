vocabulary_cap_comparison: rank only n-grams that a cap can reach

Symptom: vocabulary_cap_comparison read its stored n-gram counts nine times and sorted nearly all n-grams once per range, though a cap keeps 100,000 of them.
Evidence: On 80,000 review files with 6.26 million different n-grams it read 48.5 million rows and shuffled 347 MB; the sort for the range 1-3 alone took 21 s of task time.
Fix: One pass counts the terms of each length and frequency, which gives the totals and the least frequency that the largest cap reaches; only n-grams from there on are stored again and ranked.
Effect: at 1 GB of input CPU 1289 -> 994 s, shuffle 2.68 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 1.24 GB, longest task 70 -> 64 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 6319 -> 5288 s, shuffle 12.60 -> 7.09 GB, spill 7.20 -> 7.20 GB, read 17.65 -> 6.06 GB, longest task 145 -> 150 s, peak JVM execution memory of a task 1342 -> 1376 MB; with hot keys, at 1 GB of input CPU 1271 -> 927 s, shuffle 2.68 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 1.24 GB, longest task 62 -> 60 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicant.functions import text as tx
@@ -200,13 +200,29 @@ def fit_char_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return CHAR_NGRAMS.fit(train_rows(spark, root), new_workdir(spark, "char_vocabulary"))
 
 
+def range_totals(stats: DataFrame, common: Column, longest: int, cap: int) -> DataFrame:
+    """For each range of lengths from 1 to ``hi``: ``total`` occurrences, and ``least_tf``, below
+    which no term is among the ``cap`` most frequent ones that are not ``common``.
+
+    Only the number of terms of each length and frequency is exchanged.
+    """
+    by_tf = (stats.groupBy("n", "tf").agg(F.count(F.lit(1)).alias("terms"), F.count_if(~common).alias("kept"))
+             .select(F.explode(F.sequence("n", F.lit(longest))).alias("hi"), "tf", "terms", "kept")
+             .groupBy("hi", "tf").agg(F.sum("terms").alias("terms"), F.sum("kept").alias("kept")))
+    more_frequent = F.sum("kept").over(Window.partitionBy("hi").orderBy(F.desc("tf"))) - F.col("kept")
+    return (by_tf.withColumn("above", more_frequent).groupBy("hi")
+            .agg(F.sum(F.col("tf") * F.col("terms")).alias("total"),
+                 F.min(F.when(F.col("above") < cap, F.col("tf"))).alias("least_tf")))
+
+
 def vocabulary_cap_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary size and token coverage for n-gram ranges 1-1, 1-2, 1-3
     crossed with caps of 20,000, 50,000 and 100,000 terms.
 
-    N-gram statistics are computed once for all lengths and stored; each
-    range then takes one bounded top-k of the largest cap, and smaller caps
-    are prefixes of it.
+    N-gram statistics are computed once for all lengths and stored.  How many
+    terms have each frequency tells which are too rare for the largest cap of any
+    range; the others are stored again, and each range takes one bounded top-k of
+    them.  Smaller caps are prefixes of it.
     """
     caps = (20000, 50000, 100000)
     docs = with_ngrams(train_rows(spark, root), 1, 3)
@@ -214,20 +230,21 @@ def vocabulary_cap_comparison(spark: SparkSession, root: str) -> DataFrame:
     work = new_workdir(spark, "ngram_stats")
     stats = save(vocabulary.term_counts(docs).select(
         "term", (F.size(F.split("term", " "))).alias("n"), "tf", "df"), work)
-    limit = vocabulary.df_limit(n_docs, MAX_DF)
+    common = F.col("df").cast("double") > vocabulary.df_limit(n_docs, MAX_DF)
+    found = {r["hi"]: r for r in range_totals(stats, common, 3, max(caps)).collect()}
+    frequent = F.array(*[F.lit(found[n]["least_tf"] if n in found else 0) for n in (1, 2, 3)])
+    candidates = save(stats.filter(~common & (F.col("tf") >= F.get(frequent, F.col("n") - 1))), f"{work}-frequent")
     rows = []
     for hi in (1, 2, 3):
-        in_range = stats.filter(F.col("n") <= hi)
-        total = in_range.select(F.sum("tf")).scalar()
-        top = top_rows(in_range.filter(F.col("df").cast("double") <= limit), max(caps),
-                       [F.desc("tf"), F.asc("term")])
+        total = found[hi]["total"] if hi in found else None
+        top = top_rows(candidates.filter(F.col("n") <= hi), max(caps), [F.desc("tf"), F.asc("term")])
         # At most max(caps) rows reach this single ordered window.
         ranked = top.withColumn("_r", F.row_number().over(Window.orderBy(F.desc("tf"), "term")))
         per_cap = ranked.select(F.explode(F.array(*[F.lit(c) for c in caps])).alias("cap"),
                                 "_r", "tf").filter(F.col("_r") <= F.col("cap"))
         agg = per_cap.groupBy("cap").agg(F.count(F.lit(1)).alias("n_terms"),
                                           F.sum("tf").alias("kept"))
-        frame = in_range.sparkSession.createDataFrame([(c,) for c in caps], "cap int")
+        frame = spark.createDataFrame([(c,) for c in caps], "cap int")
         rows.append(frame.join(agg, "cap", "left")
                     .select(F.lit(f"1-{hi}").alias("ngram_range"), F.col("cap").cast("int"),
                             F.coalesce("n_terms", F.lit(0)).cast("long").alias("n_terms"),

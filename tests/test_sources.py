@@ -5,6 +5,7 @@ import json
 import tempfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexicant.plans import models
@@ -65,6 +66,19 @@ def test_pair_files_return_every_field_unchanged(spark):
                    4: ("b", None, "y", "z", "x")}
 
 
+def test_pair_file_headers_are_searched_once(spark, tmp_path):
+    with pytest.raises(ValueError, match="no pair files"):
+        (tmp_path / "source=none").mkdir()
+        (tmp_path / "source=none" / "empty.tsv").write_text("")
+        pairs.read_pair_files(spark, str(tmp_path))
+    (tmp_path / "source=a").mkdir()
+    (tmp_path / "source=a" / "1.tsv").write_text("sentence1\tpair_row\nA cat\t1\nA cat\t1\n\t2\n")
+    rows = pairs.read_pair_files(spark, str(tmp_path))
+    assert sorted(tuple(r)[::3] for r in rows.collect()) == [(1, "A cat"), (1, "A cat"), (2, None)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert " csv" in plan and " text" not in plan
+
+
 def test_record_json_and_datasets(spark):
     folder = Path(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     (folder / "a.json").write_text(json.dumps([["good film", 1, "f1"], ["bad", 0, "f2"]]))
